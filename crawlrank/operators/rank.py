@@ -297,3 +297,68 @@ def rank_quantiles(ranks: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0
     return values.select(
         F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("v").alias("rank")))
     )
+
+
+PROGRESS_SCHEMA = "iteration INT"
+
+
+def _completed(spark, state: str) -> int | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        log = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state}/progress")
+    except AnalysisException:
+        return None
+    return log.agg(F.max("iteration")).first()[0]
+
+
+def _log_progress(spark, state: str, iteration: int) -> None:
+    spark.createDataFrame([(iteration,)], PROGRESS_SCHEMA).write.mode("append").parquet(f"{state}/progress")
+
+
+def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_ITERATIONS,
+                       alpha: float = DEFAULT_ALPHA, *, split: int = DEFAULT_SPLIT,
+                       partitions: int | None = None,
+                       max_new_iterations: int | None = None) -> tuple[DataFrame | None, int]:
+    """The damped rank, saving its state after every iteration under ``state``.
+
+    ``state`` holds the edge weights (``weights``, ``seeds``), one Parquet
+    folder per finished iteration (``ranks/iteration=<k>``) and a progress log
+    written after each folder is complete. Called again with the same
+    arguments after a stop, it resumes after the last logged iteration.
+    ``max_new_iterations`` bounds the iterations run by this call (a time box).
+
+    Returns ``(ranks, k)``: the vector after iteration ``k`` and ``k``; ranks is
+    None while ``k < iterations``.
+    """
+    spark = edges.sparkSession
+    alpha = check_alpha(alpha)
+    target = max(int(iterations), 0)
+    done = _completed(spark, state)
+    if done is None:
+        graph = build_graph(edges, split=split, partitions=partitions, checkpoint=False)
+        graph.weights.write.mode("overwrite").parquet(f"{state}/weights")
+        graph.seeds.write.mode("overwrite").parquet(f"{state}/seeds")
+        graph.initial_ranks().write.mode("overwrite").parquet(f"{state}/ranks/iteration=0")
+        _log_progress(spark, state, 0)
+        done = 0
+    if done >= target:
+        return spark.read.parquet(f"{state}/ranks/iteration={target}").select("node", "rank"), target
+    n = _partitions(edges, partitions)
+    weights = (spark.read.parquet(f"{state}/weights").repartition(n, "src", "salt")
+               .sortWithinPartitions("src", "salt").checkpoint(eager=True))
+    graph = RankGraph(weights, spark.read.parquet(f"{state}/seeds"))
+    start = spark.read.parquet(f"{state}/ranks/iteration={done}")
+    last = target if max_new_iterations is None else min(target, done + max(int(max_new_iterations), 0))
+
+    def save(k: int, df: DataFrame) -> DataFrame:
+        path = f"{state}/ranks/iteration={k}"
+        df.write.mode("overwrite").parquet(path)
+        _log_progress(spark, state, k)
+        return spark.read.parquet(path)
+
+    ranks, reached = iterate(graph, last, alpha, start=start, first=done + 1, save=save)
+    reached = max(reached, done)
+    if reached < target:
+        return None, reached
+    return ranks.select("node", "rank"), reached

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlrank.operators import crawl as C
 from crawlrank.operators import hosts as H
 from crawlrank.plans.hosts import host_sql
-from crawlrank.sources import tables
+from crawlrank.session import scratch_path
+from crawlrank.sources import tables, textio
+from crawlrank.sources.quarantine import quarantine
 
 
 def objects(spark: SparkSession, base: str) -> DataFrame:
@@ -81,7 +83,9 @@ WHERE f.usable GROUP BY f.shard, f.key, f.header
 
 
 def rejected_link_files(spark: SparkSession, base: str) -> DataFrame:
-    return C.rejected_link_files(current_link_files(spark, base))
+    """Link files yielding nothing, written to a quarantine table and read back."""
+    rejected = C.rejected_link_files(current_link_files(spark, base))
+    return quarantine(rejected, scratch_path(spark, "quarantine-link-files"))
 
 
 REJECTED_LINK_FILES_SQL = f"""
@@ -256,6 +260,17 @@ def crawl_host_edges(spark: SparkSession, base: str) -> DataFrame:
     return H.host_graph(crawl_edges(spark, base).select("src", "dst"))
 
 
+def crawl_host_graph(spark: SparkSession, base: str) -> DataFrame:
+    """The cross-host graph of the current crawl, also written as one edge text folder.
+
+    Returns the host edges themselves: an endpoint that stays a raw URL may hold
+    a space, which the text format cannot keep whole.
+    """
+    hosts = crawl_host_edges(spark, base).persist()
+    textio.write_edges(hosts, scratch_path(spark, "crawl-host-graph"))
+    return hosts
+
+
 CRAWL_HOST_GRAPH_SQL = f"""
 SELECT src, dst FROM (
   SELECT coalesce(hs, src) AS src, CASE WHEN hs IS NULL THEN dst ELSE coalesce(hd, dst) END AS dst

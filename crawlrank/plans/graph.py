@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from crawlrank.operators import edges as E
 from crawlrank.operators import sketches
+from crawlrank.session import scratch_path
 from crawlrank.sources import tables
+from crawlrank.sources.quarantine import quarantine
 
 # --------------------------------------------------------------------------
 # Shared building blocks
@@ -60,9 +62,9 @@ PARSE_EDGE_LINES_STRICT_SQL = (
 
 
 def malformed_edge_lines(spark: SparkSession, base: str) -> DataFrame:
-    return E.malformed_edge_lines(tables.link_lines(spark, base)).select(
-        "file_name", "line_no", "value"
-    )
+    """Edge lines strict parsing rejects, written to a quarantine folder and read back."""
+    bad = E.malformed_edge_lines(tables.link_lines(spark, base)).select("file_name", "line_no", "value")
+    return quarantine(bad, scratch_path(spark, "quarantine-edge-lines"))
 
 
 MALFORMED_EDGE_LINES_SQL = f"SELECT file_name, line_no, value FROM link_lines WHERE NOT ({STRICT_OK_SQL})"

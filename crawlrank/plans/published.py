@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlrank.functions.numbers import RANK_NUMBER
 from crawlrank.operators import published as P
 from crawlrank.plans.graph import LENIENT_EDGES_SQL
-from crawlrank.plans.ranks import _rank_sql, page_ranks
+from crawlrank.plans.ranks import rank_sql, page_ranks
+from crawlrank.session import scratch_path
 from crawlrank.sources import tables
+from crawlrank.sources.quarantine import quarantine
 
 
 def rank_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -42,7 +44,9 @@ PARSE_RANK_LINES_SQL = f"SELECT run_date, file_name, line_no, node, rank FROM ({
 
 
 def malformed_rank_lines(spark: SparkSession, base: str) -> DataFrame:
-    return P.malformed_rank_lines(rank_lines(spark, base))
+    """Rank lines that do not parse, written to a quarantine folder and read back."""
+    bad = P.malformed_rank_lines(rank_lines(spark, base))
+    return quarantine(bad, scratch_path(spark, "quarantine-rank-lines"))
 
 
 MALFORMED_RANK_LINES_SQL = f"SELECT run_date, file_name, line_no, value FROM ({RANK_PARTS_SQL}) WHERE NOT good"
@@ -80,7 +84,7 @@ SELECT coalesce(a.node, b.node) AS node, b.rank AS prev_rank, a.rank AS rank, a.
 FROM a FULL OUTER JOIN b ON a.node = b.node
 """
 RANK_DRIFT_VS_PUBLISHED_SQL = (
-    _rank_sql(LENIENT_EDGES_SQL, 15, 0.85)
+    rank_sql(LENIENT_EDGES_SQL, 15, 0.85)
     + f""",
 n AS (SELECT node, rank FROM r WHERE i = 15),
 {_LATEST_TWO_SQL}

@@ -11,9 +11,11 @@ from crawlrank.operators import rank as R
 from crawlrank.plans.crawl import EXTRACT_EDGES_SQL, CRAWL_HOST_GRAPH_SQL, crawl_edges, crawl_host_edges
 from crawlrank.plans.graph import LENIENT_EDGES_SQL, LOOP_FREE_EDGES_SQL, loop_free_edges, page_edges
 from crawlrank.plans.hosts import HOST_GRAPH_SQL, host_edges, host_sql
+from crawlrank.session import scratch_path
+from crawlrank.sources import textio
 
 
-def _rank_sql(edges_sql: str, iterations: int, alpha: float) -> str:
+def rank_sql(edges_sql: str, iterations: int, alpha: float) -> str:
     """The damped rank as a DuckDB recursive query over an ``src, dst`` edge query.
 
     Zero-weight rows from each source to itself keep source-only nodes ranked.
@@ -43,18 +45,18 @@ def host_ranks(spark: SparkSession, base: str) -> DataFrame:
     return R.pagerank(host_edges(spark, base), R.DEFAULT_ITERATIONS, R.DEFAULT_ALPHA)
 
 
-PAGE_RANK_SQL = _rank_sql(LENIENT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
-PAGE_RANK_CUSTOM_SQL = _rank_sql(LENIENT_EDGES_SQL, 5, 0.5) + "SELECT node, rank FROM r WHERE i = 5"
-HOST_RANK_SQL = _rank_sql(HOST_GRAPH_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
-RANK_STEP_SQL = _rank_sql(LENIENT_EDGES_SQL, 1, 0.85) + "SELECT node, rank FROM r WHERE i = 1"
-CRAWL_PAGE_RANK_SQL = _rank_sql(EXTRACT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
-CRAWL_HOST_RANK_SQL = _rank_sql(CRAWL_HOST_GRAPH_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
+PAGE_RANK_SQL = rank_sql(LENIENT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
+PAGE_RANK_CUSTOM_SQL = rank_sql(LENIENT_EDGES_SQL, 5, 0.5) + "SELECT node, rank FROM r WHERE i = 5"
+HOST_RANK_SQL = rank_sql(HOST_GRAPH_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
+RANK_STEP_SQL = rank_sql(LENIENT_EDGES_SQL, 1, 0.85) + "SELECT node, rank FROM r WHERE i = 1"
+CRAWL_PAGE_RANK_SQL = rank_sql(EXTRACT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
+CRAWL_HOST_RANK_SQL = rank_sql(CRAWL_HOST_GRAPH_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
 # Extracted edges through text: each edge becomes 'src dst' and is parsed leniently again.
 CRAWL_TEXT_EDGES_SQL = (
     "SELECT split_part(src || ' ' || dst || ' a b', ' ', 1) AS src, "
     f"split_part(src || ' ' || dst || ' a b', ' ', 2) AS dst FROM ({EXTRACT_EDGES_SQL})"
 )
-CRAWL_TEXT_PAGE_RANK_SQL = _rank_sql(CRAWL_TEXT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
+CRAWL_TEXT_PAGE_RANK_SQL = rank_sql(CRAWL_TEXT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
 
 
 def rank_init(spark: SparkSession, base: str) -> DataFrame:
@@ -171,11 +173,66 @@ def rank_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def crawl_to_page_ranks(spark: SparkSession, base: str) -> DataFrame:
-    """Ranks of pages in the current crawl's link files, endpoints kept whole."""
-    return R.pagerank(crawl_edges(spark, base).select("src", "dst"))
+    """Ranks of pages in the current crawl's link files, endpoints kept whole.
+
+    The ranks are also written as one folder of ``node rank`` lines.
+    """
+    ranks = R.pagerank(crawl_edges(spark, base).select("src", "dst"))
+    textio.write_ranks(ranks, scratch_path(spark, "crawl-page-ranks"))
+    return ranks
+
+
+def crawl_text_to_page_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """The chain through text: export extracted edges as lines, then rank those lines.
+
+    An endpoint holding a space changes the edge when the rank job reads the
+    text back; that is the text format's behaviour and is kept.
+    """
+    from crawlrank.plans.jobs import page_rank_job
+
+    edges_path = scratch_path(spark, "crawl-edge-text")
+    textio.write_edges(crawl_edges(spark, base).select("src", "dst"), edges_path)
+    return page_rank_job(spark, edges_path, scratch_path(spark, "crawl-text-ranks"))
 
 
 def crawl_to_host_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Ranks of hosts of the current crawl's cross-host graph."""
     return R.pagerank(crawl_host_edges(spark, base))
 
+
+
+def resumable_page_rank_job(spark: SparkSession, edges: DataFrame, state: str, output: str,
+                            iterations: int = R.DEFAULT_ITERATIONS, alpha: float = R.DEFAULT_ALPHA,
+                            *, max_new_iterations: int | None = None) -> DataFrame | None:
+    """The page rank job with its state saved under ``state`` after every iteration.
+
+    Run it again with the same arguments after a stop and it resumes after the
+    last finished iteration. The ``node rank`` folder at ``output`` is written
+    once, when the last iteration is done; a run that finds it complete does
+    not write it again. Returns the final ranks, or None while unfinished.
+    """
+    from pyspark.errors import AnalysisException
+
+    ranks, _ = R.pagerank_resumable(edges, state, iterations, alpha,
+                                    max_new_iterations=max_new_iterations)
+    if ranks is None:
+        return None
+    try:
+        textio.write_ranks(ranks, output)
+    except AnalysisException as err:
+        if "already exists" not in str(err).lower() and "PATH_ALREADY_EXISTS" not in str(err):
+            raise
+    return ranks
+
+
+def rank_restartable(spark: SparkSession, base: str) -> DataFrame:
+    """Default page ranks computed in three time-boxed runs that resume from saved state."""
+    edges = page_edges(spark, base).select("src", "dst")
+    state = scratch_path(spark, "rank-state")
+    output = scratch_path(spark, "rank-restartable")
+    for budget in (4, 6, None):
+        ranks = resumable_page_rank_job(spark, edges, state, output, max_new_iterations=budget)
+    return textio.read_ranks(spark, output) if ranks is not None else ranks
+
+
+RANK_RESTARTABLE_SQL = PAGE_RANK_SQL

@@ -31,18 +31,30 @@ HOST_URL = (
 # scheme followed by ':' but not by '//'.
 EMPTY_HOST_URL = r"(?is)^(?:mailto:.|(?:https?|ftp|file):(?:[^/]|/[^/]|/?\z))"
 
+# Both cases in one pattern, so each URL is scanned once: group 1 is the host
+# of a URL with an authority and does not take part for a hostless URL.
+ANY_URL = (
+    r"(?is)^(?:(?:https?|ftp|file)://"
+    r"(?:[^/?#@]*@)?"
+    r"(\[[0-9a-f:.]+\]|[^/?#:@\[]*)"
+    r"(?::[0-9]*)?"
+    r"(?:[/?#]|\z)"
+    r"|mailto:."
+    r"|(?:https?|ftp|file):(?:[^/]|/[^/]|/?\z))"
+)
+
 HOST = "host"
 EMPTY_HOST = "empty_host"
 MALFORMED = "malformed"
 
 
 def host_of(url: Column) -> Column:
-    """Host of ``url``; ``""`` for hostless URLs; null when malformed."""
-    return (
-        F.when(url.rlike(HOST_URL), F.regexp_extract(url, HOST_URL, 1))
-        .when(url.rlike(EMPTY_HOST_URL), F.lit(""))
-        .otherwise(F.lit(None).cast("string"))
-    )
+    """Host of ``url``; ``""`` for hostless URLs; null when malformed.
+
+    The anchored pattern matches at most once: no match gives an empty array
+    and so a null host; a hostless match yields ``""`` for the idle group.
+    """
+    return F.try_element_at(F.regexp_extract_all(url, F.lit(ANY_URL), 1), F.lit(1))
 
 
 def host_kind(url: Column) -> Column:

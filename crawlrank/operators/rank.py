@@ -17,9 +17,10 @@ Plan, built once and reused by every iteration:
 2. A source with more than ``split`` distinct targets is cut into
    ``ceil(targets / split)`` salt buckets by a hash of the target, so no single
    source's edges land in one task, however large its sitemap.
-3. The weight table is hash-partitioned and sorted on ``(src, salt)`` and
-   checkpointed, so each iteration's join reads it in place: only the rank
-   vector (one row per source bucket) is shuffled to meet it.
+3. The weight table is written once as a table bucketed on ``(src, salt)``,
+   so each iteration's join reads it in place, neither shuffled nor sorted:
+   only the rank vector (one row per source bucket) is shuffled to meet it,
+   and a shuffled hash join builds on that smaller side.
 4. Votes are summed per target with a map-side partial aggregate, which folds a
    hub target's votes in every task before the shuffle.
 5. Each new rank vector is checkpointed to the session's reliable checkpoint
@@ -34,12 +35,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.session import checkpoint_root
+from crawlrank.session import checkpoint_root, scratch_path
 
 DEFAULT_ITERATIONS = 15
 DEFAULT_ALPHA = 0.85
@@ -55,21 +58,31 @@ def check_alpha(alpha: float) -> float:
     return alpha
 
 
+WEIGHTS_DDL = "src STRING, salt INT, dst STRING, w DOUBLE"
+
+
 @dataclass(frozen=True)
 class RankGraph:
     """The loop invariants: edge weights and the seed table of sources.
 
-    ``weights``: ``src, salt, dst, w``, partitioned and sorted on ``(src, salt)``.
+    ``weights``: ``src, salt, dst, w``, bucketed and sorted on ``(src, salt)``.
     ``seeds``: ``node, n_salt``, one row per source.
+    ``table``: the catalog name of the bucketed weight table, if one was made.
     """
 
     weights: DataFrame
     seeds: DataFrame
+    table: str | None = None
 
     def initial_ranks(self) -> DataFrame:
         """Every source at rank 1.0 (``node, rank, n_salt``)."""
         return self.seeds.select("node", F.lit(1.0).alias("rank"), "n_salt")
 
+    def release(self) -> None:
+        """Forget the weight table's catalog entry (its files stay where they were written)."""
+        if self.table:
+            self.seeds.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table}")
+
 
 def _partitions(edges: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -77,36 +90,70 @@ def _partitions(edges: DataFrame, partitions: int | None) -> int:
     return int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int | None = None,
-                checkpoint: bool = True) -> RankGraph:
-    """Fold an edge bag ``(src, dst)`` into the loop invariants of the rank."""
+def weight_table(spark: SparkSession, path: str, buckets: int, weights: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """A bucketed table of edge weights at ``path``: ``(DataFrame, catalog name)``.
+
+    With ``weights`` the table is written (one sorted file per bucket); without,
+    the files already at ``path`` are registered again. Reading a table
+    bucketed on ``(src, salt)`` gives the join a known hash partitioning, so
+    only the rank side is shuffled to meet it.
+    """
+    name = f"crawlrank_weights_{uuid.uuid4().hex}"
+    if weights is not None:
+        (weights.repartition(buckets, "src", "salt")
+            .write.bucketBy(buckets, "src", "salt").sortBy("src", "salt")
+            .option("path", path).saveAsTable(name))
+    else:
+        spark.sql(
+            f"CREATE TABLE {name} ({WEIGHTS_DDL}) USING parquet "
+            f"CLUSTERED BY (src, salt) SORTED BY (src, salt) INTO {buckets} BUCKETS LOCATION '{path}'"
+        )
+    return spark.table(name), name
+
+
+def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(weights, seeds, pairs)`` of an edge bag, as plans over persisted pairs.
+
+    ``weights``: ``src, salt, dst, w`` with ``w = multiplicity / out(src)``.
+    ``seeds``: ``node, n_salt`` for every source.
+    ``pairs``: the persisted distinct pairs both are built from, so the edge
+    input is scanned once; unpersist it once both have been written.
+    """
     if split < 1:
         raise ValueError("split must be at least 1")
-    n = _partitions(edges, partitions)
     kept = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    pairs = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    pairs = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     degrees = pairs.groupBy("src").agg(
         F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
     ).withColumn(
         "n_salt", F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int")
     )
-    weights = (
-        pairs.join(degrees, "src")
-        .select(
-            "src",
-            F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"),
-            "dst",
-            (F.col("mult") / F.col("out_degree")).alias("w"),
-        )
-        .repartition(n, "src", "salt")
-        .sortWithinPartitions("src", "salt")
+    weights = pairs.join(degrees, "src").select(
+        "src",
+        F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"),
+        "dst",
+        (F.col("mult") / F.col("out_degree")).alias("w"),
     )
     seeds = degrees.select(F.col("src").alias("node"), "n_salt")
-    if checkpoint:
-        checkpoint_root(edges.sparkSession)
-        weights = weights.checkpoint(eager=True)
+    return weights, seeds, pairs
+
+
+def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int | None = None) -> RankGraph:
+    """Fold an edge bag ``(src, dst)`` into the loop invariants of the rank.
+
+    The weights go to a bucketed table under the session's checkpoint folder
+    and the seeds to a reliable checkpoint; both survive the loss of executors.
+    """
+    spark = edges.sparkSession
+    weights, seeds, pairs = edge_weights(edges, split)
+    try:
         seeds = seeds.checkpoint(eager=True)
-    return RankGraph(weights, seeds)
+        table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
+                                   _partitions(edges, partitions), weights)
+    finally:
+        pairs.unpersist()
+    return RankGraph(table, seeds, name)
 
 
 def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
@@ -117,7 +164,7 @@ def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA)
         F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
         "rank",
     )
-    votes = graph.weights.join(active, ["src", "salt"]).select(
+    votes = graph.weights.join(active.hint("shuffle_hash"), ["src", "salt"]).select(
         F.col("dst").alias("node"),
         (F.col("rank") * F.col("w")).alias("vote"),
         F.lit(None).cast("int").alias("n_salt"),
@@ -187,7 +234,10 @@ def pagerank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, alpha: floa
     """``node, rank`` after ``iterations`` damped iterations over ``(src, dst)`` edges."""
     alpha = check_alpha(alpha)
     graph = build_graph(edges, split=split, partitions=partitions)
-    ranks, _ = iterate(graph, iterations, alpha)
+    try:
+        ranks, _ = iterate(graph, iterations, alpha)
+    finally:
+        graph.release()
     return ranks.select("node", "rank")
 
 
@@ -235,7 +285,10 @@ def mass_trace(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,
             .select(F.lit(k).cast("int").alias("iteration"), "n_nodes", "total_rank", "lost_rank")
         )
 
-    iterate(graph, iterations, alpha, on_iteration=record)
+    try:
+        iterate(graph, iterations, alpha, on_iteration=record)
+    finally:
+        graph.release()
     return _stack(rows, edges, "iteration INT, n_nodes BIGINT, total_rank DOUBLE, lost_rank DOUBLE")
 
 
@@ -256,7 +309,10 @@ def convergence_trace(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,
             .select(F.lit(k).cast("int").alias("iteration"), "l1_change", "max_change")
         )
 
-    iterate(graph, iterations, alpha, on_iteration=record)
+    try:
+        iterate(graph, iterations, alpha, on_iteration=record)
+    finally:
+        graph.release()
     return _stack(rows, edges, "iteration INT, l1_change DOUBLE, max_change DOUBLE")
 
 
@@ -281,7 +337,10 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, max_iter
         biggest = change_between(previous, current).agg(F.max("delta")).first()[0]
         return biggest is None or biggest < tolerance
 
-    ranks, last = iterate(graph, max_iterations, alpha, stop=converged)
+    try:
+        ranks, last = iterate(graph, max_iterations, alpha, stop=converged)
+    finally:
+        graph.release()
     return ranks.select("node", "rank", F.lit(max(last, 0)).cast("int").alias("iterations"))
 
 
@@ -322,11 +381,12 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
                        max_new_iterations: int | None = None) -> tuple[DataFrame | None, int]:
     """The damped rank, saving its state after every iteration under ``state``.
 
-    ``state`` holds the edge weights (``weights``, ``seeds``), one Parquet
-    folder per finished iteration (``ranks/iteration=<k>``) and a progress log
-    written after each folder is complete. Called again with the same
-    arguments after a stop, it resumes after the last logged iteration.
-    ``max_new_iterations`` bounds the iterations run by this call (a time box).
+    ``state`` holds the bucketed edge weights (``weights``, with their bucket
+    count in ``layout``), the seeds, one Parquet folder per finished iteration
+    (``ranks/iteration=<k>``) and a progress log written after each folder is
+    complete. Called again with the same arguments after a stop, it resumes
+    after the last logged iteration. ``max_new_iterations`` bounds the
+    iterations run by this call (a time box).
 
     Returns ``(ranks, k)``: the vector after iteration ``k`` and ``k``; ranks is
     None while ``k < iterations``.
@@ -336,18 +396,24 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     target = max(int(iterations), 0)
     done = _completed(spark, state)
     if done is None:
-        graph = build_graph(edges, split=split, partitions=partitions, checkpoint=False)
-        graph.weights.write.mode("overwrite").parquet(f"{state}/weights")
-        graph.seeds.write.mode("overwrite").parquet(f"{state}/seeds")
-        graph.initial_ranks().write.mode("overwrite").parquet(f"{state}/ranks/iteration=0")
+        buckets = _partitions(edges, partitions)
+        weights, seeds, pairs = edge_weights(edges, split)
+        try:
+            seeds.write.mode("overwrite").parquet(f"{state}/seeds")
+            _, name = weight_table(spark, f"{state}/weights", buckets, weights)
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        finally:
+            pairs.unpersist()
+        spark.createDataFrame([(buckets,)], "buckets INT").write.mode("overwrite").parquet(f"{state}/layout")
+        RankGraph(None, spark.read.parquet(f"{state}/seeds")).initial_ranks().write.mode(
+            "overwrite").parquet(f"{state}/ranks/iteration=0")
         _log_progress(spark, state, 0)
         done = 0
     if done >= target:
         return spark.read.parquet(f"{state}/ranks/iteration={target}").select("node", "rank"), target
-    n = _partitions(edges, partitions)
-    weights = (spark.read.parquet(f"{state}/weights").repartition(n, "src", "salt")
-               .sortWithinPartitions("src", "salt").checkpoint(eager=True))
-    graph = RankGraph(weights, spark.read.parquet(f"{state}/seeds"))
+    buckets = spark.read.parquet(f"{state}/layout").first()[0]
+    weights, name = weight_table(spark, f"{state}/weights", buckets)
+    graph = RankGraph(weights, spark.read.parquet(f"{state}/seeds"), name)
     start = spark.read.parquet(f"{state}/ranks/iteration={done}")
     last = target if max_new_iterations is None else min(target, done + max(int(max_new_iterations), 0))
 
@@ -357,7 +423,10 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
         _log_progress(spark, state, k)
         return spark.read.parquet(path)
 
-    ranks, reached = iterate(graph, last, alpha, start=start, first=done + 1, save=save)
+    try:
+        ranks, reached = iterate(graph, last, alpha, start=start, first=done + 1, save=save)
+    finally:
+        graph.release()
     reached = max(reached, done)
     if reached < target:
         return None, reached

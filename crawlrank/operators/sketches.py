@@ -20,26 +20,32 @@ from pyspark.sql import functions as F
 SUMMARY_SCHEMA = "node string, est long, n long"
 
 
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
+def _summaries(k: int):
+    """A per-partition Misra-Gries summarizer with ``k`` counters.
 
+    Self-contained (no module-level helpers), so executors need only pandas to
+    run it, whether or not this package is installed there.
+    """
 
-def _summaries(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pandas as pd
+
+        def prune(counts: pd.Series) -> pd.Series:
+            # Subtract the (k+1)-th largest count from all counters; keep positives.
+            if len(counts) <= k:
+                return counts
+            cut = counts.nlargest(k + 1).iloc[-1]
+            counts = counts - cut
+            return counts[counts > 0]
+
         counts = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
             total += len(batch)
-            vc = batch["node"].value_counts()
-            counts = counts.add(vc, fill_value=0).astype("int64")
+            counts = counts.add(batch["node"].value_counts(), fill_value=0).astype("int64")
             if len(counts) > 4 * k:
-                counts = _prune(counts, k)
-        counts = _prune(counts, k)
+                counts = prune(counts)
+        counts = prune(counts)
         out = pd.DataFrame({"node": counts.index.astype(object), "est": counts.values.astype("int64")})
         out["n"] = 0
         yield pd.concat(

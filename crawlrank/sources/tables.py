@@ -72,9 +72,24 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer input splits than task slots over all slots.
+
+    A crawl table split into thousands of files is left alone. A table held in
+    a handful of large Parquet row groups would otherwise be parsed and
+    pre-aggregated by a handful of tasks; a round-robin repartition of the raw
+    rows puts every slot to work. The split count comes from planning the scan
+    (file listing only; no data is read).
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one crawl table from the dataset folder ``base`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name)))
 
 
 def link_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -84,7 +84,7 @@ class RankGraph:
             self.seeds.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
-def _partitions(edges: DataFrame, partitions: int | None) -> int:
+def partitions_for(edges: DataFrame, partitions: int | None) -> int:
     if partitions:
         return int(partitions)
     return int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -150,7 +150,7 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     try:
         seeds = seeds.checkpoint(eager=True)
         table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
-                                   _partitions(edges, partitions), weights)
+                                   partitions_for(edges, partitions), weights)
     finally:
         pairs.unpersist()
     return RankGraph(table, seeds, name)
@@ -396,7 +396,7 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     target = max(int(iterations), 0)
     done = _completed(spark, state)
     if done is None:
-        buckets = _partitions(edges, partitions)
+        buckets = partitions_for(edges, partitions)
         weights, seeds, pairs = edge_weights(edges, split)
         try:
             seeds.write.mode("overwrite").parquet(f"{state}/seeds")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crawlrank.operators import edges as E
 from crawlrank.operators import hosts as H
 from crawlrank.operators import rank as R
+from crawlrank.operators.walks import approx_pagerank
 from crawlrank.plans.crawl import EXTRACT_EDGES_SQL, CRAWL_HOST_GRAPH_SQL, crawl_edges, crawl_host_edges
 from crawlrank.plans.graph import LENIENT_EDGES_SQL, LOOP_FREE_EDGES_SQL, loop_free_edges, page_edges
 from crawlrank.plans.hosts import HOST_GRAPH_SQL, host_edges, host_sql
@@ -236,3 +237,8 @@ def rank_restartable(spark: SparkSession, base: str) -> DataFrame:
 
 
 RANK_RESTARTABLE_SQL = PAGE_RANK_SQL
+
+
+def approx_page_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """Page ranks estimated from 16 random walks per page (see ``operators.walks``)."""
+    return approx_pagerank(page_edges(spark, base).select("src", "dst"), walkers=16)

@@ -13,7 +13,8 @@ disappears. The iteration count is fixed; zero or fewer gives ``r0``.
 
 Plan, built once and reused by every iteration:
 
-1. Parallel edges are folded into ``(src, dst, w = multiplicity / out(src))``.
+1. Parallel edges are folded into ``(src, dst, multiplicity)``; a source's
+   ``rank / out(src)`` travels with the rank vector.
 2. A source with more than ``split`` distinct targets is cut into
    ``ceil(targets / split)`` salt buckets by a hash of the target, so no single
    source's edges land in one task, however large its sitemap.
@@ -58,15 +59,18 @@ def check_alpha(alpha: float) -> float:
     return alpha
 
 
-WEIGHTS_DDL = "src STRING, salt INT, dst STRING, w DOUBLE"
+WEIGHTS_DDL = "src STRING, salt INT, dst STRING, mult BIGINT"
+# Most heavy sources whose bucket counts are broadcast to the weight build;
+# beyond it the build joins them with a shuffle instead.
+MAX_BROADCAST_HEAVY = 200_000
 
 
 @dataclass(frozen=True)
 class RankGraph:
-    """The loop invariants: edge weights and the seed table of sources.
+    """The loop invariants: edge multiplicities and the seed table of sources.
 
-    ``weights``: ``src, salt, dst, w``, bucketed and sorted on ``(src, salt)``.
-    ``seeds``: ``node, n_salt``, one row per source.
+    ``weights``: ``src, salt, dst, mult``, bucketed and sorted on ``(src, salt)``.
+    ``seeds``: ``node, n_salt, out_degree``, one row per source.
     ``table``: the catalog name of the bucketed weight table, if one was made.
     """
 
@@ -75,8 +79,8 @@ class RankGraph:
     table: str | None = None
 
     def initial_ranks(self) -> DataFrame:
-        """Every source at rank 1.0 (``node, rank, n_salt``)."""
-        return self.seeds.select("node", F.lit(1.0).alias("rank"), "n_salt")
+        """Every source at rank 1.0 (``node, rank, n_salt, out_degree``)."""
+        return self.seeds.select("node", F.lit(1.0).alias("rank"), "n_salt", "out_degree")
 
     def release(self) -> None:
         """Forget the weight table's catalog entry (its files stay where they were written)."""
@@ -91,7 +95,7 @@ def partitions_for(edges: DataFrame, partitions: int | None) -> int:
 
 
 def weight_table(spark: SparkSession, path: str, buckets: int, weights: DataFrame | None = None) -> tuple[DataFrame, str]:
-    """A bucketed table of edge weights at ``path``: ``(DataFrame, catalog name)``.
+    """A bucketed table of edge multiplicities at ``path``: ``(DataFrame, catalog name)``.
 
     With ``weights`` the table is written (one sorted file per bucket); without,
     the files already at ``path`` are registered again. Reading a table
@@ -114,10 +118,15 @@ def weight_table(spark: SparkSession, path: str, buckets: int, weights: DataFram
 def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(weights, seeds, pairs)`` of an edge bag, as plans over persisted pairs.
 
-    ``weights``: ``src, salt, dst, w`` with ``w = multiplicity / out(src)``.
-    ``seeds``: ``node, n_salt`` for every source.
-    ``pairs``: the persisted distinct pairs both are built from, so the edge
-    input is scanned once; unpersist it once both have been written.
+    ``weights``: ``src, salt, dst, mult``: each distinct pair with its
+    multiplicity and its salt bucket. ``seeds``: ``node, n_salt, out_degree``
+    for every source. ``pairs``: the persisted distinct pairs both are built
+    from, so the edge input is scanned once; unpersist it once both are written.
+
+    Only sources with more than ``split`` distinct targets get more than one
+    bucket. Their bucket counts reach the pairs through a broadcast whose size
+    is checked first (at most ``pairs / split`` rows); all other pairs take
+    bucket 0, so no pair is ever joined on its source.
     """
     if split < 1:
         raise ValueError("split must be at least 1")
@@ -129,13 +138,22 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFram
     ).withColumn(
         "n_salt", F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int")
     )
-    weights = pairs.join(degrees, "src").select(
+    seeds = degrees.select(F.col("src").alias("node"), "n_salt", "out_degree")
+    heavy = degrees.where(F.col("n_salt") > 1).select("src", F.col("n_salt").alias("heavy_salt"))
+    n_heavy = heavy.count()
+    if n_heavy == 0:
+        salted = pairs.withColumn("heavy_salt", F.lit(None).cast("int"))
+    elif n_heavy <= MAX_BROADCAST_HEAVY:
+        salted = pairs.join(F.broadcast(heavy), "src", "left")
+    else:
+        salted = pairs.join(heavy, "src", "left")
+    weights = salted.select(
         "src",
-        F.pmod(F.xxhash64("dst"), F.col("n_salt")).cast("int").alias("salt"),
+        F.when(F.col("heavy_salt").isNull(), F.lit(0))
+        .otherwise(F.pmod(F.xxhash64("dst"), F.col("heavy_salt"))).cast("int").alias("salt"),
         "dst",
-        (F.col("mult") / F.col("out_degree")).alias("w"),
+        F.col("mult").cast("long").alias("mult"),
     )
-    seeds = degrees.select(F.col("src").alias("node"), "n_salt")
     return weights, seeds, pairs
 
 
@@ -156,26 +174,37 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     return RankGraph(table, seeds, name)
 
 
-def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
-    """One damped iteration: ``node, rank, n_salt`` in, the same out."""
-    alpha = check_alpha(alpha)
-    active = ranks.where(F.col("n_salt").isNotNull()).select(
+def active_sources(ranks: DataFrame, value: F.Column, name: str) -> DataFrame:
+    """``src, salt, <name>``: one row per salt bucket of every ranked source."""
+    return ranks.where(F.col("n_salt").isNotNull()).select(
         F.col("node").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
-        "rank",
+        value.alias(name),
     )
+
+
+def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+    """One damped iteration: ``node, rank, n_salt, out_degree`` in, the same out.
+
+    Each source's share ``rank / out_degree`` goes to every salt bucket of it;
+    an edge votes ``share * multiplicity`` for its target.
+    """
+    alpha = check_alpha(alpha)
+    active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share")
     votes = graph.weights.join(active.hint("shuffle_hash"), ["src", "salt"]).select(
         F.col("dst").alias("node"),
-        (F.col("rank") * F.col("w")).alias("vote"),
+        (F.col("share") * F.col("mult")).alias("vote"),
         F.lit(None).cast("int").alias("n_salt"),
+        F.lit(None).cast("long").alias("out_degree"),
     )
-    zeros = graph.seeds.select("node", F.lit(0.0).alias("vote"), "n_salt")
+    zeros = graph.seeds.select("node", F.lit(0.0).alias("vote"), "n_salt", "out_degree")
     return (
         votes.unionByName(zeros)
         .groupBy("node")
         .agg(
             (F.sum("vote") * F.lit(alpha) + F.lit(1.0 - alpha)).alias("rank"),
             F.max("n_salt").alias("n_salt"),
+            F.max("out_degree").alias("out_degree"),
         )
     )
 

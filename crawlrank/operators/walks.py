@@ -8,9 +8,9 @@ node and counting visits gives an unbiased estimate of it.
 
 Walks are not simulated one by one. Each step moves counts: the walkers on a
 source are thinned onto each out-edge with a binomial draw of probability
-``alpha * w``, then summed per target, so a step costs one join of the
-remaining walker counts with the bucketed edge weights plus one map-side
-combined aggregate, and the active set shrinks by a factor ``alpha`` per
+``alpha * multiplicity / out(source)``, then summed per target, so a step costs one join of the
+remaining walker counts with the bucketed edge multiplicities plus one
+map-side combined aggregate, and the active set shrinks by a factor ``alpha`` per
 step. The binomial draws run in Arrow batches through numpy. The loop ends
 when no walker is left; nothing is truncated.
 """
@@ -24,15 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from crawlrank.operators.rank import (
-    DEFAULT_ALPHA,
-    DEFAULT_SPLIT,
-    partitions_for,
-    check_alpha,
-    edge_weights,
-    weight_table,
-)
-from crawlrank.session import scratch_path
+from crawlrank.operators.rank import DEFAULT_ALPHA, DEFAULT_SPLIT, build_graph, check_alpha
 
 
 def _binomial_draw(seed: int, step: int):
@@ -62,23 +54,17 @@ def approx_pagerank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_
     alpha = check_alpha(alpha)
     if walkers < 1:
         raise ValueError("walkers must be at least 1")
-    spark = edges.sparkSession
-    weights, seeds, pairs = edge_weights(edges, split)
+    graph = build_graph(edges, split=split)
+    seeds = graph.seeds
     try:
-        seeds = seeds.checkpoint(eager=True)
-        # Each edge also carries its target's bucket count, so moved walkers
-        # know where to go next without another join.
-        with_targets = weights.join(
-            seeds.select(F.col("node").alias("dst"), F.col("n_salt").alias("dst_salt")), "dst", "left")
-        table, name = weight_table(spark, scratch_path(spark, "walk-weights"),
-                                   partitions_for(edges, None), with_targets)
-    finally:
-        pairs.unpersist()
-    try:
-        nodes = (seeds.select("node", "n_salt")
-                 .unionByName(table.select(F.col("dst").alias("node"), F.col("dst_salt").alias("n_salt")))
-                 .groupBy("node").agg(F.max("n_salt").alias("n_salt")))
-        counts = nodes.select("node", F.lit(walkers).cast("long").alias("c"), "n_salt").checkpoint(eager=True)
+        nodes = (seeds.select("node", "n_salt", "out_degree")
+                 .unionByName(graph.weights.select(
+                     F.col("dst").alias("node"),
+                     F.lit(None).cast("int").alias("n_salt"),
+                     F.lit(None).cast("long").alias("out_degree")))
+                 .groupBy("node").agg(F.max("n_salt").alias("n_salt"), F.max("out_degree").alias("out_degree")))
+        counts = nodes.select("node", F.lit(walkers).cast("long").alias("c"), "n_salt", "out_degree")
+        counts = counts.checkpoint(eager=True)
         visits = [counts.select("node", "c")]
         step = 0
         while step < max_steps:
@@ -87,14 +73,22 @@ def approx_pagerank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_
                 F.col("node").alias("src"),
                 F.explode(F.sequence(F.lit(0), F.col("n_salt") - 1)).alias("salt"),
                 "c",
+                (F.lit(alpha) / F.col("out_degree")).alias("p"),
             )
             draw = _binomial_draw(seed, step)
+            moved = (
+                graph.weights.join(active.hint("shuffle_hash"), ["src", "salt"])
+                .select(F.col("dst").alias("node"), draw(F.col("c"), F.col("p") * F.col("mult")).alias("c"))
+                .where(F.col("c") > 0)
+                .select("node", "c", F.lit(None).cast("int").alias("n_salt"),
+                        F.lit(None).cast("long").alias("out_degree"))
+            )
+            # Seeds with zero walkers bring each target's bucket count and degree.
             counts = (
-                table.join(active.hint("shuffle_hash"), ["src", "salt"])
-                .select(F.col("dst").alias("node"),
-                        draw(F.col("c"), F.col("w") * F.lit(alpha)).alias("c"), "dst_salt")
+                moved.unionByName(seeds.select("node", F.lit(0).cast("long").alias("c"), "n_salt", "out_degree"))
+                .groupBy("node")
+                .agg(F.sum("c").alias("c"), F.max("n_salt").alias("n_salt"), F.max("out_degree").alias("out_degree"))
                 .where(F.col("c") > 0)
-                .groupBy("node").agg(F.sum("c").alias("c"), F.max("dst_salt").alias("n_salt"))
                 .checkpoint(eager=True)
             )
             if counts.isEmpty():
@@ -103,7 +97,7 @@ def approx_pagerank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_
         else:
             raise RuntimeError(f"walks did not end within {max_steps} steps")
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        graph.release()
     total = reduce(DataFrame.unionByName, visits).groupBy("node").agg(F.sum("c").alias("visits"))
     return total.select(
         "node",

@@ -119,9 +119,10 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFram
     """``(weights, seeds, pairs)`` of an edge bag, as plans over persisted pairs.
 
     ``weights``: ``src, salt, dst, mult``: each distinct pair with its
-    multiplicity and its salt bucket. ``seeds``: ``node, n_salt, out_degree``
-    for every source. ``pairs``: the persisted distinct pairs both are built
-    from, so the edge input is scanned once; unpersist it once both are written.
+    multiplicity and its salt bucket (a plan). ``seeds``: ``node, n_salt,
+    out_degree`` for every source, already checkpointed. ``pairs``: the
+    persisted distinct pairs both are built from, so the edge input is scanned
+    once; unpersist it once the weights are written.
 
     Only sources with more than ``split`` distinct targets get more than one
     bucket. Their bucket counts reach the pairs through a broadcast whose size
@@ -130,16 +131,19 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFram
     """
     if split < 1:
         raise ValueError("split must be at least 1")
+    checkpoint_root(edges.sparkSession)
     kept = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     pairs = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
         StorageLevel.MEMORY_AND_DISK)
-    degrees = pairs.groupBy("src").agg(
+    seeds = pairs.groupBy("src").agg(
         F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
-    ).withColumn(
-        "n_salt", F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int")
-    )
-    seeds = degrees.select(F.col("src").alias("node"), "n_salt", "out_degree")
-    heavy = degrees.where(F.col("n_salt") > 1).select("src", F.col("n_salt").alias("heavy_salt"))
+    ).select(
+        F.col("src").alias("node"),
+        F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int").alias("n_salt"),
+        "out_degree",
+    ).checkpoint(eager=True)
+    heavy = seeds.where(F.col("n_salt") > 1).select(
+        F.col("node").alias("src"), F.col("n_salt").alias("heavy_salt"))
     n_heavy = heavy.count()
     if n_heavy == 0:
         salted = pairs.withColumn("heavy_salt", F.lit(None).cast("int"))
@@ -166,7 +170,6 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     spark = edges.sparkSession
     weights, seeds, pairs = edge_weights(edges, split)
     try:
-        seeds = seeds.checkpoint(eager=True)
         table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
                                    partitions_for(edges, partitions), weights)
     finally:

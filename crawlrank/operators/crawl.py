@@ -65,8 +65,12 @@ def link_files(objects: DataFrame) -> DataFrame:
 
 
 def _file_parts(files: DataFrame) -> DataFrame:
-    """Adds ``lines``, ``header`` and ``usable`` to link-file rows."""
-    lines = split_lines(F.coalesce(F.col("content"), F.lit("")))
+    """Adds ``lines``, ``header`` and ``usable`` to link-file rows.
+
+    A link file whose content is missing (null) has no lines: it yields no
+    edges and is neither empty nor blank-headed (``usable`` is null).
+    """
+    lines = split_lines(F.col("content"))
     return (
         files.withColumn("lines", lines)
         .withColumn("header", F.get(F.col("lines"), 0))
@@ -111,7 +115,7 @@ def link_file_report(files: DataFrame) -> DataFrame:
         "key",
         F.col("header").alias("src"),
         "usable",
-        (F.coalesce(F.col("content"), F.lit("")) == "").alias("empty"),
+        (F.col("content") == "").alias("empty"),
         F.when(F.col("usable"), F.size(targets)).otherwise(0).cast("long").alias("n_targets"),
         F.when(F.col("usable"), F.size(F.filter(targets, lambda x: x == F.col("header"))))
         .otherwise(0)

@@ -41,7 +41,7 @@ LINK_FILES_SQL = f"SELECT shard, key, content FROM ({CURRENT_OBJECTS_ALL_SQL}) W
 # Lines of each link file, 1-based, with the header.
 LINK_FILE_LINES_SQL = f"""
 SELECT shard, key, content, ls, ls[1] AS header, regexp_matches(ls[1], '[^\\x00-\\x20]') AS usable
-FROM (SELECT *, string_split_regex(coalesce(content, ''), '\\r\\n|\\r|\\n') AS ls FROM ({LINK_FILES_SQL}))
+FROM (SELECT *, string_split_regex(content, '\\r\\n|\\r|\\n') AS ls FROM ({LINK_FILES_SQL}))
 """
 EXTRACT_EDGES_SQL = f"""
 SELECT shard, key, CAST(line AS INTEGER) AS line, header AS src,
@@ -89,7 +89,7 @@ def rejected_link_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 REJECTED_LINK_FILES_SQL = f"""
-SELECT shard, key, CASE WHEN coalesce(content, '') = '' THEN 'empty' ELSE 'blank_header' END AS reason
+SELECT shard, key, CASE WHEN content = '' THEN 'empty' ELSE 'blank_header' END AS reason
 FROM ({LINK_FILE_LINES_SQL}) WHERE NOT usable
 """
 

@@ -13,6 +13,9 @@ disappears. The iteration count is fixed; zero or fewer gives ``r0``.
 
 Plan, built once and reused by every iteration:
 
+0. Node names (URLs, often hundreds of bytes) are replaced by 64-bit ids from
+   an exact dictionary, materialised once; the loop moves only ids and
+   doubles, and names are joined back to the final vector.
 1. Parallel edges are folded into ``(src, dst, multiplicity)``; a source's
    ``rank / out(src)`` travels with the rank vector.
 2. A source with more than ``split`` distinct targets is cut into
@@ -59,7 +62,7 @@ def check_alpha(alpha: float) -> float:
     return alpha
 
 
-WEIGHTS_DDL = "src STRING, salt INT, dst STRING, mult BIGINT"
+WEIGHTS_DDL = "src BIGINT, salt INT, dst BIGINT, mult BIGINT"
 # Most heavy sources whose bucket counts are broadcast to the weight build;
 # beyond it the build joins them with a shuffle instead.
 MAX_BROADCAST_HEAVY = 200_000
@@ -67,21 +70,30 @@ MAX_BROADCAST_HEAVY = 200_000
 
 @dataclass(frozen=True)
 class RankGraph:
-    """The loop invariants: edge multiplicities and the seed table of sources.
+    """The loop invariants: edge multiplicities, the seed table, the node names.
 
-    ``weights``: ``src, salt, dst, mult``, bucketed and sorted on ``(src, salt)``.
-    ``seeds``: ``node, n_salt, out_degree``, one row per source.
-    ``table``: the catalog name of the bucketed weight table, if one was made.
+    ``weights``: ``src, salt, dst, mult`` (node ids), bucketed and sorted on
+    ``(src, salt)``. ``seeds``: ``node, n_salt, out_degree``, one row per
+    source. ``names``: ``id, name`` for every node. ``table``: the catalog
+    name of the bucketed weight table, if one was made.
     """
 
     weights: DataFrame
     seeds: DataFrame
     table: str | None = None
+    names: DataFrame | None = None
 
     def initial_ranks(self) -> DataFrame:
         """Every source at rank 1.0 (``node, rank, n_salt, out_degree``)."""
         return self.seeds.select("node", F.lit(1.0).alias("rank"), "n_salt", "out_degree")
 
+    def decode(self, ranks: DataFrame) -> DataFrame:
+        """``node, rank`` with node ids replaced by their names (one join on the id)."""
+        if self.names is None:
+            return ranks.select("node", "rank")
+        return ranks.join(self.names, ranks["node"] == self.names["id"]).select(
+            F.col("name").alias("node"), "rank")
+
     def release(self) -> None:
         """Forget the weight table's catalog entry (its files stay where they were written)."""
         if self.table:
@@ -115,26 +127,50 @@ def weight_table(spark: SparkSession, path: str, buckets: int, weights: DataFram
     return spark.table(name), name
 
 
-def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(weights, seeds, pairs)`` of an edge bag, as plans over persisted pairs.
+def node_names(pairs: DataFrame) -> DataFrame:
+    """``id, name``: an exact dictionary of every node named by ``(src, dst)`` pairs.
+
+    Ids come from ``monotonically_increasing_id`` over the distinct names and
+    are fixed by a reliable checkpoint before anything uses them.
+    """
+    names = (pairs.select(F.col("src").alias("name"))
+             .unionByName(pairs.select(F.col("dst").alias("name")))
+             .distinct())
+    return names.select(F.monotonically_increasing_id().alias("id"), "name").checkpoint(eager=True)
+
 
-    ``weights``: ``src, salt, dst, mult``: each distinct pair with its
-    multiplicity and its salt bucket (a plan). ``seeds``: ``node, n_salt,
-    out_degree`` for every source, already checkpointed. ``pairs``: the
-    persisted distinct pairs both are built from, so the edge input is scanned
-    once; unpersist it once the weights are written.
+def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
+                 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """``(weights, seeds, pairs, names)`` of an edge bag.
+
+    ``weights``: ``src, salt, dst, mult`` over node ids: each distinct pair with
+    its multiplicity and its salt bucket (a plan). ``seeds``: ``node, n_salt,
+    out_degree`` for every source, checkpointed. ``names``: the checkpointed
+    ``id, name`` dictionary. ``pairs``: the persisted id pairs the rest is built
+    from, so the edge input is scanned once; unpersist it once the weights are
+    written.
 
     Only sources with more than ``split`` distinct targets get more than one
     bucket. Their bucket counts reach the pairs through a broadcast whose size
     is checked first (at most ``pairs / split`` rows); all other pairs take
-    bucket 0, so no pair is ever joined on its source.
+    bucket 0, so the pairs are never joined with a per-source table.
     """
     if split < 1:
         raise ValueError("split must be at least 1")
     checkpoint_root(edges.sparkSession)
     kept = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    pairs = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
+    named = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
         StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = node_names(named)
+        src_ids = names.select(F.col("name").alias("src"), F.col("id").alias("src_id"))
+        dst_ids = names.select(F.col("name").alias("dst"), F.col("id").alias("dst_id"))
+        pairs = (named.join(src_ids, "src").join(dst_ids, "dst")
+                 .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "mult")
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        pairs.count()
+    finally:
+        named.unpersist()
     seeds = pairs.groupBy("src").agg(
         F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
     ).select(
@@ -158,7 +194,7 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFram
         "dst",
         F.col("mult").cast("long").alias("mult"),
     )
-    return weights, seeds, pairs
+    return weights, seeds, pairs, names
 
 
 def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int | None = None) -> RankGraph:
@@ -168,13 +204,13 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     and the seeds to a reliable checkpoint; both survive the loss of executors.
     """
     spark = edges.sparkSession
-    weights, seeds, pairs = edge_weights(edges, split)
+    weights, seeds, pairs, names = edge_weights(edges, split)
     try:
         table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
                                    partitions_for(edges, partitions), weights)
     finally:
         pairs.unpersist()
-    return RankGraph(table, seeds, name)
+    return RankGraph(table, seeds, name, names)
 
 
 def active_sources(ranks: DataFrame, value: F.Column, name: str) -> DataFrame:
@@ -270,7 +306,7 @@ def pagerank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, alpha: floa
         ranks, _ = iterate(graph, iterations, alpha)
     finally:
         graph.release()
-    return ranks.select("node", "rank")
+    return graph.decode(ranks)
 
 
 def change_between(previous: DataFrame, current: DataFrame) -> DataFrame:
@@ -373,7 +409,7 @@ def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, max_iter
         ranks, last = iterate(graph, max_iterations, alpha, stop=converged)
     finally:
         graph.release()
-    return ranks.select("node", "rank", F.lit(max(last, 0)).cast("int").alias("iterations"))
+    return graph.decode(ranks).select("node", "rank", F.lit(max(last, 0)).cast("int").alias("iterations"))
 
 
 def rank_quantiles(ranks: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99, 0.999),
@@ -414,7 +450,7 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     """The damped rank, saving its state after every iteration under ``state``.
 
     ``state`` holds the bucketed edge weights (``weights``, with their bucket
-    count in ``layout``), the seeds, one Parquet folder per finished iteration
+    count in ``layout``), the seeds, the node names, one Parquet folder per finished iteration
     (``ranks/iteration=<k>``) and a progress log written after each folder is
     complete. Called again with the same arguments after a stop, it resumes
     after the last logged iteration. ``max_new_iterations`` bounds the
@@ -429,9 +465,10 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     done = _completed(spark, state)
     if done is None:
         buckets = partitions_for(edges, partitions)
-        weights, seeds, pairs = edge_weights(edges, split)
+        weights, seeds, pairs, names = edge_weights(edges, split)
         try:
             seeds.write.mode("overwrite").parquet(f"{state}/seeds")
+            names.write.mode("overwrite").parquet(f"{state}/names")
             _, name = weight_table(spark, f"{state}/weights", buckets, weights)
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         finally:
@@ -441,11 +478,13 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
             "overwrite").parquet(f"{state}/ranks/iteration=0")
         _log_progress(spark, state, 0)
         done = 0
+    names = spark.read.parquet(f"{state}/names")
     if done >= target:
-        return spark.read.parquet(f"{state}/ranks/iteration={target}").select("node", "rank"), target
+        final = spark.read.parquet(f"{state}/ranks/iteration={target}")
+        return RankGraph(None, None, None, names).decode(final), target
     buckets = spark.read.parquet(f"{state}/layout").first()[0]
     weights, name = weight_table(spark, f"{state}/weights", buckets)
-    graph = RankGraph(weights, spark.read.parquet(f"{state}/seeds"), name)
+    graph = RankGraph(weights, spark.read.parquet(f"{state}/seeds"), name, names)
     start = spark.read.parquet(f"{state}/ranks/iteration={done}")
     last = target if max_new_iterations is None else min(target, done + max(int(max_new_iterations), 0))
 
@@ -462,4 +501,4 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     reached = max(reached, done)
     if reached < target:
         return None, reached
-    return ranks.select("node", "rank"), reached
+    return graph.decode(ranks), reached

@@ -99,8 +99,10 @@ def approx_pagerank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_
     finally:
         graph.release()
     total = reduce(DataFrame.unionByName, visits).groupBy("node").agg(F.sum("c").alias("visits"))
-    return total.select(
+    estimates = total.select(
         "node",
         (F.col("visits") * F.lit((1.0 - alpha) / walkers)).alias("rank"),
         F.col("visits").cast("long"),
     )
+    return estimates.join(graph.names, estimates["node"] == graph.names["id"]).select(
+        F.col("name").alias("node"), "rank", "visits")

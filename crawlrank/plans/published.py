@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from crawlrank.functions.numbers import RANK_NUMBER
 from crawlrank.operators import published as P
@@ -99,3 +100,26 @@ def rank_drift_vs_published(spark: SparkSession, base: str) -> DataFrame:
     """Fresh page ranks of the edge exports against the latest published run, node by node."""
     published = P.latest_published(rank_lines(spark, base))
     return P.drift(page_ranks(spark, base), published)
+
+
+def rank_movers(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The ``k`` nodes whose published rank changed most between the two latest runs.
+
+    ``position, node, prev_rank, rank, change``, ordered by the size of the
+    change (ties by node); nodes present in only one run have no change and
+    are left out.
+    """
+    changes = P.run_changes(rank_lines(spark, base)).where(F.col("change").isNotNull())
+    top = changes.orderBy(F.abs("change").desc(), F.col("node").asc()).limit(k)
+    order = Window.orderBy(F.abs("change").desc(), F.col("node").asc())
+    return top.select(F.row_number().over(order).cast("int").alias("position"),
+                      "node", "prev_rank", "rank", "change")
+
+
+RANK_MOVERS_SQL = f"""
+WITH {_LATEST_TWO_SQL}
+SELECT CAST(row_number() OVER (ORDER BY abs(a.rank - b.rank) DESC, a.node) AS INTEGER) AS position,
+       a.node, b.rank AS prev_rank, a.rank AS rank, a.rank - b.rank AS change
+FROM a JOIN b ON a.node = b.node
+ORDER BY abs(a.rank - b.rank) DESC, a.node LIMIT 100
+"""

@@ -242,3 +242,31 @@ RANK_RESTARTABLE_SQL = PAGE_RANK_SQL
 def approx_page_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Page ranks estimated from 16 random walks per page (see ``operators.walks``)."""
     return approx_pagerank(page_edges(spark, base).select("src", "dst"), walkers=16)
+
+
+def host_rank_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per ranked host: its rank, cross-host links out and in, and distinct linking hosts."""
+    links = host_edges(spark, base)
+    roles = E.node_roles(links)
+    linking = H.host_in_links(links).select(F.col("host").alias("node"), "n_linking_hosts")
+    return (
+        host_ranks(spark, base)
+        .join(roles, "node", "left")
+        .join(linking, "node", "left")
+        .select(
+            F.col("node").alias("host"),
+            "rank",
+            F.coalesce("out_degree", F.lit(0)).cast("long").alias("n_out_links"),
+            F.coalesce("in_degree", F.lit(0)).cast("long").alias("n_in_links"),
+            F.coalesce("n_linking_hosts", F.lit(0)).cast("long").alias("n_linking_hosts"),
+        )
+    )
+
+
+HOST_RANK_REPORT_SQL = HOST_RANK_SQL.replace(
+    "SELECT node, rank FROM r WHERE i = 15",
+    "SELECT r.node AS host, r.rank, "
+    "(SELECT count(*) FROM e WHERE e.src = r.node) AS n_out_links, "
+    "(SELECT count(*) FROM e WHERE e.dst = r.node) AS n_in_links, "
+    "(SELECT count(DISTINCT e.src) FROM e WHERE e.dst = r.node) AS n_linking_hosts FROM r WHERE i = 15",
+)

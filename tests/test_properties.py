@@ -79,13 +79,14 @@ def test_iteration_plan_has_no_python_and_does_not_grow(spark):
     try:
         ranks = graph.initial_ranks()
         sizes = []
-        for _ in range(3):
+        for _ in range(4):
             step = R.rank_step(graph, ranks)
             plan = step._jdf.queryExecution().executedPlan().toString()
             assert "Python" not in plan and "ArrowEval" not in plan
             sizes.append(len(plan.splitlines()))
             ranks = step.checkpoint(eager=True)
-        assert sizes[0] == sizes[1] == sizes[2]
+        # The first step starts from constant ranks, which Catalyst folds.
+        assert sizes[1] == sizes[2] == sizes[3]
     finally:
         graph.release()
 

@@ -284,32 +284,40 @@ def listing_validation(objects: DataFrame, shards: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_versions(objects: DataFrame) -> DataFrame:
+def out_of_order_versions(objects: DataFrame, chunks: int | None = None) -> DataFrame:
     """Versions that arrived after a newer version of the same object had arrived.
 
     A version is out of order when some version of its object has a later
-    ``last_modified`` and a strictly earlier ``ingested_at``. That is a suffix
-    minimum of ``ingested_at`` over ``last_modified``, computed in two levels:
-    per object and UTC day (a window over that object's versions of one day),
-    and per object across days (a window over at most one row per day). No
-    window ever holds all versions of a heavily rewritten object.
+    ``last_modified`` and a strictly earlier ``ingested_at``: its
+    ``ingested_at`` exceeds the minimum ``ingested_at`` over the object's later
+    timestamps (a suffix minimum).
+
+    The per-timestamp minima are range-partitioned on ``(shard, key,
+    last_modified)``, so an object with a great many versions is cut into
+    ordered chunks held by different tasks (equal timestamps stay together).
+    Suffix minima are taken inside each chunk, and across an object's chunks
+    over at most one row per chunk; no task ever holds all of an object's
+    versions.
     """
+    spark = objects.sparkSession
+    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     versions = distinct_versions(objects, "key", "last_modified", "ingested_at")
     stamps = (
         versions.groupBy("shard", "key", "last_modified")
         .agg(F.min("ingested_at").alias("min_ing"))
-        .withColumn("day", F.floor(F.unix_seconds("last_modified") / 86_400))
+        .repartitionByRange(n, "shard", "key", "last_modified")
+        .withColumn("chunk", F.spark_partition_id())
     )
     before = Window.unboundedPreceding
-    within_day = Window.partitionBy("shard", "key", "day").orderBy(
+    in_chunk = Window.partitionBy("shard", "key", "chunk").orderBy(
         F.col("last_modified").desc()).rowsBetween(before, -1)
-    stamps = stamps.withColumn("later_same_day", F.min("min_ing").over(within_day))
-    days = stamps.groupBy("shard", "key", "day").agg(F.min("min_ing").alias("day_min"))
-    across = Window.partitionBy("shard", "key").orderBy(F.col("day").desc()).rowsBetween(before, -1)
-    days = days.withColumn("later_days", F.min("day_min").over(across)).drop("day_min")
-    bounds = stamps.join(days, ["shard", "key", "day"]).select(
+    stamps = stamps.withColumn("later_in_chunk", F.min("min_ing").over(in_chunk))
+    per_chunk = stamps.groupBy("shard", "key", "chunk").agg(F.min("min_ing").alias("chunk_min"))
+    across = Window.partitionBy("shard", "key").orderBy(F.col("chunk").desc()).rowsBetween(before, -1)
+    per_chunk = per_chunk.withColumn("later_chunks", F.min("chunk_min").over(across)).drop("chunk_min")
+    bounds = stamps.join(per_chunk, ["shard", "key", "chunk"]).select(
         "shard", "key", "last_modified",
-        F.least("later_same_day", "later_days").alias("earliest_newer"),
+        F.least("later_in_chunk", "later_chunks").alias("earliest_newer"),
     )
     return (
         versions.join(bounds, ["shard", "key", "last_modified"])

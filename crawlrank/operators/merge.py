@@ -10,10 +10,15 @@ Two maintained tables follow the store listing:
 
 A merge takes a batch of listing rows, keeps each object's newest row in the
 batch, and replaces an object's head (and edges) only when that row is newer
-than the head by ``(last_modified, version_id)``. Merging the same batch twice
-therefore changes nothing, and the result never depends on the order in
-which batches arrive. Every step is a grouping or a join on ``(shard, key)``:
-batch rows fold map-side, and an object heavy with versions costs one row.
+than the head by ``(last_modified, version_id)``. Merging the same batch
+twice therefore changes nothing, and the result never depends on the order
+in which batches arrive. Every step is a grouping or a join on ``(shard,
+key)``: batch rows fold map-side, and an object heavy with versions costs one
+row.
+
+Stored tables keep only the changes of each merge, as numbered versions
+(column ``v``); ``resolve_heads`` and ``resolve_edges`` read the current state
+back from a run of versions.
 """
 
 from __future__ import annotations
@@ -32,11 +37,6 @@ def heads_of(rows: DataFrame) -> DataFrame:
     return current_versions(rows, "size_bytes", include_deleted=True).select(*HEAD_COLUMNS)
 
 
-def merge_heads(heads: DataFrame, batch: DataFrame) -> DataFrame:
-    """Heads after merging a batch of listing rows."""
-    return heads_of(heads.select(*HEAD_COLUMNS).unionByName(batch.select(*HEAD_COLUMNS)))
-
-
 def live(heads: DataFrame) -> DataFrame:
     """Current objects from heads: ``shard, key, version_id, last_modified, size_bytes``."""
     return heads.where(~F.col("deleted")).select(
@@ -61,21 +61,22 @@ def changed_objects(heads: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_edges(heads: DataFrame, edges: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New ``(heads, edges)`` after merging a batch of listing rows.
+def resolve_heads(rows: DataFrame) -> DataFrame:
+    """Current heads from head rows of several versions: the newest row per object, with ``v``."""
+    fields = ["last_modified", "version_id", "deleted", "size_bytes", "v"]
+    latest = rows.groupBy("shard", "key").agg(F.max(F.struct(*fields)).alias("h"))
+    return latest.select("shard", "key", *[F.col("h")[f].alias(f) for f in fields])
 
-    Edges of replaced or deleted link files are dropped with an anti-join on
-    ``(shard, key)``; edges of their new versions are extracted from the batch.
-    """
-    changed = changed_objects(heads, batch)
-    keys = changed.select("shard", "key")
-    new_heads = heads.join(keys, ["shard", "key"], "left_anti").unionByName(
-        changed.select(*HEAD_COLUMNS)
-    )
+
+def resolve_edges(rows: DataFrame, heads: DataFrame) -> DataFrame:
+    """Current edges: edge rows written by the version that holds each object's head."""
+    return rows.join(heads.select("shard", "key", "v"), ["shard", "key", "v"], "left_semi").select(
+        *EDGE_COLUMNS)
+
+
+def changed_edges(changed: DataFrame) -> DataFrame:
+    """Edges of the new versions of changed objects (none for deleted ones)."""
     files = changed.where(~F.col("deleted") & F.col("key").startswith(LINKS_PREFIX)).select(
         "shard", "key", "content"
     )
-    new_edges = edges.join(keys, ["shard", "key"], "left_anti").unionByName(
-        extract_edges(files).select(*EDGE_COLUMNS)
-    )
-    return new_heads, new_edges
+    return extract_edges(files).select(*EDGE_COLUMNS)

@@ -168,16 +168,17 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
         pairs = (named.join(src_ids, "src").join(dst_ids, "dst")
                  .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "mult")
                  .persist(StorageLevel.MEMORY_AND_DISK))
-        pairs.count()
+        # Checkpointing the seeds materialises the id pairs, after which the
+        # named pairs are no longer needed.
+        seeds = pairs.groupBy("src").agg(
+            F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
+        ).select(
+            F.col("src").alias("node"),
+            F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int").alias("n_salt"),
+            "out_degree",
+        ).checkpoint(eager=True)
     finally:
         named.unpersist()
-    seeds = pairs.groupBy("src").agg(
-        F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
-    ).select(
-        F.col("src").alias("node"),
-        F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int").alias("n_salt"),
-        "out_degree",
-    ).checkpoint(eager=True)
     heavy = seeds.where(F.col("n_salt") > 1).select(
         F.col("node").alias("src"), F.col("n_salt").alias("heavy_salt"))
     n_heavy = heavy.count()

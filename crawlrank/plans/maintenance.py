@@ -1,9 +1,9 @@
 """Maintained tables: build from the listing up to a cut-off, then merge later rows.
 
 The cut-off splits the listing by ``ingested_at``: rows before it build the
-table, the rest arrive as a batch to merge. After the merge the tables equal
-what a full recomputation over the whole listing gives (see
-``operators.merge``).
+table, the rest arrive as a batch to merge. A merge writes only the changed
+objects' heads and edges (see ``streaming.maintained``). After the merge the
+tables equal what a full recomputation over the whole listing gives.
 """
 
 from __future__ import annotations
@@ -13,12 +13,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.operators import crawl as C
-from crawlrank.operators import merge as M
 from crawlrank.plans.crawl import CURRENT_OBJECTS_SQL, EXTRACT_EDGES_SQL
 from crawlrank.session import scratch_path
 from crawlrank.sources import tables
-from crawlrank.streaming.snapshots import SnapshotTable
+from crawlrank.streaming.maintained import ListingTables
 
 # The first merge batch starts at this ingest time.
 MERGE_CUTOFF = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -34,48 +32,18 @@ def split_at(rows: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     return rows.where(before), rows.where(~before)
 
 
-def build_edge_table(rows: DataFrame, path: str, batch: str = "initial") -> int:
-    """Write the first version of an edge table (``heads`` and ``edges``) from listing rows."""
-    table = SnapshotTable(rows.sparkSession, path)
-    heads = M.heads_of(rows)
-    edges = C.extract_edges(C.link_files(rows)).select(*M.EDGE_COLUMNS)
-    return table.commit(batch, {"heads": heads, "edges": edges})
-
-
-def merge_into_edge_table(rows: DataFrame, path: str, batch: str) -> int | None:
-    """Merge a batch of listing rows into the edge table; a logged batch id is skipped."""
-    table = SnapshotTable(rows.sparkSession, path)
-    if table.has_batch(batch):
-        return None
-    heads, edges = M.merge_edges(table.read("heads"), table.read("edges"), rows)
-    return table.commit(batch, {"heads": heads, "edges": edges})
-
-
-def build_object_table(rows: DataFrame, path: str, batch: str = "initial") -> int:
-    """Write the first version of a current-objects table (heads, tombstones kept)."""
-    return SnapshotTable(rows.sparkSession, path).commit(batch, {"heads": M.heads_of(rows)})
-
-
-def merge_into_object_table(rows: DataFrame, path: str, batch: str) -> int | None:
-    """Merge listing rows into a current-objects table; a logged batch id is skipped."""
-    table = SnapshotTable(rows.sparkSession, path)
-    if table.has_batch(batch):
-        return None
-    return table.commit(batch, {"heads": M.merge_heads(table.read("heads"), rows)})
-
-
 def edge_table_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Build the edge table from rows before the cut-off, merge the rest, merge it again.
 
     The second merge runs under a new batch id, so it exercises the merge
     itself rather than the commit log: it must change nothing.
     """
-    path = scratch_path(spark, "edge-table")
+    maintained = ListingTables(spark, scratch_path(spark, "edge-table"))
     early, late = split_at(tables.crawl_objects(spark, base), MERGE_CUTOFF)
-    build_edge_table(early, path)
-    merge_into_edge_table(late, path, "after-cutoff")
-    merge_into_edge_table(late, path, "after-cutoff-again")
-    return SnapshotTable(spark, path).read("edges")
+    maintained.build(early)
+    maintained.merge(late, "after-cutoff")
+    maintained.merge(late, "after-cutoff-again")
+    return maintained.edges()
 
 
 EDGE_TABLE_UPSERT_SQL = EXTRACT_EDGES_SQL
@@ -83,12 +51,12 @@ EDGE_TABLE_UPSERT_SQL = EXTRACT_EDGES_SQL
 
 def current_object_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Build the current-objects table from rows before the cut-off, then merge the rest twice."""
-    path = scratch_path(spark, "object-table")
+    maintained = ListingTables(spark, scratch_path(spark, "object-table"))
     early, late = split_at(tables.crawl_objects(spark, base), MERGE_CUTOFF)
-    build_object_table(early, path)
-    merge_into_object_table(late, path, "after-cutoff")
-    merge_into_object_table(late, path, "after-cutoff-again")
-    return M.live(SnapshotTable(spark, path).read("heads"))
+    maintained.build(early)
+    maintained.merge(late, "after-cutoff")
+    maintained.merge(late, "after-cutoff-again")
+    return maintained.current_objects()
 
 
 CURRENT_OBJECT_UPSERT_SQL = CURRENT_OBJECTS_SQL

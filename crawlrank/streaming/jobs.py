@@ -2,10 +2,11 @@
 
 Each job reads a landing folder as a stream (Parquet listing rows, or edge
 text files), processes every micro-batch with ``foreachBatch`` and keeps its
-progress in a checkpoint folder. A micro-batch is merged into a versioned
-snapshot table (``snapshots.SnapshotTable``) under its batch id; a batch that
-is replayed after a stop finds its id in the commit log and is skipped, so a
-restart neither loses nor double-counts rows.
+progress in a checkpoint folder. A micro-batch is merged into a maintained
+table (``maintained.ListingTables`` or ``maintained.PairCounts``) as one new
+version holding only its changes, under its batch id; a batch that is replayed
+after a stop finds its id in the commit log and is skipped, so a restart
+neither loses nor double-counts rows.
 
 Inside a micro-batch all work is ordinary DataFrame work: the batch is folded
 per object (or per edge pair) with map-side aggregation before it meets the
@@ -19,14 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crawlrank.operators import crawl as C
-from crawlrank.operators import merge as M
-from crawlrank.operators.edges import drop_self_loops, parse_edge_lines
 from crawlrank.sources.tables import CRAWL_OBJECTS
-from crawlrank.streaming.snapshots import SnapshotTable
-
-EMPTY_HEADS = "shard INT, key STRING, last_modified TIMESTAMP, version_id STRING, deleted BOOLEAN, size_bytes BIGINT"
-EMPTY_EDGES = "shard INT, key STRING, line INT, src STRING, dst STRING"
-EMPTY_PAIRS = "dst STRING, src STRING, n BIGINT"
+from crawlrank.streaming.maintained import ListingTables, PairCounts
 
 
 def _listing_stream(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
@@ -46,10 +41,16 @@ def _start(stream: DataFrame, apply, checkpoint: str, name: str) -> StreamingQue
     )
 
 
-def _part_or_empty(table: SnapshotTable, part: str, schema: str) -> DataFrame:
-    if table.latest_version() is None:
-        return table.spark.createDataFrame([], schema)
-    return table.read(part)
+def _merge_listing(tables: ListingTables, prefix: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                tables.merge(batch, f"{prefix}-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    return apply
 
 
 def start_edge_extraction(spark: SparkSession, source: str, table_path: str, checkpoint: str, *,
@@ -57,48 +58,25 @@ def start_edge_extraction(spark: SparkSession, source: str, table_path: str, che
     """Keep the extracted edges of current link files up to date from a listing stream.
 
     Processes what has landed in ``source`` (``availableNow``) and stops; run
-    it again to pick up later files. The table at ``table_path`` holds parts
-    ``heads`` and ``edges``; read them with ``SnapshotTable(spark, table_path)``.
+    it again to pick up later files. Read the result with
+    ``ListingTables(spark, table_path).edges()``.
     """
-    table = SnapshotTable(spark, table_path)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"edges-{batch_id}"
-        if table.has_batch(bid):
-            return
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            heads = _part_or_empty(table, "heads", EMPTY_HEADS)
-            edges = _part_or_empty(table, "edges", EMPTY_EDGES)
-            new_heads, new_edges = M.merge_edges(heads, edges, batch)
-            table.commit(bid, {"heads": new_heads, "edges": new_edges})
-        finally:
-            batch.unpersist()
-
-    return _start(_listing_stream(spark, source, files_per_batch), apply, checkpoint, "edge_extraction")
+    tables = ListingTables(spark, table_path)
+    return _start(_listing_stream(spark, source, files_per_batch), _merge_listing(tables, "edges"),
+                  checkpoint, "edge_extraction")
 
 
 def start_census(spark: SparkSession, source: str, table_path: str, checkpoint: str, *,
                  files_per_batch: int | None = None) -> StreamingQuery:
     """Keep the heads of all objects up to date from a listing stream; see ``census_of``."""
-    table = SnapshotTable(spark, table_path)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"heads-{batch_id}"
-        if table.has_batch(bid) or batch.isEmpty():
-            return
-        heads = _part_or_empty(table, "heads", EMPTY_HEADS)
-        table.commit(bid, {"heads": M.merge_heads(heads, batch)})
-
-    return _start(_listing_stream(spark, source, files_per_batch), apply, checkpoint, "crawl_census")
+    tables = ListingTables(spark, table_path, with_edges=False)
+    return _start(_listing_stream(spark, source, files_per_batch), _merge_listing(tables, "heads"),
+                  checkpoint, "crawl_census")
 
 
 def census_of(spark: SparkSession, table_path: str, shards: DataFrame) -> DataFrame:
-    """Per-shard document and other counts over the heads kept by ``start_census``."""
-    heads = SnapshotTable(spark, table_path).read("heads")
-    current = heads.where(~F.col("deleted"))
+    """Per-shard document and other counts over the current objects kept by ``start_census``."""
+    current = ListingTables(spark, table_path, with_edges=False).current_objects()
     is_doc = F.col("key").startswith(C.DOCS_PREFIX)
     counts = current.groupBy("shard").agg(
         F.count_if(is_doc).alias("n_docs"), F.count_if(~is_doc).alias("n_other")
@@ -109,28 +87,19 @@ def census_of(spark: SparkSession, table_path: str, shards: DataFrame) -> DataFr
 def start_in_degrees(spark: SparkSession, source: str, table_path: str, checkpoint: str, *,
                      files_per_batch: int | None = None) -> StreamingQuery:
     """Keep per-pair link counts up to date from a stream of edge text files."""
-    table = SnapshotTable(spark, table_path)
+    counts = PairCounts(spark, table_path)
     reader = spark.readStream.format("text")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.load(source)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        bid = f"pairs-{batch_id}"
-        if table.has_batch(bid) or batch.isEmpty():
-            return
-        edges = drop_self_loops(parse_edge_lines(batch))
-        fresh = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
-        old = _part_or_empty(table, "pairs", EMPTY_PAIRS)
-        pairs = old.unionByName(fresh).groupBy("dst", "src").agg(F.sum("n").cast("long").alias("n"))
-        table.commit(bid, {"pairs": pairs})
+        if not batch.isEmpty():
+            counts.add(batch, f"pairs-{batch_id}")
 
     return _start(lines, apply, checkpoint, "in_degrees")
 
 
 def in_degrees_of(spark: SparkSession, table_path: str) -> DataFrame:
     """``node, in_degree, in_links_from`` over the pair counts kept by ``start_in_degrees``."""
-    pairs = SnapshotTable(spark, table_path).read("pairs")
-    return pairs.groupBy("dst").agg(
-        F.sum("n").cast("long").alias("in_degree"), F.count(F.lit(1)).alias("in_links_from")
-    ).withColumnRenamed("dst", "node")
+    return PairCounts(spark, table_path).in_degrees()

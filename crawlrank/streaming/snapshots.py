@@ -1,16 +1,23 @@
-"""Versioned Parquet snapshots with a commit log, for tables kept up to date.
+"""Versioned Parquet tables kept up to date by appending changes (merge on read).
 
 A maintained table lives in one folder::
 
-    <path>/v=<n>/<part>/   one Parquet folder per named part of version n
-    <path>/_commits/       Parquet rows (version, batch): one per committed version
+    <path>/<part>/v=<n>/   rows of part ``part`` written by version n
+    <path>/_commits/       Parquet rows (version, batch, base): one per version
+
+A merge appends only what changed, as a new version: the write costs the
+size of the batch, not of the table. Readers take every version from the
+latest *base* up to the latest committed one (the version is a partition
+column, so other versions are pruned from the scan) and resolve them, e.g.
+newest row per key or a sum per key. Every so often a base version holding the
+whole resolved state is written, so reads never have to go far back.
 
 A version counts only once its commit row is written, after all its parts;
-readers take the greatest committed version. A batch id already in the log is
-skipped, so replaying a batch after a crash commits nothing twice. Old
-versions are left in place for readers still using them.
+a version number that was written but never committed is simply written again.
+A batch id already in the log is skipped, so replaying a batch after a crash
+commits nothing twice. Old versions stay in place.
 
-This is the minimum needed to merge into Parquet without a transactional
+This is the least needed to merge into plain Parquet without a transactional
 table format; with one available (Delta Lake, Iceberg), use its MERGE instead.
 """
 
@@ -22,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITS_SCHEMA = "version INT, batch STRING"
+COMMITS_SCHEMA = "version INT, batch STRING, base BOOLEAN"
 
 
 @dataclass(frozen=True)
@@ -36,25 +43,38 @@ class SnapshotTable:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMITS_SCHEMA)
 
-    def latest_version(self) -> int | None:
-        """The greatest committed version, or None for a new table (one small aggregate)."""
-        return self._commits().agg(F.max("version")).first()[0]
+    def state(self) -> tuple[int | None, int | None, int]:
+        """``(latest version, latest base version, versions since that base)`` (one small aggregate)."""
+        row = self._commits().agg(
+            F.max("version").alias("latest"),
+            F.max(F.when(F.col("base"), F.col("version"))).alias("base"),
+        ).first()
+        latest, base = row["latest"], row["base"]
+        since = 0 if latest is None or base is None else latest - base
+        return latest, base, since
 
     def has_batch(self, batch: str) -> bool:
         return self._commits().where(F.col("batch") == batch).limit(1).count() > 0
 
-    def read(self, part: str, version: int | None = None) -> DataFrame:
-        version = self.latest_version() if version is None else version
-        if version is None:
+    def read(self, part: str) -> DataFrame:
+        """All rows of ``part`` from the latest base to the latest version, with column ``v``."""
+        latest, base, _ = self.state()
+        if latest is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(f"{self.path}/v={version}/{part}")
+        rows = self.spark.read.parquet(f"{self.path}/{part}")
+        return rows.where((F.col("v") >= F.lit(base)) & (F.col("v") <= F.lit(latest)))
+
+    def commit(self, batch: str, parts: dict[str, DataFrame], *, base: bool) -> int:
+        """Write ``parts`` as the next version and log it under ``batch``.
 
-    def commit(self, batch: str, parts: dict[str, DataFrame]) -> int:
-        """Write ``parts`` as the next version and log it under ``batch``."""
-        latest = self.latest_version()
+        ``base=True`` marks a version holding the whole state; otherwise the
+        parts hold only the changes since the previous version.
+        """
+        latest, _, _ = self.state()
         version = 0 if latest is None else latest + 1
+        base = base or latest is None
         for name, df in parts.items():
-            df.write.mode("overwrite").parquet(f"{self.path}/v={version}/{name}")
-        (self.spark.createDataFrame([(version, batch)], COMMITS_SCHEMA)
+            df.drop("v").write.mode("overwrite").parquet(f"{self.path}/{name}/v={version}")
+        (self.spark.createDataFrame([(version, batch, base)], COMMITS_SCHEMA)
             .write.mode("append").parquet(f"{self.path}/_commits"))
         return version

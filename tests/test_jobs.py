@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of, same_bag
 from crawlrank.operators import crawl as C
-from crawlrank.operators import merge as M
 from crawlrank.operators import rank as R
 from crawlrank.plans import jobs, maintenance
 from crawlrank.sources import list_objects, read_link_files, textio
 from crawlrank.streaming import jobs as streams
-from crawlrank.streaming.snapshots import SnapshotTable
+from crawlrank.streaming.maintained import ListingTables
 from test_golden import OBJECTS, listing_df
 
 
@@ -113,12 +112,12 @@ def two_phase_listing(spark):
 def test_edge_table_merge_equals_full_extraction_and_is_idempotent(spark, scratch):
     rows = two_phase_listing(spark)
     early, late = maintenance.split_at(rows, maintenance.MERGE_CUTOFF)
-    path = f"{scratch}/edges"
-    maintenance.build_edge_table(early, path)
-    maintenance.merge_into_edge_table(late, path, "b1")
-    assert maintenance.merge_into_edge_table(late, path, "b1") is None
-    maintenance.merge_into_edge_table(late, path, "b1-again")
-    got = rows_of(SnapshotTable(spark, path).read("edges").collect())
+    tables = ListingTables(spark, f"{scratch}/edges")
+    tables.build(early)
+    tables.merge(late, "b1")
+    assert tables.merge(late, "b1") is None
+    tables.merge(late, "b1-again")
+    got = rows_of(tables.edges().collect())
     want = rows_of(C.extract_edges(C.link_files(rows)).collect())
     assert sorted(got) == sorted(want)
 
@@ -126,11 +125,11 @@ def test_edge_table_merge_equals_full_extraction_and_is_idempotent(spark, scratc
 def test_object_table_merge_equals_current_objects(spark, scratch):
     rows = two_phase_listing(spark)
     early, late = maintenance.split_at(rows, maintenance.MERGE_CUTOFF)
-    path = f"{scratch}/objects"
-    maintenance.build_object_table(early, path)
-    maintenance.merge_into_object_table(late, path, "b1")
-    maintenance.merge_into_object_table(early, path, "replayed-old-rows")
-    got = rows_of(M.live(SnapshotTable(spark, path).read("heads")).collect())
+    tables = ListingTables(spark, f"{scratch}/objects", with_edges=False)
+    tables.build(early)
+    tables.merge(late, "b1")
+    tables.merge(early, "replayed-old-rows")
+    got = rows_of(tables.current_objects().collect())
     want = rows_of(C.current_objects(rows).collect())
     assert sorted(got) == sorted(want)
 
@@ -144,11 +143,24 @@ def test_edge_stream_resumes_after_stop(spark, scratch):
     late.coalesce(1).write.parquet(landing, mode="append")
     streams.start_edge_extraction(spark, landing, table, ckpt, files_per_batch=1).awaitTermination()
     streams.start_edge_extraction(spark, landing, table, ckpt, files_per_batch=1).awaitTermination()
-    got = rows_of(SnapshotTable(spark, table).read("edges").collect())
+    got = rows_of(ListingTables(spark, table).edges().collect())
     want = rows_of(C.extract_edges(C.link_files(rows)).collect())
     assert sorted(got) == sorted(want)
 
 
+def test_merges_one_row_at_a_time_with_compaction(spark, scratch):
+    """Every listing row merged as its own batch, compacting every third version."""
+    rows = two_phase_listing(spark).collect()
+    tables = ListingTables(spark, f"{scratch}/one-by-one", compact_every=3)
+    for i, row in enumerate(rows):
+        tables.merge(listing_df(spark, [tuple(row)]), f"row-{i}")
+    whole = two_phase_listing(spark)
+    got = rows_of(tables.edges().collect())
+    want = rows_of(C.extract_edges(C.link_files(whole)).collect())
+    assert sorted(got) == sorted(want)
+    assert sorted(rows_of(tables.current_objects().collect())) == sorted(rows_of(C.current_objects(whole).collect()))
+
+
 def test_in_degree_stream_counts_each_line_once(spark, scratch):
     landing, table, ckpt = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ckpt"
     write_text(f"{landing}", ["A B", "C B", "A B", "B B"])

@@ -266,7 +266,7 @@ def crawl_host_graph(spark: SparkSession, base: str) -> DataFrame:
     Returns the host edges themselves: an endpoint that stays a raw URL may hold
     a space, which the text format cannot keep whole.
     """
-    hosts = crawl_host_edges(spark, base).persist()
+    hosts = crawl_host_edges(spark, base)
     textio.write_edges(hosts, scratch_path(spark, "crawl-host-graph"))
     return hosts
 

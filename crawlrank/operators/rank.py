@@ -100,10 +100,34 @@ class RankGraph:
             self.seeds.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table}")
 
 
-def partitions_for(edges: DataFrame, partitions: int | None) -> int:
+# Bytes per row of the weight table (two ids, a salt, a count), for sizing.
+WEIGHT_ROW_BYTES = 32
+
+
+def partitions_for(pairs: DataFrame, partitions: int | None) -> int:
+    """How many buckets the weight table gets.
+
+    An explicit ``partitions`` wins. Otherwise the distinct pairs (already
+    materialised) are counted and sized like an adaptive shuffle: one bucket
+    per ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of rows, at most
+    ``spark.sql.shuffle.partitions``.
+    """
     if partitions:
         return int(partitions)
-    return int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = pairs.sparkSession.conf
+    cap = int(conf.get("spark.sql.shuffle.partitions"))
+    target_bytes = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    rows = pairs.count()
+    return max(1, min(cap, -(-rows * WEIGHT_ROW_BYTES // target_bytes)))
+
+
+def _bytes(size: str) -> int:
+    """A Spark size string (``64MB``, ``67108864b``, ``1g``) in bytes."""
+    text = size.strip().lower().rstrip("b")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
 
 
 def weight_table(spark: SparkSession, path: str, buckets: int, weights: DataFrame | None = None) -> tuple[DataFrame, str]:
@@ -208,7 +232,7 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     weights, seeds, pairs, names = edge_weights(edges, split)
     try:
         table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
-                                   partitions_for(edges, partitions), weights)
+                                   partitions_for(pairs, partitions), weights)
     finally:
         pairs.unpersist()
     return RankGraph(table, seeds, name, names)
@@ -465,8 +489,8 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     target = max(int(iterations), 0)
     done = _completed(spark, state)
     if done is None:
-        buckets = partitions_for(edges, partitions)
         weights, seeds, pairs, names = edge_weights(edges, split)
+        buckets = partitions_for(pairs, partitions)
         try:
             seeds.write.mode("overwrite").parquet(f"{state}/seeds")
             names.write.mode("overwrite").parquet(f"{state}/names")

@@ -87,6 +87,8 @@ def test_store_exports_read_whole_files(spark, scratch):
     assert folders == ["shard=1"]
     back = jobs.read_sharded_edges(spark, f"{scratch}/sharded")
     assert {r.shard for r in back.collect()} == {1}
+    merged_back = sorted((r.src, r.dst) for r in textio.read_edges(spark, f"{scratch}/merged").collect())
+    assert sorted((r.src, r.dst) for r in back.collect()) == merged_back
     keys = {r.key for r in list_objects(spark, roots).collect()}
     assert "links/sub/space" in keys and "links/plain" in keys
     files = read_link_files(spark, roots)

@@ -13,10 +13,12 @@ from crawlrank.sources.quarantine import quarantine
 
 
 def objects(spark: SparkSession, base: str) -> DataFrame:
+    """The store listing table of the dataset."""
     return tables.crawl_objects(spark, base)
 
 
 def shards(spark: SparkSession, base: str) -> DataFrame:
+    """The shard table of the dataset."""
     return tables.crawl_shards(spark, base)
 
 
@@ -52,6 +54,7 @@ WHERE regexp_matches(ls[line], '[^\\x00-\\x20]')
 
 
 def current_objects(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, version_id, last_modified, size_bytes`` of every object that currently exists."""
     return C.current_objects(objects(spark, base))
 
 
@@ -61,6 +64,7 @@ CURRENT_OBJECTS_SQL = (
 
 
 def read_link_files(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, content`` of every current link file, content exactly as stored."""
     return current_link_files(spark, base)
 
 
@@ -68,10 +72,12 @@ READ_LINK_FILES_SQL = LINK_FILES_SQL
 
 
 def extract_edges(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, line, src, dst``: one row per target line of every current link file."""
     return crawl_edges(spark, base)
 
 
 def link_file_headers(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, src, n_targets`` for current link files with a usable header."""
     return C.link_file_headers(current_link_files(spark, base))
 
 
@@ -95,6 +101,7 @@ FROM ({LINK_FILE_LINES_SQL}) WHERE NOT usable
 
 
 def link_file_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: link files, rejected and header-only files, edges and self-links."""
     return C.link_file_stats(current_link_files(spark, base), shards(spark, base))
 
 
@@ -115,6 +122,7 @@ FROM crawl_shards c LEFT JOIN per ON c.shard = per.shard GROUP BY c.shard
 
 
 def crawl_census(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: current documents (``docs/``) and all other current objects."""
     return C.census(objects(spark, base), shards(spark, base))
 
 
@@ -127,6 +135,7 @@ FROM crawl_shards c LEFT JOIN ({CURRENT_OBJECTS_ALL_SQL}) o ON c.shard = o.shard
 
 
 def crawl_census_total(spark: SparkSession, base: str) -> DataFrame:
+    """Current documents and other current objects over all shards (zeros on empty input)."""
     return C.census_total(objects(spark, base))
 
 
@@ -138,6 +147,7 @@ FROM ({CURRENT_OBJECTS_ALL_SQL})
 
 
 def link_file_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: current link files, each counted once."""
     return C.link_file_counts(objects(spark, base), shards(spark, base))
 
 
@@ -148,6 +158,7 @@ FROM crawl_shards c LEFT JOIN ({LINK_FILES_SQL}) o ON c.shard = o.shard GROUP BY
 
 
 def crawl_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Current objects per shard and top-level key prefix."""
     return C.listing(objects(spark, base))
 
 
@@ -158,6 +169,7 @@ FROM ({CURRENT_OBJECTS_ALL_SQL}) GROUP BY shard, split_part(key, '/', 1)
 
 
 def docs_links_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: page hashes stored as both a document and a link file, or as only one."""
     return C.docs_links_coverage(objects(spark, base), shards(spark, base))
 
 
@@ -177,6 +189,7 @@ FROM crawl_shards c LEFT JOIN p ON c.shard = p.shard GROUP BY c.shard
 
 
 def daily_object_writes(spark: SparkSession, base: str) -> DataFrame:
+    """Versions, delete markers and bytes written per shard and UTC day."""
     return C.daily_object_writes(objects(spark, base))
 
 
@@ -189,6 +202,7 @@ FROM (SELECT DISTINCT * FROM crawl_objects) GROUP BY 1, 2
 
 
 def listing_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: rows, repeated rows, versions, delete markers, late rows, size mismatches."""
     return C.listing_validation(objects(spark, base), shards(spark, base))
 
 
@@ -208,6 +222,7 @@ FROM crawl_shards c LEFT JOIN r ON c.shard = r.shard LEFT JOIN d ON c.shard = d.
 
 
 def out_of_order_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Versions ingested after a newer version of the same object had been ingested."""
     return C.out_of_order_versions(objects(spark, base))
 
 
@@ -220,6 +235,7 @@ WHERE EXISTS (SELECT 1 FROM v b WHERE b.shard = a.shard AND b.key = a.key
 
 
 def crawl_frontier(spark: SparkSession, base: str) -> DataFrame:
+    """Link targets that head no link file, with their links and distinct linking sources."""
     return C.crawl_frontier(crawl_edges(spark, base))
 
 
@@ -231,6 +247,7 @@ WHERE dst NOT IN (SELECT src FROM e) GROUP BY dst
 
 
 def duplicate_link_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Source URLs heading two or more current link files, with file and shard counts."""
     return C.duplicate_link_sources(link_file_headers(spark, base))
 
 
@@ -241,6 +258,7 @@ FROM ({LINK_FILE_LINES_SQL}) WHERE usable GROUP BY header HAVING count(*) >= 2
 
 
 def link_target_kinds(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: extracted targets with a host, with an empty host, or malformed."""
     return H.target_kinds(crawl_edges(spark, base))
 
 
@@ -252,6 +270,7 @@ FROM (SELECT shard, {host_sql('dst')} AS h FROM ({EXTRACT_EDGES_SQL})) GROUP BY
 
 
 def approx_distinct_targets_per_shard(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: HyperLogLog++ estimate of distinct link targets (1% relative error)."""
     return C.approx_distinct_targets(crawl_edges(spark, base), shards(spark, base))
 
 

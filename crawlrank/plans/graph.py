@@ -45,6 +45,7 @@ STRICT_OK_SQL = (
 
 
 def parse_edge_lines(spark: SparkSession, base: str) -> DataFrame:
+    """``file_name, line_no, src, dst``: every edge line parsed leniently."""
     return page_edges(spark, base)
 
 
@@ -52,6 +53,7 @@ PARSE_EDGE_LINES_SQL = LENIENT_EDGES_SQL
 
 
 def parse_edge_lines_strict(spark: SparkSession, base: str) -> DataFrame:
+    """Edge lines whose first two space-separated tokens both exist and are non-empty."""
     return E.parse_edge_lines(tables.link_lines(spark, base), strict=True)
 
 
@@ -71,6 +73,7 @@ MALFORMED_EDGE_LINES_SQL = f"SELECT file_name, line_no, value FROM link_lines WH
 
 
 def drop_self_loops(spark: SparkSession, base: str) -> DataFrame:
+    """Leniently parsed edges whose endpoints differ; repeats kept."""
     return loop_free_edges(spark, base)
 
 
@@ -81,6 +84,7 @@ DROP_SELF_LOOPS_SQL = LOOP_FREE_EDGES_SQL
 
 
 def adjacency_lists(spark: SparkSession, base: str) -> DataFrame:
+    """``src, n, dsts``: each source's targets with repeats, sorted in binary order."""
     return E.adjacency_lists(loop_free_edges(spark, base))
 
 
@@ -90,6 +94,7 @@ ADJACENCY_LISTS_SQL = (
 
 
 def out_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """``src, out_degree``: edges leaving each source, self-loops removed."""
     return E.out_degrees(loop_free_edges(spark, base))
 
 
@@ -97,6 +102,7 @@ OUT_DEGREES_SQL = f"SELECT src, count(*) AS out_degree FROM ({LOOP_FREE_EDGES_SQ
 
 
 def in_degrees(spark: SparkSession, base: str) -> DataFrame:
+    """``node, in_degree, in_links_from``: links into each node and its distinct linking sources."""
     return E.in_degrees(loop_free_edges(spark, base))
 
 
@@ -107,6 +113,7 @@ IN_DEGREES_SQL = (
 
 
 def parallel_edges(spark: SparkSession, base: str) -> DataFrame:
+    """``src, dst, n`` for page edges occurring at least twice."""
     return E.parallel_edges(loop_free_edges(spark, base))
 
 
@@ -116,6 +123,7 @@ PARALLEL_EDGES_SQL = (
 
 
 def graph_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row of counts describing the page graph of the edge exports."""
     return E.graph_summary(page_edges(spark, base).select("src", "dst"))
 
 
@@ -134,6 +142,7 @@ SELECT (SELECT count(*) FROM p) AS n_lines,
 
 
 def sink_nodes(spark: SparkSession, base: str) -> DataFrame:
+    """``node, in_degree`` for nodes that receive links but link nowhere."""
     return E.sink_nodes(loop_free_edges(spark, base))
 
 
@@ -145,6 +154,7 @@ WHERE dst NOT IN (SELECT src FROM e) GROUP BY dst
 
 
 def reciprocal_links(spark: SparkSession, base: str) -> DataFrame:
+    """``u, v, n_uv, n_vu`` for page pairs linking to each other."""
     return E.reciprocal_links(loop_free_edges(spark, base))
 
 
@@ -157,6 +167,7 @@ WHERE a.src < a.dst
 
 
 def top_linked_targets(spark: SparkSession, base: str) -> DataFrame:
+    """``position, node, in_degree`` for the 100 most-linked pages."""
     return E.top_linked_targets(loop_free_edges(spark, base), 100)
 
 

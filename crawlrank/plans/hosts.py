@@ -36,10 +36,12 @@ def host_edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def to_hosts(spark: SparkSession, base: str) -> DataFrame:
+    """Every edge line with both endpoints reduced to hosts (one-sided fallback)."""
     return H.to_hosts(page_edges(spark, base))
 
 
 def host_edge_weights(spark: SparkSession, base: str) -> DataFrame:
+    """``src, dst, n_links``: distinct host pairs weighted by their page links."""
     return H.host_edge_weights(host_edges(spark, base))
 
 
@@ -47,6 +49,7 @@ HOST_EDGE_WEIGHTS_SQL = f"SELECT src, dst, count(*) AS n_links FROM ({HOST_GRAPH
 
 
 def malformed_host_endpoints(spark: SparkSession, base: str) -> DataFrame:
+    """Edge lines whose source or target stays a raw URL in the host graph."""
     return H.malformed_host_endpoints(page_edges(spark, base)).select(
         "file_name", "line_no", "side", "raw"
     )
@@ -62,6 +65,7 @@ WHERE hs IS NULL OR hd IS NULL
 
 
 def host_in_links(spark: SparkSession, base: str) -> DataFrame:
+    """``host, n_in_links, n_linking_hosts`` for every host receiving cross-host links."""
     return H.host_in_links(host_edges(spark, base))
 
 
@@ -72,6 +76,7 @@ FROM ({HOST_GRAPH_SQL}) GROUP BY dst
 
 
 def intra_site_link_share(spark: SparkSession, base: str) -> DataFrame:
+    """Per well-formed source host: links, links staying on the host, and their share."""
     return H.intra_site_link_share(page_edges(spark, base))
 
 

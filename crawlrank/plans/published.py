@@ -15,6 +15,7 @@ from crawlrank.sources.quarantine import quarantine
 
 
 def rank_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The published rank lines table of the dataset."""
     return tables.rank_lines(spark, base)
 
 
@@ -38,6 +39,7 @@ WHERE rn = 1
 
 
 def parse_rank_lines(spark: SparkSession, base: str) -> DataFrame:
+    """``run_date, file_name, line_no, node, rank`` for every good published rank line."""
     return P.parse_rank_lines(rank_lines(spark, base))
 
 
@@ -54,6 +56,7 @@ MALFORMED_RANK_LINES_SQL = f"SELECT run_date, file_name, line_no, value FROM ({R
 
 
 def rank_run_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per published run: lines, bad lines, nodes, repeated nodes, rank total and maximum."""
     return P.run_summary(rank_lines(spark, base))
 
 
@@ -69,6 +72,7 @@ FROM t LEFT JOIN s ON t.run_date = s.run_date
 
 
 def rank_run_changes(spark: SparkSession, base: str) -> DataFrame:
+    """``node, prev_rank, rank, change`` between the latest published run and the one before."""
     return P.run_changes(rank_lines(spark, base))
 
 

@@ -61,6 +61,7 @@ CRAWL_TEXT_PAGE_RANK_SQL = rank_sql(CRAWL_TEXT_EDGES_SQL, 15, 0.85) + "SELECT no
 
 
 def rank_init(spark: SparkSession, base: str) -> DataFrame:
+    """``node, rank``: every source of a non-self-loop edge at rank 1.0."""
     return E.out_degrees(loop_free_edges(spark, base)).select(
         F.col("src").alias("node"), F.lit(1.0).alias("rank")
     )
@@ -70,6 +71,7 @@ RANK_INIT_SQL = f"SELECT DISTINCT src AS node, CAST(1 AS DOUBLE) AS rank FROM ({
 
 
 def rank_votes(spark: SparkSession, base: str) -> DataFrame:
+    """``file_name, line_no, node, vote``: each edge's vote in the first iteration."""
     return R.edge_votes(page_edges(spark, base)).select("file_name", "line_no", "node", "vote")
 
 
@@ -80,10 +82,12 @@ RANK_VOTES_SQL = (
 
 
 def rank_step(spark: SparkSession, base: str) -> DataFrame:
+    """Page ranks after a single damped iteration."""
     return page_ranks(spark, base, iterations=1)
 
 
 def page_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Default page ranks of the edge exports (15 iterations, alpha 0.85)."""
     return page_ranks(spark, base)
 
 
@@ -107,6 +111,7 @@ PAGE_RANK_REPORT_SQL = PAGE_RANK_SQL.replace(
 
 
 def rank_by_host(spark: SparkSession, base: str) -> DataFrame:
+    """``host, n_pages, total_rank, max_rank``: page ranks rolled up to hosts."""
     return H.rank_by_host(page_ranks(spark, base))
 
 
@@ -118,6 +123,7 @@ RANK_BY_HOST_SQL = PAGE_RANK_SQL.replace(
 
 
 def top_pages_by_rank(spark: SparkSession, base: str) -> DataFrame:
+    """``position, node, rank`` for the 100 highest-ranked pages."""
     return E.top_by(page_ranks(spark, base), "rank", "node", 100)
 
 
@@ -129,6 +135,7 @@ TOP_PAGES_BY_RANK_SQL = PAGE_RANK_SQL.replace(
 
 
 def top_hosts_by_rank(spark: SparkSession, base: str) -> DataFrame:
+    """``position, node, rank`` for the 100 highest-ranked hosts."""
     return E.top_by(host_ranks(spark, base), "rank", "node", 100)
 
 
@@ -140,6 +147,7 @@ TOP_HOSTS_BY_RANK_SQL = HOST_RANK_SQL.replace(
 
 
 def rank_mass_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Per iteration: ranked nodes, their total rank and the rank lost at sinks."""
     return R.mass_trace(page_edges(spark, base).select("src", "dst"))
 
 
@@ -153,6 +161,7 @@ RANK_MASS_TRACE_SQL = PAGE_RANK_SQL.replace(
 
 
 def rank_convergence_trace(spark: SparkSession, base: str) -> DataFrame:
+    """Per iteration: L1 and largest change of the rank vector."""
     return R.convergence_trace(page_edges(spark, base).select("src", "dst"))
 
 
@@ -166,10 +175,12 @@ RANK_CONVERGENCE_TRACE_SQL = PAGE_RANK_SQL.replace(
 
 
 def rank_until_converged(spark: SparkSession, base: str) -> DataFrame:
+    """Page ranks iterated until the largest change is below 1e-6 (at most 200 iterations)."""
     return R.pagerank_until_converged(page_edges(spark, base).select("src", "dst"))
 
 
 def rank_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 0.5, 0.9, 0.99 and 0.999 quantiles of the default page ranks."""
     return R.rank_quantiles(page_ranks(spark, base))
 
 

@@ -49,6 +49,7 @@ from pyspark.sql import functions as F
 
 from crawlrank.session import checkpoint_root, scratch_path
 
+# Defaults of the rank job: 15 iterations with damping factor 0.85.
 DEFAULT_ITERATIONS = 15
 DEFAULT_ALPHA = 0.85
 # Distinct targets per (source, salt) bucket of the weight table.

@@ -111,16 +111,18 @@ def partitions_for(pairs: DataFrame, partitions: int | None) -> int:
 
     An explicit ``partitions`` wins. Otherwise the distinct pairs (already
     materialised) are counted and sized like an adaptive shuffle: one bucket
-    per ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of rows, at most
-    ``spark.sql.shuffle.partitions``.
+    per ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of rows, but at
+    least one per task slot so a small graph still uses every core, and at
+    most ``spark.sql.shuffle.partitions``.
     """
     if partitions:
         return int(partitions)
-    conf = pairs.sparkSession.conf
-    cap = int(conf.get("spark.sql.shuffle.partitions"))
-    target_bytes = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    rows = pairs.count()
-    return max(1, min(cap, -(-rows * WEIGHT_ROW_BYTES // target_bytes)))
+    spark = pairs.sparkSession
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    target_bytes = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    by_size = -(-pairs.count() * WEIGHT_ROW_BYTES // target_bytes)
+    slots = spark.sparkContext.defaultParallelism
+    return max(1, min(cap, max(by_size, slots)))
 
 
 def _bytes(size: str) -> int:

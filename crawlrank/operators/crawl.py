@@ -373,3 +373,26 @@ def approx_distinct_targets(edges: DataFrame, shards: DataFrame, rsd: float = 0.
         F.approx_count_distinct("dst", rsd).alias("approx_targets")
     )
     return per_shard(shards, counts, ["approx_targets"])
+
+
+def shard_balance(objects: DataFrame, shards: DataFrame) -> DataFrame:
+    """Per shard: current documents, link files and other objects, each with their bytes.
+
+    Sizes come from the listing (``size_bytes``; a missing size counts 0), so
+    no content is read.
+    """
+    current = current_versions(objects, "size_bytes")
+    size = F.coalesce(F.col("size_bytes"), F.lit(0))
+    is_doc = F.col("key").startswith(DOCS_PREFIX)
+    is_link = F.col("key").startswith(LINKS_PREFIX)
+    is_other = ~is_doc & ~is_link
+    counts = current.groupBy("shard").agg(
+        F.count_if(is_doc).alias("n_docs"),
+        F.sum(F.when(is_doc, size).otherwise(0)).alias("doc_bytes"),
+        F.count_if(is_link).alias("n_link_files"),
+        F.sum(F.when(is_link, size).otherwise(0)).alias("link_bytes"),
+        F.count_if(is_other).alias("n_other"),
+        F.sum(F.when(is_other, size).otherwise(0)).alias("other_bytes"),
+    )
+    return per_shard(shards, counts,
+                     ["n_docs", "doc_bytes", "n_link_files", "link_bytes", "n_other", "other_bytes"])

@@ -301,3 +301,22 @@ WHERE src <> dst
 def edges_for_text(spark: SparkSession, base: str) -> DataFrame:
     """Extracted edges as ``src, dst`` (shard dropped), ready for an edge text export."""
     return crawl_edges(spark, base).select("src", "dst")
+
+
+def shard_balance(spark: SparkSession, base: str) -> DataFrame:
+    """Per shard: current documents, link files and other objects with their bytes."""
+    return C.shard_balance(objects(spark, base), shards(spark, base))
+
+
+SHARD_BALANCE_SQL = f"""
+SELECT c.shard,
+       count(o.key) FILTER (WHERE starts_with(o.key, 'docs/')) AS n_docs,
+       CAST(coalesce(sum(coalesce(o.size_bytes, 0)) FILTER (WHERE starts_with(o.key, 'docs/')), 0) AS BIGINT) AS doc_bytes,
+       count(o.key) FILTER (WHERE starts_with(o.key, 'links/')) AS n_link_files,
+       CAST(coalesce(sum(coalesce(o.size_bytes, 0)) FILTER (WHERE starts_with(o.key, 'links/')), 0) AS BIGINT) AS link_bytes,
+       count(o.key) FILTER (WHERE NOT starts_with(o.key, 'docs/') AND NOT starts_with(o.key, 'links/')) AS n_other,
+       CAST(coalesce(sum(coalesce(o.size_bytes, 0))
+            FILTER (WHERE NOT starts_with(o.key, 'docs/') AND NOT starts_with(o.key, 'links/')), 0) AS BIGINT)
+         AS other_bytes
+FROM crawl_shards c LEFT JOIN ({CURRENT_OBJECTS_ALL_SQL}) o ON c.shard = o.shard GROUP BY c.shard
+"""

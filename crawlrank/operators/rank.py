@@ -277,15 +277,37 @@ def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA)
     )
 
 
-def edge_votes(edges: DataFrame) -> DataFrame:
+def join_heavy_split(rows: DataFrame, per_key: DataFrame, key: str, heavy: F.Column) -> DataFrame:
+    """Inner join of ``rows`` with one-row-per-key ``per_key``, safe when a key is huge.
+
+    Keys where ``heavy`` holds are joined through a broadcast (their number is
+    counted first and bounded by the caller's choice of ``heavy``; above
+    ``MAX_BROADCAST_HEAVY`` they stay in the shuffle join), so the rows of a
+    key holding a third of the table are spread over every task instead of
+    meeting in one. All other keys take an ordinary shuffle join.
+    """
+    hot = per_key.where(heavy)
+    n_hot = hot.count()
+    if n_hot == 0 or n_hot > MAX_BROADCAST_HEAVY:
+        return rows.join(per_key, key)
+    hot_keys = F.broadcast(hot.select(key))
+    return rows.join(F.broadcast(hot), key).unionByName(
+        rows.join(hot_keys, key, "left_anti").join(per_key.where(~heavy), key)
+    )
+
+
+def edge_votes(edges: DataFrame, split: int = DEFAULT_SPLIT) -> DataFrame:
     """The vote each non-self-loop edge casts in the first iteration: ``1 / out(src)``.
 
-    Other columns of ``edges`` are kept; ``node`` is the target.
+    Other columns of ``edges`` are kept; ``node`` is the target. Sources with
+    more than ``split`` edges (at most ``edges / split`` of them) meet their
+    edges through a broadcast.
     """
     kept = edges.where(F.col("src") != F.col("dst"))
-    degrees = kept.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    degrees = kept.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).checkpoint(eager=True)
     keep = [c for c in edges.columns if c not in ("src", "dst")]
-    return kept.join(degrees, "src").select(
+    joined = join_heavy_split(kept, degrees, "src", F.col("out_degree") > F.lit(split))
+    return joined.select(
         *keep, F.col("dst").alias("node"), (F.lit(1.0) / F.col("out_degree")).alias("vote")
     )
 

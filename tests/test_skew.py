@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from crawlrank.operators import crawl as C
 from crawlrank.operators import edges as E
 from test_golden import listing_df
@@ -54,3 +56,14 @@ def test_degrees_with_a_hub_target_and_a_huge_source(spark):
     assert got["t0"] == (8, 1)
     sinks = {r.node for r in E.sink_nodes(df).collect()}
     assert "hub" in sinks and "hub-src" not in sinks
+
+
+def test_edge_votes_split_heavy_sources_the_same(spark):
+    from crawlrank.operators import rank as R
+
+    pairs = [("hub", f"t{i % 40}") for i in range(120)] + [("a", "b"), ("a", "c"), ("b", "a"), ("x", "x")]
+    df = spark.createDataFrame([(i, s, d) for i, (s, d) in enumerate(pairs)], "line_no long, src string, dst string")
+    plain = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df).collect())
+    split = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect())
+    assert plain == split and len(plain) == len(pairs) - 1
+    assert dict((n, v) for _, n, v in plain)["t0"] == pytest.approx(1 / 120)

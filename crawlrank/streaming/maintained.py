@@ -46,8 +46,14 @@ class ListingTables:
         return M.resolve_heads(self.table.read("heads"))
 
     def edges(self) -> DataFrame:
-        """``shard, key, line, src, dst`` of every current link file."""
-        return M.resolve_edges(self.table.read("edges"), self.heads())
+        """``shard, key, line, src, dst`` of every current link file.
+
+        The heads are checkpointed first, so the semi-join of edge rows with them
+        has a plain shuffle on both sides and the adaptive skew-join split can
+        spread one huge link file's edges over many tasks.
+        """
+        heads = self.heads().checkpoint(eager=True)
+        return M.resolve_edges(self.table.read("edges"), heads)
 
     def current_objects(self) -> DataFrame:
         return M.live(self.heads())
@@ -80,14 +86,11 @@ class ListingTables:
 
     def compact(self, batch: str) -> int:
         """Write the resolved state as a new base version."""
-        heads = self.heads().persist()
-        try:
-            parts = {"heads": heads.drop("v")}
-            if self.with_edges:
-                parts["edges"] = M.resolve_edges(self.table.read("edges"), heads)
-            return self.table.commit(batch, parts, base=True)
-        finally:
-            heads.unpersist()
+        heads = self.heads().checkpoint(eager=True)
+        parts = {"heads": heads.drop("v")}
+        if self.with_edges:
+            parts["edges"] = M.resolve_edges(self.table.read("edges"), heads)
+        return self.table.commit(batch, parts, base=True)
 
 
 @dataclass(frozen=True)

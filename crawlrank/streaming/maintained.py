@@ -67,20 +67,22 @@ class ListingTables:
 
     def merge(self, rows: DataFrame, batch: str) -> int | None:
         """Merge listing rows as a version of changes; a batch id already logged is skipped."""
-        if not self.exists():
-            return self.build(rows, batch)
         table = self.table
-        if table.has_batch(batch):
+        status = table.status(batch)
+        if status.latest is None:
+            return self.build(rows, batch)
+        if status.seen:
             return None
-        changed = M.changed_objects(self.heads(), rows).persist()
+        heads = M.resolve_heads(table.read("heads", status))
+        changed = M.changed_objects(heads, rows).persist()
         try:
             parts = {"heads": changed.select(*M.HEAD_COLUMNS)}
             if self.with_edges:
                 parts["edges"] = M.changed_edges(changed)
-            version = table.commit(batch, parts, base=False)
+            version = table.commit(batch, parts, base=False, status=status)
         finally:
             changed.unpersist()
-        if table.state()[2] >= self.compact_every:
+        if status.since + 1 >= self.compact_every:
             self.compact(f"{batch}-compact")
         return version
 
@@ -113,12 +115,13 @@ class PairCounts:
     def add(self, lines: DataFrame, batch: str) -> int | None:
         """Add the non-self-loop edges of a batch of edge lines (``value`` column)."""
         table = self.table
-        if table.has_batch(batch):
+        status = table.status(batch)
+        if status.seen:
             return None
         edges = drop_self_loops(parse_edge_lines(lines))
         fresh = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("n"))
-        version = table.commit(batch, {"pairs": fresh}, base=False)
-        if table.state()[2] >= self.compact_every:
+        version = table.commit(batch, {"pairs": fresh}, base=False, status=status)
+        if status.latest is not None and status.since + 1 >= self.compact_every:
             table.commit(f"{batch}-compact", {"pairs": self.pairs()}, base=True)
         return version
 

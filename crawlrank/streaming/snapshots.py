@@ -32,6 +32,14 @@ from pyspark.sql import functions as F
 COMMITS_SCHEMA = "version INT, batch STRING, base BOOLEAN"
 
 
+@dataclass(frozen=True)
+class Status:
+    latest: int | None
+    base: int | None
+    since: int
+    seen: bool
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     spark: SparkSession
@@ -43,34 +51,46 @@ class SnapshotTable:
         except AnalysisException:
             return self.spark.createDataFrame([], COMMITS_SCHEMA)
 
-    def state(self) -> tuple[int | None, int | None, int]:
-        """``(latest version, latest base version, versions since that base)`` (one small aggregate)."""
+    def status(self, batch: str | None = None) -> Status:
+        """Latest version, latest base, versions since it, and whether ``batch`` is logged.
+
+        One small aggregate over the commit log.
+        """
+        seen = F.lit(False) if batch is None else F.max(F.col("batch") == F.lit(batch))
         row = self._commits().agg(
             F.max("version").alias("latest"),
             F.max(F.when(F.col("base"), F.col("version"))).alias("base"),
+            seen.alias("seen"),
         ).first()
         latest, base = row["latest"], row["base"]
         since = 0 if latest is None or base is None else latest - base
-        return latest, base, since
+        return Status(latest, base, since, bool(row["seen"]))
+
+    def state(self) -> tuple[int | None, int | None, int]:
+        """``(latest version, latest base version, versions since that base)``."""
+        st = self.status()
+        return st.latest, st.base, st.since
 
     def has_batch(self, batch: str) -> bool:
-        return self._commits().where(F.col("batch") == batch).limit(1).count() > 0
+        return self.status(batch).seen
 
-    def read(self, part: str) -> DataFrame:
+    def read(self, part: str, status: Status | None = None) -> DataFrame:
         """All rows of ``part`` from the latest base to the latest version, with column ``v``."""
-        latest, base, _ = self.state()
-        if latest is None:
+        st = status or self.status()
+        if st.latest is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
         rows = self.spark.read.parquet(f"{self.path}/{part}")
-        return rows.where((F.col("v") >= F.lit(base)) & (F.col("v") <= F.lit(latest)))
+        return rows.where((F.col("v") >= F.lit(st.base)) & (F.col("v") <= F.lit(st.latest)))
 
-    def commit(self, batch: str, parts: dict[str, DataFrame], *, base: bool) -> int:
+    def commit(self, batch: str, parts: dict[str, DataFrame], *, base: bool,
+               status: Status | None = None) -> int:
         """Write ``parts`` as the next version and log it under ``batch``.
 
         ``base=True`` marks a version holding the whole state; otherwise the
-        parts hold only the changes since the previous version.
+        parts hold only the changes since the previous version. ``status`` is
+        the table's status read at the start of this merge, if at hand.
         """
-        latest, _, _ = self.state()
+        latest = (status or self.status()).latest
         version = 0 if latest is None else latest + 1
         base = base or latest is None
         for name, df in parts.items():

@@ -67,3 +67,17 @@ def test_edge_votes_split_heavy_sources_the_same(spark):
     split = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect())
     assert plain == split and len(plain) == len(pairs) - 1
     assert dict((n, v) for _, n, v in plain)["t0"] == pytest.approx(1 / 120)
+
+
+def test_heavy_key_fallback_above_the_broadcast_limit(spark, monkeypatch):
+    """With the broadcast limit at zero, heavy keys go through shuffle joins; results match."""
+    from crawlrank.operators import rank as R
+
+    pairs = [("hub", f"t{i % 30}") for i in range(90)] + [("a", "b"), ("a", "c"), ("b", "a"), ("t1", "hub")]
+    df = spark.createDataFrame([(i, s, d) for i, (s, d) in enumerate(pairs)], "line_no long, src string, dst string")
+    edges = df.select("src", "dst")
+    want = {r.node: r.rank for r in R.pagerank(edges, 3, split=1).collect()}
+    votes = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect())
+    monkeypatch.setattr(R, "MAX_BROADCAST_HEAVY", 0)
+    assert {r.node: r.rank for r in R.pagerank(edges, 3, split=1).collect()} == pytest.approx(want, rel=1e-12)
+    assert sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect()) == votes

@@ -5,6 +5,8 @@
     crawlrank host-rank  INPUT[,INPUT...] OUTPUT [ITERATIONS] [ALPHA]
     crawlrank export-edges  OUTPUT ROOT [ROOT...]      (all shards into one edge folder)
     crawlrank export-shards OUTPUT ROOT [ROOT...]      (one edge folder per shard)
+    crawlrank listing-edges DATASET OUTPUT [--sharded] (edges of current link files
+                                                        in a dataset's store listing)
 
 Inputs are edge text files, folders or globs; roots are one folder per shard
 (the shard number is the root's position). Outputs must not exist yet. Missing
@@ -35,6 +37,10 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("roots", nargs="+", help="one root folder per shard, in shard order")
         job.add_argument("--skip-unreadable", action="store_true",
                          help="skip corrupt or vanished files instead of failing")
+    job = jobs.add_parser("listing-edges")
+    job.add_argument("dataset", help="folder holding the crawl_objects table")
+    job.add_argument("output", help="output folder (must not exist)")
+    job.add_argument("--sharded", action="store_true", help="one edge folder per shard")
     return parser
 
 
@@ -58,6 +64,15 @@ def main(argv: list[str] | None = None) -> int:
                 jobs.host_graph_job(spark, inputs, args.output)
             else:
                 jobs.host_rank_job(spark, inputs, args.output, args.iterations, args.alpha)
+        elif args.job == "listing-edges":
+            from crawlrank.plans.crawl import crawl_edges
+            from crawlrank.sources import textio
+
+            edges = crawl_edges(spark, args.dataset)
+            if args.sharded:
+                textio.write_sharded_edges(edges.select("shard", "src", "dst"), args.output)
+            else:
+                textio.write_edges(edges.select("src", "dst"), args.output)
         else:
             export = jobs.merged_edge_export if args.job == "export-edges" else jobs.sharded_edge_export
             export(spark, args.roots, args.output,

@@ -37,13 +37,13 @@ which also carries each source's bucket count; sinks carry a null count.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,7 +134,8 @@ def _bytes(size: str) -> int:
     return int(text)
 
 
-def weight_table(spark: SparkSession, path: str, buckets: int, weights: DataFrame | None = None) -> tuple[DataFrame, str]:
+def weight_table(spark: SparkSession, path: str, buckets: int,
+                 weights: DataFrame | None = None) -> tuple[DataFrame, str]:
     """A bucketed table of edge multiplicities at ``path``: ``(DataFrame, catalog name)``.
 
     With ``weights`` the table is written (one sorted file per bucket); without,

@@ -66,7 +66,7 @@ def in_chunks(documents: DataFrame, **columns) -> tuple[DataFrame, int]:
     """``documents`` as rows of ``chunk``, ``columns`` and ``rest`` (all columns), and the number of chunks."""
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = size // CHUNK + 1
-    chunk = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(n))
+    chunk = F.pmod(F.xxhash64(F.coalesce(F.col("doc_id").cast("bigint"), F.octet_length("text"))), F.lit(n))
     rest = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != "text")).alias("rest")
     return documents.select(chunk.alias("chunk"), *(c.alias(k) for k, c in columns.items()), rest).repartition("chunk"), n
 
@@ -99,10 +99,11 @@ def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return *(np.concatenate([*v, np.empty(0, kinds[k])]) for k, v in packed.items()), sizes
 
 
-def meet(requests: DataFrame, news_only: bool = False) -> DataFrame:
+def meet(requests: DataFrame, news_only: bool = False, add_high: bool = False) -> DataFrame:
     """Answers to the chunks' requests: keys that several chunks hold, with the extreme values of all.
 
-    With ``news_only`` a chunk hears only of keys whose least value is another's.
+    With ``news_only`` a chunk hears only of keys whose least value is another's;
+    with ``add_high`` the greatest values are added up instead.
     """
 
     def answer(table: pa.Table) -> pa.Table:
@@ -111,6 +112,8 @@ def meet(requests: DataFrame, news_only: bool = False) -> DataFrame:
         keys, low, high, sizes = _unpack(table)
         whole, counts = gather(keys, low, high)
         at, _ = whole.find(keys)
+        if add_high:
+            whole = whole._replace(high=np.bincount(at, high, len(whole.keys)).astype(np.int64))
         told = (whole.low[at] < low) if news_only else (counts[at] > 1)
         ends = np.r_[0, np.cumsum(sizes)]
         columns = {"keys": keys, "low": whole.low[at], "high": whole.high[at]}

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.llm import bpe, decontamination, quality_lm, quality_rules, substring_dedup, suffix_dedup, toxicity, urls
+from crawlrank.llm import bpe, decontamination, jaccard, quality_lm, quality_rules, substring_dedup, suffix_dedup, toxicity, urls
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -66,6 +66,11 @@ def perplexity_verdicts(spark: SparkSession, base: str) -> DataFrame:
     return quality_lm.judge_quality(documents, table(spark, base, "labels")).drop("text")
 
 
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word runs."""
+    return jaccard.near_duplicates(table(spark, base, "documents").select("doc_id", "text"))
+
+
 def quality_rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Length, symbol, stop-word and line counts of each document, and whether they pass the limits."""
     judged = quality_rules.judge_texts(table(spark, base, "documents"))

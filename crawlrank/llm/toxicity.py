@@ -163,12 +163,13 @@ def _fold(landmarks: list[str], factors: np.ndarray) -> np.ndarray:
 
 
 def _highest(model: Model, texts: list[set[str]]) -> list[tuple[str, float]]:
-    out = []
-    for text in texts:
-        words = sorted(text)
-        margins = model.margins(words)
-        out.append((words[int(margins.argmax())], float(margins.max())))
-    return out
+    """The word of each text with the greatest margin, and that margin."""
+    words = sorted(set().union(*texts))
+    margins: dict[str, float] = {}
+    for start in range(0, len(words), 20_000):
+        part = words[start : start + 20_000]
+        margins.update(zip(part, model.margins(part).tolist()))
+    return [max(((w, margins[w]) for w in text), key=lambda x: (x[1], x[0])) for text in texts]
 
 
 def _least_errors(toxic: list[float], clean: list[float]) -> float:

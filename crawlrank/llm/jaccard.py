@@ -27,14 +27,14 @@ from pyspark.sql import functions as F
 
 from crawlrank.llm import rolling
 from crawlrank.llm.components import connected_components
-from crawlrank.llm.meeting import NOTHING, Keys, ask, conclude, gather, in_chunks, join_keys, meet
+from crawlrank.llm.meeting import Keys, ask, coarse, conclude, gather, in_chunks, join_keys, meet
 from crawlrank.llm.storage import stored
 
 LAST_ID = (1 << 63) - 1
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 #: Ends of the fragments in which unshared n-grams are counted, as parts of all hashes.
-FRAGMENTS = (0.375, 0.75, 1.0)
+FRAGMENTS = (0.3, 0.55, 1.0)
 
 #: Fragments in which overlaps are counted, and sets per block of the last comparison.
 OVERLAP_FRAGMENTS, BLOCK_SETS = 4, 2000
@@ -75,6 +75,17 @@ def _upto(part: float) -> np.uint64:
     return np.uint64(min(int(part * (1 << 64)), (1 << 64) - 1))
 
 
+def _inside(keys: np.ndarray, fragment: int) -> np.ndarray:
+    """Which n-grams lie in a fragment of the order."""
+    inside = keys <= _upto(FRAGMENTS[fragment])
+    return inside & (keys > _upto(FRAGMENTS[fragment - 1])) if fragment else inside
+
+
+def _short(fragment: int) -> bool:
+    """All fragments but the last only sort out hopeless sets, for which coarse keys do."""
+    return fragment < len(FRAGMENTS) - 1
+
+
 class Join(NamedTuple):
     """The join's n-gram length and least similarity in percent."""
 
@@ -85,23 +96,38 @@ class Join(NamedTuple):
         """How many n-grams of a set another one may lack."""
         return sizes - -(-self.percent * sizes // 100)
 
-    def _hopeful(self, sets: Sets, known: Keys, part: float) -> np.ndarray:
-        """Rows whose n-grams up to a part of the order are shared often enough."""
-        alone = (sets.keys <= _upto(part)) & ~known.find(sets.keys)[1] if part else np.zeros(len(sets.keys), bool)
-        return (sets.sizes > 0) & (sets.per_row(alone) <= self.spare(sets.sizes))
+    def _alone(self, sets: Sets, known: Keys, n_buckets: int, fragment: int) -> np.ndarray:
+        """How many n-grams of each row nobody else holds, up to a fragment.
+
+        ``known`` has the shared ones of that fragment, and the counts before it
+        under the complement of each set's digest.
+        """
+        if fragment < 0:
+            return np.zeros(len(sets.sizes), np.int64)
+        at, found = known.find(~sets.digests)
+        before = np.where(found, known.low[at], 0) if len(known.keys) else np.zeros(len(sets.sizes), np.int64)
+        inside = np.flatnonzero(_inside(sets.keys, fragment))
+        keys = sets.keys[inside]
+        unshared = ~known.find(coarse(keys, n_buckets) if _short(fragment) else keys)[1]
+        return before + sets.per_row(inside[unshared])
+
+    def _counts(self, sets: Sets, alone: np.ndarray) -> Keys:
+        return gather(~sets.digests, alone, alone)[0]
 
-    def count_shared(self, before: float, part: float):
-        """Asks who shares the n-grams of the next fragment; with the last one also who has the same set."""
+    def count_shared(self, fragment: int, n_buckets: int):
+        """Asks who shares the n-grams of a fragment; with the last one also who has the same set."""
 
         def step(rows: pa.Table, known: Keys) -> tuple[Keys, Keys]:
             sets, ids = shingle_sets(rows, self.n), rows["id"].to_numpy()
-            hopeful = self._hopeful(sets, known, before)
-            asked = sets.keys[hopeful[sets.row] & (sets.keys <= _upto(part)) & ((sets.keys > _upto(before)) | (before == 0))]
+            alone = self._alone(sets, known, n_buckets, fragment - 1)
+            hopeful = (sets.sizes > 0) & (alone <= self.spare(sets.sizes))
+            asked = sets.keys[hopeful[sets.row] & _inside(sets.keys, fragment)]
+            asked = coarse(asked, n_buckets) if _short(fragment) else asked
             parts = [Keys(asked, np.zeros(len(asked), np.int64), np.zeros(len(asked), np.int64))]
-            if part == 1:
+            if not _short(fragment):
                 parts.append(Keys(sets.digests[hopeful], ids[hopeful], ids[hopeful]))
             own, counts = gather(*join_keys(parts))
-            return own, join_keys([known, own.where(counts > 1)])
+            return own, join_keys([self._counts(sets, alone), own.where(counts > 1)])
 
         return step
 
@@ -118,21 +144,19 @@ class Join(NamedTuple):
     def count_holders(self, rows: pa.Table, known: Keys) -> tuple[Keys, Keys]:
         """Asks how many different sets hold each n-gram, and the least id among them."""
         sets, ids = shingle_sets(rows, self.n), rows["id"].to_numpy()
-        hopeful = self._hopeful(sets, known, 1.0)
-        stands = self._standing(sets, ids, known, hopeful)[1]
-        chosen = stands[sets.row]
+        alone = self._alone(sets, known, 1, len(FRAGMENTS) - 1)
+        hopeful = (sets.sizes > 0) & (alone <= self.spare(sets.sizes))
+        chosen = self._standing(sets, ids, known, hopeful)[1][sets.row]
         owners = ids[sets.row[chosen]]
         own, counts = gather(sets.keys[chosen], owners, owners)
         own = own._replace(high=counts.astype(np.int64))
         same = known.where(np.isin(known.keys, sets.digests))
-        # Rows without hope of a partner are told apart by a digest of their own.
-        hopeless = Keys(~np.unique(sets.digests[~hopeful]), *np.zeros((2, len(np.unique(sets.digests[~hopeful]))), np.int64))
-        return own, join_keys([same, hopeless, own.where(own.high > 1)])
+        return own, join_keys([same, self._counts(sets, alone), own.where(own.high > 1)])
 
     def finish(self, rows: pa.Table, known: Keys) -> dict[str, pa.Array]:
         """Each row's set size and twin; for sets that may have partners also groups and fragments."""
         sets, ids = shingle_sets(rows, self.n), rows["id"].to_numpy()
-        hopeful = (sets.sizes > 0) & ~known.find(~sets.digests)[1]
+        hopeful = (sets.sizes > 0) & (known.low[known.find(~sets.digests)[0]] <= self.spare(sets.sizes))
         twin, stands = self._standing(sets, ids, known, hopeful)
         at, shared = known.find(sets.keys)
         stands &= sets.per_row(~shared) <= self.spare(sets.sizes)
@@ -182,22 +206,20 @@ def _links_in_block(join: Join):
 
 def similar_links(sets: DataFrame, join: Join) -> DataFrame:
     """Links ``a, b`` that connect all similar ``sets`` (``id, n, groups, parts``)."""
-    members = sets.select("id", "n", F.explode("groups").alias("g"))
+    members = sets.select("id", F.explode("groups").alias("g"))
     counted = members.groupBy("g").agg(F.min("id").alias("first"), F.count("*").alias("m")).where("m > 1")
-    cut = sets.select("id", "n", F.explode("groups").alias("g"), "parts").join(counted, "g")
-    cut = cut.select("g", "first", "id", "n", F.posexplode("parts").alias("f", "part"))
-    firsts = cut.where("id = first").select("g", "f", F.col("n").alias("first_n"), F.col("part").alias("first_part"))
-    partial = cut.where("id <> first").join(firsts, ["g", "f"])
-    partial = partial.select("g", "first", "id", "n", "first_n", F.size(F.array_intersect("part", "first_part")).alias("overlap"))
-    compared = partial.groupBy("g", "first", "id", "n", "first_n").agg(F.sum("overlap").alias("overlap"))
-    near = join.similar(F.col("overlap"), F.col("n"), F.col("first_n"))
-    compared = stored(compared.select("g", "first", "id", near.alias("near")), "compared")
-
-    unlike = compared.where(~F.col("near")).groupBy("g").agg(F.count("*").alias("m_open"))
-    sized = counted.join(unlike, "g").where("m > 2").select(
-        "g", F.ceil(F.col("m") / BLOCK_SETS).alias("blocks"), F.ceil(F.col("m_open") / BLOCK_SETS).alias("open_blocks")
-    )
-    placed = compared.join(sized, "g").select("g", "id", "blocks", "open_blocks", (~F.col("near")).alias("open"))
+    members = stored(members.join(counted, "g").where("id <> first"), "members")
+    whole = sets.select("id", "n", "parts")
+    firsts = whole.select(F.col("id").alias("first"), F.col("n").alias("first_n"), F.col("parts").alias("first_parts"))
+    pairs = members.select("first", "id").distinct().join(whole, "id").join(firsts, "first")
+    partial = [F.size(F.array_intersect(F.col("parts")[f], F.col("first_parts")[f])) for f in range(OVERLAP_FRAGMENTS)]
+    near = join.similar(sum(partial[1:], partial[0]), F.col("n"), F.col("first_n"))
+    compared = stored(pairs.select("first", "id", near.alias("near")), "compared")
+
+    placed = members.join(compared, ["first", "id"])
+    sized = placed.groupBy("g").agg(F.count("*").alias("m"), F.count_if(~F.col("near")).alias("m_open")).where("m > 1 and m_open > 0")
+    blocks = [F.ceil(F.col(m) / BLOCK_SETS).alias(name) for m, name in (("m", "blocks"), ("m_open", "open_blocks"))]
+    placed = placed.select("g", "id", (~F.col("near")).alias("open")).join(sized.select("g", *blocks), "g")
     spread = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
     in_block = lambda count: F.pmod(F.xxhash64("id"), count)
     others = placed.select("g", "id", F.lit(False).alias("open"), in_block("blocks").alias("s"), spread(F.col("open_blocks")).alias("t"))
@@ -223,10 +245,10 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
     join = Join(n, percent)
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
     texts, buckets = in_chunks(documents, id=number, text=F.col("text").cast("binary"))
-    answers, before = None, 0.0
-    for part in FRAGMENTS:
-        answers = meet(ask(texts, join.count_shared(before, part), buckets, answers))
-        before = part
+    answers = None
+    for fragment in range(len(FRAGMENTS)):
+        short = _short(fragment)
+        answers = meet(ask(texts, join.count_shared(fragment, buckets), buckets, answers, short), short=short)
     answers = meet(ask(texts, join.count_holders, buckets, answers), add_high=True)
     made = "n_shingles bigint, twin bigint, groups array<bigint>, parts array<array<bigint>>"
     found = stored(conclude(texts, answers, join.finish, made), "sets")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits, optional fraction, optional
 # exponent with optional sign. 'NaN' and 'Infinity' do not match.
-RANK_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+RANK_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 
 
 def java_double_text(c: Column) -> Column:

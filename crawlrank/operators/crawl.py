@@ -57,7 +57,11 @@ def current_objects(objects: DataFrame) -> DataFrame:
 def link_files(objects: DataFrame) -> DataFrame:
     """``shard, key, content`` of every current link file (zero-byte ones included)."""
     links = objects.where(F.col("key").startswith(LINKS_PREFIX))
-    return current_versions(links, "content").select("shard", "key", "content")
+    version = ["shard", "key", "last_modified", "version_id"]
+    # Contents are fetched only for current versions; repeated rows of one fold into one.
+    heads = current_versions(links).select(*version)
+    held = links.where(~F.col("deleted")).select(*version, "content").join(heads, version)
+    return held.groupBy("shard", "key").agg(F.max("content").alias("content"))
 
 
 # --------------------------------------------------------------------------
@@ -284,7 +288,7 @@ def listing_validation(objects: DataFrame, shards: DataFrame) -> DataFrame:
     )
 
 
-def out_of_order_versions(objects: DataFrame, chunks: int | None = None) -> DataFrame:
+def out_of_order_versions(objects: DataFrame, chunk_seconds: int = 3600) -> DataFrame:
     """Versions that arrived after a newer version of the same object had arrived.
 
     A version is out of order when some version of its object has a later
@@ -292,21 +296,16 @@ def out_of_order_versions(objects: DataFrame, chunks: int | None = None) -> Data
     ``ingested_at`` exceeds the minimum ``ingested_at`` over the object's later
     timestamps (a suffix minimum).
 
-    The per-timestamp minima are range-partitioned on ``(shard, key,
-    last_modified)``, so an object with a great many versions is cut into
-    ordered chunks held by different tasks (equal timestamps stay together).
-    Suffix minima are taken inside each chunk, and across an object's chunks
-    over at most one row per chunk; no task ever holds all of an object's
-    versions.
+    An object's timestamps are cut into chunks of ``chunk_seconds``, so one with
+    a great many versions is held by different tasks. Suffix minima are taken
+    inside each chunk, and across an object's chunks over one row per chunk; no
+    task ever holds all of an object's versions.
     """
-    spark = objects.sparkSession
-    n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     versions = distinct_versions(objects, "key", "last_modified", "ingested_at")
     stamps = (
         versions.groupBy("shard", "key", "last_modified")
         .agg(F.min("ingested_at").alias("min_ing"))
-        .repartitionByRange(n, "shard", "key", "last_modified")
-        .withColumn("chunk", F.spark_partition_id())
+        .withColumn("chunk", F.floor(F.unix_seconds("last_modified") / chunk_seconds))
     )
     before = Window.unboundedPreceding
     in_chunk = Window.partitionBy("shard", "key", "chunk").orderBy(

@@ -82,11 +82,16 @@ def latest_runs(lines: DataFrame, n: int = 2) -> DataFrame:
     )
 
 
+def _of_runs(good: DataFrame, runs: DataFrame) -> DataFrame:
+    """Rank lines of the one or two given runs, before anything is grouped."""
+    return good.join(F.broadcast(runs.select("run_date")), "run_date", "left_semi")
+
+
 def run_changes(lines: DataFrame) -> DataFrame:
     """``node, prev_rank, rank, change`` between the latest run and the one before."""
     good = parse_rank_lines(lines)
     recent = latest_runs(lines)
-    ranks = counting_ranks(good).join(F.broadcast(recent), "run_date")
+    ranks = counting_ranks(_of_runs(good, recent)).join(F.broadcast(recent), "run_date")
     per_node = ranks.groupBy("node").agg(
         F.max(F.when(F.col("recency") == 2, F.col("rank"))).alias("prev_rank"),
         F.max(F.when(F.col("recency") == 1, F.col("rank"))).alias("rank"),
@@ -98,7 +103,7 @@ def latest_published(lines: DataFrame) -> DataFrame:
     """``node, rank``: counting ranks of the latest run."""
     good = parse_rank_lines(lines)
     recent = latest_runs(lines, 1)
-    return counting_ranks(good).join(F.broadcast(recent), "run_date").select("node", "rank")
+    return counting_ranks(_of_runs(good, recent)).select("node", "rank")
 
 
 def drift(new_ranks: DataFrame, published: DataFrame) -> DataFrame:

@@ -43,11 +43,10 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.session import checkpoint_root, scratch_path
+from crawlrank.session import checkpoint_root, path_exists, scratch_path
 
 # Defaults of the rank job: 15 iterations with damping factor 0.85.
 DEFAULT_ITERATIONS = 15
@@ -65,9 +64,6 @@ def check_alpha(alpha: float) -> float:
 
 
 WEIGHTS_DDL = "src BIGINT, salt INT, dst BIGINT, mult BIGINT"
-# Most heavy sources whose bucket counts are broadcast to the weight build;
-# beyond it the build joins them with a shuffle instead.
-MAX_BROADCAST_HEAVY = 200_000
 
 
 @dataclass(frozen=True)
@@ -104,25 +100,26 @@ class RankGraph:
 
 # Bytes per row of the weight table (two ids, a salt, a count), for sizing.
 WEIGHT_ROW_BYTES = 32
+# Ranked nodes per bucket: each iteration's join holds a bucket's ranks in memory.
+NODES_PER_BUCKET = 1_000_000
 
 
-def partitions_for(pairs: DataFrame, partitions: int | None) -> int:
+def partitions_for(pairs: DataFrame, names: DataFrame, partitions: int | None) -> int:
     """How many buckets the weight table gets.
 
-    An explicit ``partitions`` wins. Otherwise the distinct pairs (already
-    materialised) are counted and sized like an adaptive shuffle: one bucket
-    per ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of rows, but at
-    least one per task slot so a small graph still uses every core, and at
-    most ``spark.sql.shuffle.partitions``.
+    An explicit ``partitions`` wins. Otherwise the count follows the data (both
+    inputs are materialised already): one bucket per
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of pairs and per
+    ``NODES_PER_BUCKET`` nodes, whichever gives more, and at least one per task
+    slot so a small graph still uses every core.
     """
     if partitions:
         return int(partitions)
     spark = pairs.sparkSession
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
     target_bytes = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
     by_size = -(-pairs.count() * WEIGHT_ROW_BYTES // target_bytes)
-    slots = spark.sparkContext.defaultParallelism
-    return max(1, min(cap, max(by_size, slots)))
+    by_nodes = -(-names.count() // NODES_PER_BUCKET)
+    return max(by_size, by_nodes, spark.sparkContext.defaultParallelism)
 
 
 def _bytes(size: str) -> int:
@@ -180,9 +177,9 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
     written.
 
     Only sources with more than ``split`` distinct targets get more than one
-    bucket. Their bucket counts reach the pairs through a broadcast whose size
-    is checked first (at most ``pairs / split`` rows); all other pairs take
-    bucket 0, so the pairs are never joined with a per-source table.
+    bucket. There are at most ``pairs / split`` of them; if there are any, the
+    adaptive planner measures them and broadcasts them or splits the pairs of
+    the largest ones over several tasks. All other pairs take bucket 0.
     """
     if split < 1:
         raise ValueError("split must be at least 1")
@@ -210,11 +207,8 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
         named.unpersist()
     heavy = seeds.where(F.col("n_salt") > 1).select(
         F.col("node").alias("src"), F.col("n_salt").alias("heavy_salt"))
-    n_heavy = heavy.count()
-    if n_heavy == 0:
+    if heavy.isEmpty():
         salted = pairs.withColumn("heavy_salt", F.lit(None).cast("int"))
-    elif n_heavy <= MAX_BROADCAST_HEAVY:
-        salted = pairs.join(F.broadcast(heavy), "src", "left")
     else:
         salted = pairs.join(heavy, "src", "left")
     weights = salted.select(
@@ -237,7 +231,7 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     weights, seeds, pairs, names = edge_weights(edges, split)
     try:
         table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
-                                   partitions_for(pairs, partitions), weights)
+                                   partitions_for(pairs, names, partitions), weights)
     finally:
         pairs.unpersist()
     return RankGraph(table, seeds, name, names)
@@ -278,37 +272,17 @@ def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA)
     )
 
 
-def join_heavy_split(rows: DataFrame, per_key: DataFrame, key: str, heavy: F.Column) -> DataFrame:
-    """Inner join of ``rows`` with one-row-per-key ``per_key``, safe when a key is huge.
-
-    Keys where ``heavy`` holds are joined through a broadcast (their number is
-    counted first and bounded by the caller's choice of ``heavy``; above
-    ``MAX_BROADCAST_HEAVY`` they stay in the shuffle join), so the rows of a
-    key holding a third of the table are spread over every task instead of
-    meeting in one. All other keys take an ordinary shuffle join.
-    """
-    hot = per_key.where(heavy)
-    n_hot = hot.count()
-    if n_hot == 0 or n_hot > MAX_BROADCAST_HEAVY:
-        return rows.join(per_key, key)
-    hot_keys = F.broadcast(hot.select(key))
-    return rows.join(F.broadcast(hot), key).unionByName(
-        rows.join(hot_keys, key, "left_anti").join(per_key.where(~heavy), key)
-    )
-
-
-def edge_votes(edges: DataFrame, split: int = DEFAULT_SPLIT) -> DataFrame:
+def edge_votes(edges: DataFrame) -> DataFrame:
     """The vote each non-self-loop edge casts in the first iteration: ``1 / out(src)``.
 
-    Other columns of ``edges`` are kept; ``node`` is the target. Sources with
-    more than ``split`` edges (at most ``edges / split`` of them) meet their
-    edges through a broadcast.
+    Other columns of ``edges`` are kept; ``node`` is the target. Both sides of
+    the join are plain shuffles, so the adaptive planner splits the edges of a
+    source that holds a large share of them over several tasks.
     """
     kept = edges.where(F.col("src") != F.col("dst"))
     degrees = kept.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).checkpoint(eager=True)
     keep = [c for c in edges.columns if c not in ("src", "dst")]
-    joined = join_heavy_split(kept, degrees, "src", F.col("out_degree") > F.lit(split))
-    return joined.select(
+    return kept.join(degrees, "src").select(
         *keep, F.col("dst").alias("node"), (F.lit(1.0) / F.col("out_degree")).alias("vote")
     )
 
@@ -349,7 +323,7 @@ def iterate(graph: RankGraph, iterations: int = DEFAULT_ITERATIONS, alpha: float
     return ranks, last
 
 
-def pagerank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, alpha: float = DEFAULT_ALPHA,
+def damped_rank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, alpha: float = DEFAULT_ALPHA,
              *, split: int = DEFAULT_SPLIT, partitions: int | None = None) -> DataFrame:
     """``node, rank`` after ``iterations`` damped iterations over ``(src, dst)`` edges."""
     alpha = check_alpha(alpha)
@@ -442,7 +416,7 @@ def _stack(rows: list[DataFrame], like: DataFrame, schema: str) -> DataFrame:
     return reduce(DataFrame.unionByName, rows)
 
 
-def pagerank_until_converged(edges: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200,
+def damped_rank_until_converged(edges: DataFrame, tolerance: float = 1e-6, max_iterations: int = 200,
                              alpha: float = DEFAULT_ALPHA, *,
                              split: int = DEFAULT_SPLIT) -> DataFrame:
     """``node, rank, iterations``: iterate until the largest change is below ``tolerance``.
@@ -478,33 +452,35 @@ def rank_quantiles(ranks: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0
     )
 
 
-PROGRESS_SCHEMA = "iteration INT"
+PROGRESS_SCHEMA = "iteration INT, build STRING"
 
 
-def _completed(spark, state: str) -> int | None:
-    try:
-        log = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state}/progress")
-    except AnalysisException:
+def _completed(spark: SparkSession, state: str) -> tuple[int, str] | None:
+    """The last logged iteration and the folder of the build it belongs to."""
+    if not path_exists(spark, f"{state}/progress"):
         return None
-    return log.agg(F.max("iteration")).first()[0]
+    log = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state}/progress")
+    last = log.agg(F.max(F.struct("iteration", "build")).alias("last")).first()["last"]
+    return tuple(last) if last else None
 
 
-def _log_progress(spark, state: str, iteration: int) -> None:
-    spark.createDataFrame([(iteration,)], PROGRESS_SCHEMA).write.mode("append").parquet(f"{state}/progress")
+def _log_progress(spark: SparkSession, state: str, iteration: int, build: str) -> None:
+    spark.createDataFrame([(iteration, build)], PROGRESS_SCHEMA).write.mode("append").parquet(f"{state}/progress")
 
 
-def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_ITERATIONS,
+def resumable_rank(edges: DataFrame, state: str, iterations: int = DEFAULT_ITERATIONS,
                        alpha: float = DEFAULT_ALPHA, *, split: int = DEFAULT_SPLIT,
                        partitions: int | None = None,
                        max_new_iterations: int | None = None) -> tuple[DataFrame | None, int]:
     """The damped rank, saving its state after every iteration under ``state``.
 
-    ``state`` holds the bucketed edge weights (``weights``, with their bucket
-    count in ``layout``), the seeds, the node names, one Parquet folder per finished iteration
-    (``ranks/iteration=<k>``) and a progress log written after each folder is
-    complete. Called again with the same arguments after a stop, it resumes
-    after the last logged iteration. ``max_new_iterations`` bounds the
-    iterations run by this call (a time box).
+    Each build gets a folder of its own below ``state``, with the bucketed edge
+    weights (``weights``, their bucket count in ``layout``), the seeds, the node
+    names and one Parquet folder per finished iteration. ``progress`` names the
+    build and the iteration once their files are complete, so a build that was
+    stopped half-way is left aside and started anew. Called again with the same
+    arguments after a stop, it resumes after the last logged iteration.
+    ``max_new_iterations`` bounds the iterations run by this call (a time box).
 
     Returns ``(ranks, k)``: the vector after iteration ``k`` and ``k``; ranks is
     None while ``k < iterations``.
@@ -512,36 +488,37 @@ def pagerank_resumable(edges: DataFrame, state: str, iterations: int = DEFAULT_I
     spark = edges.sparkSession
     alpha = check_alpha(alpha)
     target = max(int(iterations), 0)
-    done = _completed(spark, state)
-    if done is None:
+    logged = _completed(spark, state)
+    done, build = logged or (0, f"build-{uuid.uuid4().hex}")
+    built = f"{state}/{build}"
+    if logged is None:
         weights, seeds, pairs, names = edge_weights(edges, split)
-        buckets = partitions_for(pairs, partitions)
+        buckets = partitions_for(pairs, names, partitions)
         try:
-            seeds.write.mode("overwrite").parquet(f"{state}/seeds")
-            names.write.mode("overwrite").parquet(f"{state}/names")
-            _, name = weight_table(spark, f"{state}/weights", buckets, weights)
+            seeds.write.mode("overwrite").parquet(f"{built}/seeds")
+            names.write.mode("overwrite").parquet(f"{built}/names")
+            _, name = weight_table(spark, f"{built}/weights", buckets, weights)
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         finally:
             pairs.unpersist()
-        spark.createDataFrame([(buckets,)], "buckets INT").write.mode("overwrite").parquet(f"{state}/layout")
-        RankGraph(None, spark.read.parquet(f"{state}/seeds")).initial_ranks().write.mode(
-            "overwrite").parquet(f"{state}/ranks/iteration=0")
-        _log_progress(spark, state, 0)
-        done = 0
-    names = spark.read.parquet(f"{state}/names")
+        spark.createDataFrame([(buckets,)], "buckets INT").write.mode("overwrite").parquet(f"{built}/layout")
+        RankGraph(None, spark.read.parquet(f"{built}/seeds")).initial_ranks().write.mode(
+            "overwrite").parquet(f"{built}/ranks/iteration=0")
+        _log_progress(spark, state, 0, build)
+    names = spark.read.parquet(f"{built}/names")
     if done >= target:
-        final = spark.read.parquet(f"{state}/ranks/iteration={target}")
+        final = spark.read.parquet(f"{built}/ranks/iteration={target}")
         return RankGraph(None, None, None, names).decode(final), target
-    buckets = spark.read.parquet(f"{state}/layout").first()[0]
-    weights, name = weight_table(spark, f"{state}/weights", buckets)
-    graph = RankGraph(weights, spark.read.parquet(f"{state}/seeds"), name, names)
-    start = spark.read.parquet(f"{state}/ranks/iteration={done}")
+    buckets = spark.read.parquet(f"{built}/layout").first()[0]
+    weights, name = weight_table(spark, f"{built}/weights", buckets)
+    graph = RankGraph(weights, spark.read.parquet(f"{built}/seeds"), name, names)
+    start = spark.read.parquet(f"{built}/ranks/iteration={done}")
     last = target if max_new_iterations is None else min(target, done + max(int(max_new_iterations), 0))
 
     def save(k: int, df: DataFrame) -> DataFrame:
-        path = f"{state}/ranks/iteration={k}"
+        path = f"{built}/ranks/iteration={k}"
         df.write.mode("overwrite").parquet(path)
-        _log_progress(spark, state, k)
+        _log_progress(spark, state, k, build)
         return spark.read.parquet(path)
 
     try:

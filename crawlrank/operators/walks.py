@@ -17,9 +17,12 @@ when no walker is left; nothing is truncated.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -28,22 +31,20 @@ from crawlrank.operators.rank import DEFAULT_ALPHA, DEFAULT_SPLIT, build_graph,
 
 
 def _binomial_draw(seed: int, step: int):
-    """A vectorised Binomial(n, p) draw, seeded by the run, the step and the batch."""
+    """A vectorised Binomial(n, p) draw, seeded by the run, the step and the partition."""
 
     @pandas_udf("long")
-    def draw(n: pd.Series, p: pd.Series) -> pd.Series:
-        import numpy as np
-
-        counts = n.to_numpy(dtype="int64")
-        probs = np.clip(p.to_numpy(dtype="float64"), 0.0, 1.0)
-        rng = np.random.default_rng([seed, step, len(counts), int(counts.sum()) % (1 << 32)])
-        return pd.Series(rng.binomial(counts, probs), dtype="int64")
+    def draw(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        rng = np.random.default_rng([seed, step, TaskContext.get().partitionId()])
+        for n, p in batches:
+            probs = np.clip(p.to_numpy(dtype="float64"), 0.0, 1.0)
+            yield pd.Series(rng.binomial(n.to_numpy(dtype="int64"), probs), dtype="int64")
 
     # Random: evaluated exactly once per row, never duplicated or reordered.
     return draw.asNondeterministic()
 
 
-def approx_pagerank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_ALPHA, *,
+def sampled_rank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_ALPHA, *,
                     seed: int = 20260301, split: int = DEFAULT_SPLIT,
                     max_steps: int = 10_000) -> DataFrame:
     """``node, rank, visits`` estimated from ``walkers`` random walks per node.

@@ -298,11 +298,6 @@ WHERE src <> dst
 """
 
 
-def edges_for_text(spark: SparkSession, base: str) -> DataFrame:
-    """Extracted edges as ``src, dst`` (shard dropped), ready for an edge text export."""
-    return crawl_edges(spark, base).select("src", "dst")
-
-
 def shard_balance(spark: SparkSession, base: str) -> DataFrame:
     """Per shard: current documents, link files and other objects with their bytes."""
     return C.shard_balance(objects(spark, base), shards(spark, base))

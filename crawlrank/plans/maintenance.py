@@ -51,7 +51,7 @@ EDGE_TABLE_UPSERT_SQL = EXTRACT_EDGES_SQL
 
 def current_object_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Build the current-objects table from rows before the cut-off, then merge the rest twice."""
-    maintained = ListingTables(spark, scratch_path(spark, "object-table"))
+    maintained = ListingTables(spark, scratch_path(spark, "object-table"), with_edges=False)
     early, late = split_at(tables.crawl_objects(spark, base), MERGE_CUTOFF)
     maintained.build(early)
     maintained.merge(late, "after-cutoff")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrank.operators import edges as E
 from crawlrank.operators import hosts as H
 from crawlrank.operators import rank as R
-from crawlrank.operators.walks import approx_pagerank
+from crawlrank.operators.walks import sampled_rank
 from crawlrank.plans.crawl import EXTRACT_EDGES_SQL, CRAWL_HOST_GRAPH_SQL, crawl_edges, crawl_host_edges
 from crawlrank.plans.graph import LENIENT_EDGES_SQL, LOOP_FREE_EDGES_SQL, loop_free_edges, page_edges
 from crawlrank.plans.hosts import HOST_GRAPH_SQL, host_edges, host_sql
-from crawlrank.session import scratch_path
+from crawlrank.session import path_exists, publish, scratch_path
 from crawlrank.sources import textio
 
 
@@ -39,12 +40,12 @@ r(i, node, rank) AS (
 def page_ranks(spark: SparkSession, base: str, iterations: int = R.DEFAULT_ITERATIONS,
                alpha: float = R.DEFAULT_ALPHA) -> DataFrame:
     """``node, rank`` of every page in the edge exports (lenient parse)."""
-    return R.pagerank(page_edges(spark, base).select("src", "dst"), iterations, alpha)
+    return R.damped_rank(page_edges(spark, base).select("src", "dst"), iterations, alpha)
 
 
 def host_ranks(spark: SparkSession, base: str) -> DataFrame:
     """``node, rank`` of every host of the host graph, default parameters."""
-    return R.pagerank(host_edges(spark, base), R.DEFAULT_ITERATIONS, R.DEFAULT_ALPHA)
+    return R.damped_rank(host_edges(spark, base), R.DEFAULT_ITERATIONS, R.DEFAULT_ALPHA)
 
 
 PAGE_RANK_SQL = rank_sql(LENIENT_EDGES_SQL, 15, 0.85) + "SELECT node, rank FROM r WHERE i = 15"
@@ -177,7 +178,7 @@ RANK_CONVERGENCE_TRACE_SQL = PAGE_RANK_SQL.replace(
 
 def rank_until_converged(spark: SparkSession, base: str) -> DataFrame:
     """Page ranks iterated until the largest change is below 1e-6 (at most 200 iterations)."""
-    return R.pagerank_until_converged(page_edges(spark, base).select("src", "dst"))
+    return R.damped_rank_until_converged(page_edges(spark, base).select("src", "dst"))
 
 
 def rank_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -190,7 +191,7 @@ def crawl_to_page_ranks(spark: SparkSession, base: str) -> DataFrame:
 
     The ranks are also written as one folder of ``node rank`` lines.
     """
-    ranks = R.pagerank(crawl_edges(spark, base).select("src", "dst"))
+    ranks = R.damped_rank(crawl_edges(spark, base).select("src", "dst"))
     textio.write_ranks(ranks, scratch_path(spark, "crawl-page-ranks"))
     return ranks
 
@@ -210,7 +211,7 @@ def crawl_text_to_page_ranks(spark: SparkSession, base: str) -> DataFrame:
 
 def crawl_to_host_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Ranks of hosts of the current crawl's cross-host graph."""
-    return R.pagerank(crawl_host_edges(spark, base))
+    return R.damped_rank(crawl_host_edges(spark, base))
 
 
 
@@ -220,19 +221,24 @@ def resumable_page_rank_job(spark: SparkSession, edges: DataFrame, state: str, o
     """The page rank job with its state saved under ``state`` after every iteration.
 
     Run it again with the same arguments after a stop and it resumes after the
-    last finished iteration. The ``node rank`` folder at ``output`` is written
-    once, when the last iteration is done; a run that finds it complete does
-    not write it again. Returns the final ranks, or None while unfinished.
+    last finished iteration. The ``node rank`` lines are written beside
+    ``output`` and get its name once they are complete, so a stop never leaves a
+    part of them there. A folder that this job did not write is not touched:
+    finding one raises. Returns the final ranks, or None while unfinished.
     """
-    ranks, _ = R.pagerank_resumable(edges, state, iterations, alpha,
+    ranks, _ = R.resumable_rank(edges, state, iterations, alpha,
                                     max_new_iterations=max_new_iterations)
     if ranks is None:
         return None
-    try:
-        textio.write_ranks(ranks, output)
-    except AnalysisException as err:
-        if "already exists" not in str(err).lower() and "PATH_ALREADY_EXISTS" not in str(err):
-            raise
+    started = f"{state}/output-started"
+    if path_exists(spark, output):
+        if not path_exists(spark, started):
+            raise FileExistsError(output)
+        return ranks
+    unfinished = f"{output.rstrip('/')}-unfinished-{uuid.uuid4().hex}"
+    textio.write_ranks(ranks, unfinished)
+    spark.createDataFrame([(output,)], "path STRING").write.mode("append").parquet(started)
+    publish(spark, unfinished, output)
     return ranks
 
 
@@ -251,7 +257,7 @@ RANK_RESTARTABLE_SQL = PAGE_RANK_SQL
 
 def approx_page_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Page ranks estimated from 16 random walks per page (see ``operators.walks``)."""
-    return approx_pagerank(page_edges(spark, base).select("src", "dst"), walkers=16)
+    return sampled_rank(page_edges(spark, base).select("src", "dst"), walkers=16)
 
 
 def host_rank_report(spark: SparkSession, base: str) -> DataFrame:

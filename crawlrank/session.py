@@ -33,3 +33,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the checkpoint folder for one run's output."""
     return f"{checkpoint_root(spark)}/crawlrank/{name}-{uuid.uuid4().hex}"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    files, found = _hadoop_path(spark, path)
+    return files.exists(found)
+
+
+def file_names(spark: SparkSession, path: str, at_least: int) -> list[str]:
+    """All file paths below a folder if it holds more than ``at_least`` files, else none."""
+    files, found = _hadoop_path(spark, path)
+    if files.getContentSummary(found).getFileCount() <= at_least:
+        return []
+    names, listed = [], files.listFiles(found, True)
+    while listed.hasNext():
+        names.append(listed.next().getPath().toString())
+    return names
+
+
+def publish(spark: SparkSession, finished: str, path: str) -> None:
+    """Give a finished folder its final name; fails if that exists."""
+    files, source = _hadoop_path(spark, finished)
+    target = _hadoop_path(spark, path)[1]
+    if files.exists(target) or not files.rename(source, target):
+        raise FileExistsError(path)

@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crawlrank.session import path_exists
+
 COMMITS_SCHEMA = "version INT, batch STRING, base BOOLEAN"
 
 
@@ -46,10 +47,9 @@ class SnapshotTable:
     path: str
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/_commits")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.path}/_commits"):
             return self.spark.createDataFrame([], COMMITS_SCHEMA)
+        return self.spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.path}/_commits")
 
     def status(self, batch: str | None = None) -> Status:
         """Latest version, latest base, versions since it, and whether ``batch`` is logged.

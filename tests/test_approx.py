@@ -78,8 +78,8 @@ def test_rank_until_converged_matches_fixed_count_run(spark, sample):
     k = got[0].iterations
     assert all(r.iterations == k for r in got) and 1 <= k <= 200
     edges = graph.page_edges(spark, sample).select("src", "dst")
-    last = {r.node: r.rank for r in R.pagerank(edges, k).collect()}
-    before = {r.node: r.rank for r in R.pagerank(edges, k - 1).collect()}
+    last = {r.node: r.rank for r in R.damped_rank(edges, k).collect()}
+    before = {r.node: r.rank for r in R.damped_rank(edges, k - 1).collect()}
     assert {r.node: r.rank for r in got} == pytest.approx(last, rel=1e-9)
     nodes = set(last) | set(before)
     assert max(abs(last.get(v, 0.0) - before.get(v, 0.0)) for v in nodes) < 1e-6

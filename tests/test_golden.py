@@ -194,20 +194,20 @@ def edges_of(spark, text):
 
 @pytest.mark.parametrize("text,iterations,alpha,want", RANK_CASES)
 def test_rank_cases(spark, text, iterations, alpha, want):
-    got = {r.node: round(r.rank, 6) for r in R.pagerank(edges_of(spark, text), iterations, alpha).collect()}
+    got = {r.node: round(r.rank, 6) for r in R.damped_rank(edges_of(spark, text), iterations, alpha).collect()}
     assert got == pytest.approx(want, abs=1e-6)
 
 
 @pytest.mark.parametrize("text,iterations,alpha,want", RANK_CASES[:8])
 def test_rank_salted_sources_match(spark, text, iterations, alpha, want):
     """Cutting every source into one bucket per target changes nothing."""
-    got = {r.node: round(r.rank, 6) for r in R.pagerank(edges_of(spark, text), iterations, alpha, split=1).collect()}
+    got = {r.node: round(r.rank, 6) for r in R.damped_rank(edges_of(spark, text), iterations, alpha, split=1).collect()}
     assert got == pytest.approx(want, abs=1e-6)
 
 
 def test_alpha_outside_unit_interval_is_rejected(spark):
     with pytest.raises(ValueError):
-        R.pagerank(edges_of(spark, "AB"), 1, 1.5)
+        R.damped_rank(edges_of(spark, "AB"), 1, 1.5)
 
 
 def test_rank_line_parts(spark):

@@ -13,6 +13,7 @@ from conftest import rows_of, same_bag
 from crawlrank.operators import crawl as C
 from crawlrank.operators import rank as R
 from crawlrank.plans import jobs, maintenance
+from crawlrank.plans import ranks
 from crawlrank.sources import list_objects, read_link_files, textio
 from crawlrank.streaming import jobs as streams
 from crawlrank.streaming.maintained import ListingTables
@@ -78,7 +79,8 @@ def test_store_exports_read_whole_files(spark, scratch):
             os.makedirs(os.path.dirname(path), exist_ok=True)
             with open(path, "w", encoding="utf-8", newline="") as f:
                 f.write(content)
-    os.makedirs(f"{roots[2]}/docs", exist_ok=True)
+    for root in (roots[0], f"{roots[2]}/docs"):
+        os.makedirs(root, exist_ok=True)
     merged = jobs.merged_edge_export(spark, roots, f"{scratch}/merged")
     want = sorted((s, d) for k, c, es in OBJECTS if k.startswith("links/") for s, d in es)
     assert sorted((r.src, r.dst) for r in merged.collect()) == want
@@ -178,11 +180,50 @@ def test_in_degree_stream_counts_each_line_once(spark, scratch):
 def test_resumable_rank_equals_uninterrupted(spark, scratch):
     edges = spark.createDataFrame([(p[0], p[1]) for p in "AB AC BA CA CD DD".split()], "src string, dst string")
     state = f"{scratch}/state"
-    ranks, k = R.pagerank_resumable(edges, state, 15, max_new_iterations=4)
+    ranks, k = R.resumable_rank(edges, state, 15, max_new_iterations=4)
     assert ranks is None and k == 4
-    ranks, k = R.pagerank_resumable(edges, state, 15, max_new_iterations=0)
+    ranks, k = R.resumable_rank(edges, state, 15, max_new_iterations=0)
     assert ranks is None and k == 4
-    ranks, k = R.pagerank_resumable(edges, state, 15)
+    ranks, k = R.resumable_rank(edges, state, 15)
     assert k == 15
-    want = {r.node: r.rank for r in R.pagerank(edges, 15).collect()}
+    want = {r.node: r.rank for r in R.damped_rank(edges, 15).collect()}
     assert {r.node: r.rank for r in ranks.collect()} == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize("name", ["_b", ".c", "sub/_d"])
+def test_export_fails_rather_than_leave_out_edges(spark, scratch, name):
+    write_text(f"{scratch}/shard/links", ["u", "v"])
+    with pytest.raises(FileNotFoundError):
+        read_link_files(spark, [f"{scratch}/shard", f"{scratch}/mistyped"])
+    os.makedirs(os.path.dirname(f"{scratch}/shard/links/{name}"), exist_ok=True)
+    with open(f"{scratch}/shard/links/{name}", "w", encoding="utf-8") as f:
+        f.write("x\ny")
+    with pytest.raises(ValueError, match=name.replace(".", "[.]")):
+        read_link_files(spark, [f"{scratch}/shard"])
+
+
+@pytest.mark.parametrize("stopped", ["_log_progress", "write_ranks", "publish"])
+def test_restart_after_a_stop_at_any_write(spark, scratch, monkeypatch, stopped):
+    edges = spark.createDataFrame([(p[0], p[1]) for p in "AB AC BA CA CD DD".split()], "src string, dst string")
+    job = lambda: ranks.resumable_page_rank_job(spark, edges, f"{scratch}/state", f"{scratch}/out", 3)
+    owner = {"_log_progress": R, "write_ranks": ranks.textio, "publish": ranks}[stopped]
+
+    def stop(*_args, **_kw):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(owner, stopped, stop)
+        with pytest.raises(KeyboardInterrupt):
+            job()
+    assert not os.path.exists(f"{scratch}/out")
+    job()
+    job()
+    want = {r.node: r.rank for r in R.damped_rank(edges, 3).collect()}
+    assert {r.node: r.rank for r in ranks.textio.read_ranks(spark, f"{scratch}/out").collect()} == pytest.approx(want)
+
+
+def test_a_foreign_output_folder_is_not_touched(spark, scratch):
+    edges = spark.createDataFrame([("A", "B")], "src string, dst string")
+    write_text(f"{scratch}/out", ["mine"])
+    with pytest.raises(FileExistsError):
+        ranks.resumable_page_rank_job(spark, edges, f"{scratch}/state", f"{scratch}/out", 1)

@@ -21,7 +21,7 @@ def random_edges(seed: int, nodes: int = 12, edges: int = 40, sinks: bool = True
 
 def ranks_of(spark, pairs, iterations=3, alpha=0.85, **kw):
     df = spark.createDataFrame(pairs, "src string, dst string")
-    return {r.node: r.rank for r in R.pagerank(df, iterations, alpha, **kw).collect()}
+    return {r.node: r.rank for r in R.damped_rank(df, iterations, alpha, **kw).collect()}
 
 
 def brute_force(pairs, iterations, alpha):

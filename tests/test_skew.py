@@ -6,9 +6,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crawlrank.operators import crawl as C
 from crawlrank.operators import edges as E
+from crawlrank.operators import rank as R
 from test_golden import listing_df
 
 
@@ -27,7 +29,7 @@ def hot_listing(spark, n=900, seed=3):
 
 def test_out_of_order_versions_on_a_hot_object(spark):
     rows = hot_listing(spark)
-    got = sorted(r.version_id for r in C.out_of_order_versions(listing_df(spark, rows), chunks=5).collect())
+    got = sorted(r.version_id for r in C.out_of_order_versions(listing_df(spark, rows), chunk_seconds=600).collect())
     by_object = {}
     for r in rows:
         by_object.setdefault((r[1], r[2]), []).append(r)
@@ -58,26 +60,51 @@ def test_degrees_with_a_hub_target_and_a_huge_source(spark):
     assert "hub" in sinks and "hub-src" not in sinks
 
 
-def test_edge_votes_split_heavy_sources_the_same(spark):
-    from crawlrank.operators import rank as R
-
+def test_edge_votes_of_a_heavy_source(spark):
     pairs = [("hub", f"t{i % 40}") for i in range(120)] + [("a", "b"), ("a", "c"), ("b", "a"), ("x", "x")]
     df = spark.createDataFrame([(i, s, d) for i, (s, d) in enumerate(pairs)], "line_no long, src string, dst string")
-    plain = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df).collect())
-    split = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect())
-    assert plain == split and len(plain) == len(pairs) - 1
-    assert dict((n, v) for _, n, v in plain)["t0"] == pytest.approx(1 / 120)
-
-
-def test_heavy_key_fallback_above_the_broadcast_limit(spark, monkeypatch):
-    """With the broadcast limit at zero, heavy keys go through shuffle joins; results match."""
-    from crawlrank.operators import rank as R
-
-    pairs = [("hub", f"t{i % 30}") for i in range(90)] + [("a", "b"), ("a", "c"), ("b", "a"), ("t1", "hub")]
-    df = spark.createDataFrame([(i, s, d) for i, (s, d) in enumerate(pairs)], "line_no long, src string, dst string")
-    edges = df.select("src", "dst")
-    want = {r.node: r.rank for r in R.pagerank(edges, 3, split=1).collect()}
-    votes = sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect())
-    monkeypatch.setattr(R, "MAX_BROADCAST_HEAVY", 0)
-    assert {r.node: r.rank for r in R.pagerank(edges, 3, split=1).collect()} == pytest.approx(want, rel=1e-12)
-    assert sorted((r.line_no, r.node, r.vote) for r in R.edge_votes(df, split=2).collect()) == votes
+    votes = {r.line_no: (r.node, r.vote) for r in R.edge_votes(df).collect()}
+    assert len(votes) == len(pairs) - 1
+    assert votes[0] == ("t0", pytest.approx(1 / 120)) and votes[120] == ("b", 0.5)
+
+
+def test_ranks_do_not_depend_on_salts_and_buckets(spark, monkeypatch):
+    """Many heavy sources, and more buckets than the session has shuffle partitions."""
+    pairs = [(f"hub{i % 9}", f"t{i % 31}") for i in range(300)] + [("a", "b"), ("a", "c"), ("b", "a"), ("t1", "hub0")]
+    edges = spark.createDataFrame(pairs, "src string, dst string")
+    want = {r.node: r.rank for r in R.damped_rank(edges, 3).collect()}
+    monkeypatch.setattr(R, "NODES_PER_BUCKET", 3)
+    buckets = R.partitions_for(edges, edges.select("dst").distinct(), None)
+    assert buckets > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r.node: r.rank for r in R.damped_rank(edges, 3, split=1).collect()} == pytest.approx(want, rel=1e-12)
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_out_of_order_versions_do_not_depend_on_the_plan(spark, reuse):
+    """300,000 made-up versions, half of them of one object, cached and with shuffles reused or not."""
+    ids = spark.range(300_000).select(
+        F.col("id").cast("string").alias("version_id"), F.lit(0).alias("shard"),
+        F.when(F.col("id") % 2 == 0, "links/hot").otherwise(F.concat(F.lit("links/"), F.col("id") % 997)).alias("key"),
+        F.timestamp_seconds(F.lit(1_772_000_000) + F.col("id") * 7919 % 2_000_000).alias("last_modified"),
+        F.timestamp_seconds(F.lit(1_772_000_000) + F.col("id") * 7919 % 2_000_000 + F.col("id") * 31 % 5000).alias("ingested_at"),
+        F.lit(False).alias("deleted"),
+    ).cache()
+    newest, want = {}, 0
+    for r in sorted(ids.select("key", F.unix_seconds("last_modified").alias("m"), F.unix_seconds("ingested_at").alias("i")).collect(), key=lambda r: (-r.m, -r.i)):
+        same, before = newest.get(r.key, (None, None)), None
+        if same[0] is not None:
+            before = same[0][1] if same[0][0] == r.m else min(same[0][1], same[0][2])
+        want += before is not None and r.i > before
+        if same[0] is None:
+            newest[r.key] = ((r.m, float("inf"), r.i), None)
+        elif same[0][0] == r.m:
+            newest[r.key] = ((r.m, same[0][1], min(same[0][2], r.i)), None)
+        else:
+            newest[r.key] = ((r.m, before, r.i), None)
+    was = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        assert C.out_of_order_versions(ids).count() == want > 1000
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", was)
+        ids.unpersist()

@@ -160,7 +160,8 @@ def judge_quality(documents: DataFrame, labels: DataFrame, steady_bytes: int = 2
     input columns of these names are replaced.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    model = fit_language_model(documents.join(trusted, "doc_id", "left_semi").select(F.col("text").cast("string")))
+    labelled = documents.join(trusted.hint("merge"), "doc_id", "left_semi")
+    model = fit_language_model(labelled.select(F.col("text").cast("string")))
     scores = score_perplexity(documents.select("doc_id", "lang", "text"), model)
     scores = stored(scores.select("doc_id", "lang", F.octet_length("text").alias("n_bytes"), "perplexity"), "perplexity")
     # One row per language that has trusted text: far below any broadcast limit.

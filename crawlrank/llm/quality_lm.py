@@ -138,7 +138,8 @@ def language_limits(scores: DataFrame, trusted: DataFrame, steady_bytes: int) ->
     """
     known = scores.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     usual = known.groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("usual"))
-    steady = known.join(usual, "lang").withColumn("level", _steady_level(steady_bytes))
+    # One row per language; a language may hold most texts, so these are not dealt by it.
+    steady = known.join(F.broadcast(usual), "lang").withColumn("level", _steady_level(steady_bytes))
     tail = steady.groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx("level", 0.99, 10_000).alias("tail"))
     return tail.select("lang", "usual", (2 * F.col("tail") - F.col("usual")).alias("limit"))
 

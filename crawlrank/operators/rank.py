@@ -246,11 +246,14 @@ def active_sources(ranks: DataFrame, value: F.Column, name: str) -> DataFrame:
     )
 
 
-def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA, *,
+              compare: bool = False) -> DataFrame:
     """One damped iteration: ``node, rank, n_salt, out_degree`` in, the same out.
 
     Each source's share ``rank / out_degree`` goes to every salt bucket of it;
-    an edge votes ``share * multiplicity`` for its target.
+    an edge votes ``share * multiplicity`` for its target. With ``compare`` the
+    new vector also has ``previous``, each node's rank before (0 if it had none),
+    so changes are read off it without another shuffle.
     """
     alpha = check_alpha(alpha)
     active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share")
@@ -259,8 +262,11 @@ def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA)
         (F.col("share") * F.col("mult")).alias("vote"),
         F.lit(None).cast("int").alias("n_salt"),
         F.lit(None).cast("long").alias("out_degree"),
+        F.lit(0.0).alias("previous"),
     )
-    zeros = graph.seeds.select("node", F.lit(0.0).alias("vote"), "n_salt", "out_degree")
+    # Every vector holds all sources, so the previous one can stand in for the seeds.
+    sources, before = (ranks, F.col("rank")) if compare else (graph.seeds, F.lit(0.0))
+    zeros = sources.select("node", F.lit(0.0).alias("vote"), "n_salt", "out_degree", before.alias("previous"))
     return (
         votes.unionByName(zeros)
         .groupBy("node")
@@ -268,6 +274,7 @@ def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA)
             (F.sum("vote") * F.lit(alpha) + F.lit(1.0 - alpha)).alias("rank"),
             F.max("n_salt").alias("n_salt"),
             F.max("out_degree").alias("out_degree"),
+            *([F.max("previous").alias("previous")] if compare else []),
         )
     )
 
@@ -294,13 +301,15 @@ def iterate(graph: RankGraph, iterations: int = DEFAULT_ITERATIONS, alpha: float
             *, start: DataFrame | None = None, first: int = 1,
             on_iteration: IterationHook | None = None,
             stop: Callable[[int, DataFrame, DataFrame], bool] | None = None,
-            save: Callable[[int, DataFrame], DataFrame] | None = None) -> tuple[DataFrame, int]:
+            save: Callable[[int, DataFrame], DataFrame] | None = None,
+            compare: bool = False) -> tuple[DataFrame, int]:
     """Run iterations ``first .. iterations`` from ``start`` (default: the seeds).
 
     Each new vector is cut from its lineage by ``save`` (default: a reliable
     checkpoint). ``on_iteration(k, previous, current)`` sees every pair of
-    vectors; ``stop`` may end the loop early. Returns the last vector and the
-    number of the last iteration run.
+    vectors; ``stop`` may end the loop early. With ``compare`` each vector also
+    carries the ranks before it (see ``rank_step``). Returns the last vector and
+    the number of the last iteration run.
     """
     alpha = check_alpha(alpha)
     ranks = start if start is not None else graph.initial_ranks()
@@ -312,7 +321,7 @@ def iterate(graph: RankGraph, iterations: int = DEFAULT_ITERATIONS, alpha: float
             return df.checkpoint(eager=True)
 
     for k in range(first, iterations + 1):
-        nxt = save(k, rank_step(graph, ranks, alpha))
+        nxt = save(k, rank_step(graph, ranks, alpha, compare=compare))
         if on_iteration is not None:
             on_iteration(k, ranks, nxt)
         last = k
@@ -335,18 +344,9 @@ def damped_rank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, alpha: f
     return graph.decode(ranks)
 
 
-def change_between(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """``node, delta``: rank change per node over the union of both vectors.
-
-    A node missing from one vector counts as rank 0 there. Built as a union and
-    one grouping rather than a full outer join.
-    """
-    return (
-        current.select("node", F.col("rank").alias("d"))
-        .unionByName(previous.select("node", (-F.col("rank")).alias("d")))
-        .groupBy("node")
-        .agg(F.abs(F.sum("d")).alias("delta"))
-    )
+def rank_change() -> F.Column:
+    """How far a node's rank moved, in a vector made with ``compare``."""
+    return F.abs(F.col("rank") - F.col("previous"))
 
 
 def mass_trace(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,
@@ -393,18 +393,17 @@ def convergence_trace(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS,
     graph = build_graph(edges, split=split)
     rows: list[DataFrame] = []
 
-    def record(k: int, previous: DataFrame, current: DataFrame) -> None:
+    def record(k: int, _previous: DataFrame, current: DataFrame) -> None:
         rows.append(
-            change_between(previous, current)
-            .agg(
-                F.coalesce(F.sum("delta"), F.lit(0.0)).alias("l1_change"),
-                F.coalesce(F.max("delta"), F.lit(0.0)).alias("max_change"),
+            current.agg(
+                F.coalesce(F.sum(rank_change()), F.lit(0.0)).alias("l1_change"),
+                F.coalesce(F.max(rank_change()), F.lit(0.0)).alias("max_change"),
             )
             .select(F.lit(k).cast("int").alias("iteration"), "l1_change", "max_change")
         )
 
     try:
-        iterate(graph, iterations, alpha, on_iteration=record)
+        iterate(graph, iterations, alpha, on_iteration=record, compare=True)
     finally:
         graph.release()
     return _stack(rows, edges, "iteration INT, l1_change DOUBLE, max_change DOUBLE")
@@ -427,12 +426,12 @@ def damped_rank_until_converged(edges: DataFrame, tolerance: float = 1e-6, max_i
     alpha = check_alpha(alpha)
     graph = build_graph(edges, split=split)
 
-    def converged(_k: int, previous: DataFrame, current: DataFrame) -> bool:
-        biggest = change_between(previous, current).agg(F.max("delta")).first()[0]
+    def converged(_k: int, _previous: DataFrame, current: DataFrame) -> bool:
+        biggest = current.agg(F.max(rank_change())).first()[0]
         return biggest is None or biggest < tolerance
 
     try:
-        ranks, last = iterate(graph, max_iterations, alpha, stop=converged)
+        ranks, last = iterate(graph, max_iterations, alpha, stop=converged, compare=True)
     finally:
         graph.release()
     return graph.decode(ranks).select("node", "rank", F.lit(max(last, 0)).cast("int").alias("iterations"))

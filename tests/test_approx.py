@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlrank.operators import rank as R
+from crawlrank.operators.walks import sampled_rank
 from crawlrank.plans import crawl, graph, hosts, ranks
 
 
@@ -93,3 +94,27 @@ def test_walk_ranks_track_exact_ranks(spark, data_dir):
     top = sorted(exact, key=lambda v: -exact[v])[:5]
     for v in top:
         assert math.isclose(approx[v], exact[v], rel_tol=0.25)
+
+
+def test_walk_ranks_stay_within_their_error_bound(spark, sample):
+    """Five standard errors, with the rank after many iterations as the truth."""
+    edges = graph.page_edges(spark, sample).select("src", "dst")
+    exact = {r.node: r.rank for r in R.damped_rank(edges, 60).collect()}
+    got = sampled_rank(edges, walkers=16).collect()
+    assert {r.node for r in got} == set(exact)
+    for r in got:
+        assert abs(r.rank - exact[r.node]) <= 5 * r.rank / math.sqrt(r.visits)
+    assert sum(r.rank for r in got) == pytest.approx(sum(exact.values()), rel=0.02)
+
+
+@pytest.mark.parametrize("split", [100_000, 7000])
+def test_walks_draw_independently_for_each_edge(spark, split):
+    """One hub, 40,000 targets, half a walker for each: about half of every part is reached."""
+    n = 40_000
+    edges = spark.range(n).select(F.lit("hub").alias("src"), F.concat(F.lit("t"), "id").alias("dst"))
+    reached = {int(r.node[1:]) for r in sampled_rank(edges, walkers=n, alpha=0.5, split=split).where(f"visits > {n}").collect()
+               if r.node != "hub"}
+    for start in range(0, n, 10_000):
+        assert abs(len(reached & set(range(start, start + 10_000))) - 5000) < 250
+    both = sum(1 for i in range(0, n, 2) if i in reached and i + 1 in reached)
+    assert abs(both - n / 8) < 350

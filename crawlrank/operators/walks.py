@@ -11,7 +11,7 @@ share of the walkers on its source, rounded up or down at random so that the
 mean stays exact. The random number is a hash of the edge and the step, so edges
 draw independently and a task that runs again draws the same. A step reads the
 bucketed edges once, meets them with the walkers still under way, and sums per
-target with a map-side aggregate. The loop ends when no walker is left.
+target with a map-side aggregate. The loop ends when hardly any walker is left.
 
 Nodes are 64-bit hashes of their names until the end. Among ten billion nodes a
 few pairs may share a hash and then also their visits, which an estimate bears.
@@ -36,11 +36,12 @@ def _uniform(*values: Column) -> Column:
 
 def sampled_rank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_ALPHA, *,
                  seed: int = 20260301, split: int = DEFAULT_SPLIT,
-                 max_steps: int = 10_000) -> DataFrame:
+                 tolerance: float = 0.01, max_steps: int = 10_000) -> DataFrame:
     """``node, rank, visits`` estimated from ``walkers`` random walks per node.
 
     The relative standard error of a node's estimate is at most about
-    ``1 / sqrt(visits)``.
+    ``1 / sqrt(visits)``. Walks end early once all those under way can add no
+    more than the share ``tolerance`` to the visits so far; 0 walks them all out.
     """
     alpha = check_alpha(alpha)
     if walkers < 1:
@@ -70,6 +71,7 @@ def sampled_rank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_ALP
     any_cut = not cut.isEmpty()
     walking = sources.select("src", F.lit(walkers).cast("long").alias("c"))
     arrived: list[str] = []
+    n_visits = walkers * sources.count()
     try:
         for step in range(1, max_steps + 1):
             if any_cut:
@@ -83,7 +85,10 @@ def sampled_rank(edges: DataFrame, walkers: int = 16, alpha: float = DEFAULT_ALP
             arrived.append(f"{root}/step-{step}")
             moved.where(F.col("c") > 0).groupBy("node").agg(F.sum("c").alias("c")).write.parquet(arrived[-1])
             walking = spark.read.schema(COUNTS).parquet(arrived[-1]).withColumnRenamed("node", "src")
-            if walking.isEmpty():
+            under_way = walking.agg(F.sum("c")).first()[0] or 0
+            n_visits += under_way
+            # A walk makes alpha / (1 - alpha) more visits at most, on average.
+            if under_way * alpha <= tolerance * (1.0 - alpha) * n_visits:
                 break
         else:
             raise RuntimeError(f"walks did not end within {max_steps} steps")

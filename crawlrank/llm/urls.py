@@ -3,8 +3,9 @@
 A host's reputation is the rate of bad pages among its labelled ones, shrunk by
 beta-binomial priors: the suffix (last label) is shrunk towards the whole crawl,
 the registered domain (last two labels) towards its suffix and the host towards
-its domain. How strongly each level is shrunk is estimated from how much the
-rates of its groups differ beyond chance. A host is blocked when the lower
+its domain. A host's own pages are left out of the levels above it, so that no
+page counts twice. How strongly each level is shrunk is estimated from how much
+the rates of its groups differ beyond chance. A host is blocked when the lower
 bound of its posterior rate lies above a limit, so a few bad pages alone never
 block one. Everything is Spark expressions, grouped with partial aggregation.
 """
@@ -84,21 +85,27 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
         .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
         .select(*(c.alias(f"level_{i}") for i, c in enumerate(levels)), "host", "n", "bad")
     )
-    top = hosts.groupBy("level_0").agg((F.sum("bad") / F.sum("n")).alias("rate"))
-    rates = top
+    totals = hosts.groupBy("level_0").agg(F.sum("n").alias("n_0"), F.sum("bad").alias("bad_0"))
+    strengths = []
     for i in (1, 2):
         groups = hosts.groupBy(f"level_{i - 1}", f"level_{i}").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        s = _strength(groups)
-        shrunk = (F.col("bad") + s * F.col("rate")) / (F.col("n") + s)
-        rates = groups.join(rates, f"level_{i - 1}").select(f"level_{i}", shrunk.alias("rate"))
+        strengths.append(_strength(groups))
+        groups = groups.withColumnsRenamed({"n": f"n_{i}", "bad": f"bad_{i}"})
+        totals = groups.join(totals, f"level_{i - 1}").drop(f"level_{i - 1}")
+
+    def of_others(i: int) -> tuple[Column, Column]:
+        return F.col(f"bad_{i}") - F.col("bad"), F.col(f"n_{i}") - F.col("n")
+
+    bad, n = of_others(0)
+    prior = (bad + 0.5) / (n + 1)
+    for i, s in enumerate(strengths, 1):
+        bad, n = of_others(i)
+        prior = (bad + s * prior) / (n + s)
     s = _strength(hosts)
-    a = F.col("bad") + s * F.col("prior")
     total = F.col("n") + s
-    mean = a / total
-    return (
-        hosts.join(rates.withColumnRenamed("rate", "prior"), "level_2")
-        .select("host", "n", "bad", mean.alias("rate"), (mean - z * F.sqrt(mean * (1 - mean) / (total + 1))).alias("rate_low"))
-    )
+    judged = hosts.join(totals, "level_2").select("host", "n", "bad", ((F.col("bad") + s * prior) / total).alias("rate"))
+    rate = F.col("rate")
+    return judged.withColumn("rate_low", rate - z * F.sqrt(rate * (1 - rate) / (total + 1)))
 
 
 def filter_urls(

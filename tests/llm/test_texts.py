@@ -72,6 +72,8 @@ def test_host_reputation_needs_evidence(spark):
     assert [h for h in hosts if got[h]["rate_low"] > 0.5] == ["bad.a.com"]
     assert got["one.d.com"]["rate"] < 1
     assert got["ok.c.org"]["rate"] < got["good.b.com"]["rate"] + 0.05
+    alone = urls.host_reputation(spark.createDataFrame([("one.d.com", 1)], "host string, bad int")).first()
+    assert alone["rate_low"] < 0.5
 
 
 def plain_rules(text):

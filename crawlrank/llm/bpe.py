@@ -31,6 +31,9 @@ SHORT_WORD = 200
 #: Encoded words that a task remembers before it starts over.
 REMEMBERED = 250_000
 
+#: Rows whose ids or texts a task holds as Python objects at once.
+ROWS_AT_ONCE = 200
+
 
 def byte_symbols() -> list[str]:
     """A printable character for each byte: itself where printable, else the next from U+0100 on."""
@@ -180,6 +183,13 @@ def read_codec(path: str) -> Codec:
         return Codec(file.read())
 
 
+def _slices(batches: Iterable[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows, few at a time, so that a batch's results need not fit in memory together."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
+
+
 def encode_documents(documents: DataFrame, codec: Codec) -> DataFrame:
     """``documents`` with ``token_ids``, the ids of each row's ``text``.
 
@@ -190,7 +200,7 @@ def encode_documents(documents: DataFrame, codec: Codec) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in _slices(batches):
             yield texts.map(encoder.value.encode, na_action=None)
 
     return documents.withColumn("token_ids", token_ids(F.col("text").cast("string")))
@@ -202,7 +212,7 @@ def decode_documents(encoded: DataFrame, codec: Codec) -> DataFrame:
 
     @F.pandas_udf("string")
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
+        for rows in _slices(batches):
             yield rows.map(lambda ids: "" if ids is None else decoder.value.decode(ids.tolist()), na_action=None)
 
     return encoded.withColumn("decoded", decoded("token_ids"))

@@ -160,3 +160,13 @@ def test_tokens_of_documents(spark):
     assert sorted(r["n_tokens"] for r in rows) == [0, 0, 1, 3]
     first = next(r for r in rows if r["doc_id"] == 1)
     assert (first["ids_sha256"], first["decoded_sha256"]) == (sha(" ".join(map(str, ids))), sha(codec.decode(ids)))
+
+
+def test_many_documents_keep_their_own_tokens(spark):
+    codec = bpe.read_codec(tokenizer_path())
+    df = spark.range(0, 1500, 1, 2).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.col("id").cast("string")).alias("text"))
+    rows = bpe.decode_documents(bpe.encode_documents(df, codec), codec).collect()
+    assert len(rows) == 1500
+    for r in rows:
+        ids = codec.encode(f"text {r['doc_id']}")
+        assert (r["token_ids"], r["decoded"]) == (ids, codec.decode(ids))

@@ -49,19 +49,18 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[St
         values = rolling.BYTE_VALUES[data[offsets[a] : offsets[b]]]
         if len(values) < depth:
             continue
-        digits = rolling.least(rolling.grams(values, short), width)
+        runs = rolling.grams(values, short)
+        digits = rolling.least(runs, width)
         whole = rolling.grams(values, depth)
         ends = np.repeat(offsets[a + 1 : b + 1] - offsets[a], np.diff(offsets[a : b + 1]))
         valid = np.arange(depth, len(values) + 1) <= ends[: len(whole)]
         changes = np.r_[True, digits[1:] != digits[:-1]]
         changes[1:] |= valid[1:] != valid[:-1]
+        # Periodic text meets its least run again and again. A stretch ends with each, so equal
+        # suffixes never share one, and its first and last suffix cover it.
+        changes[1:] |= runs[: len(digits) - 1] == digits[:-1]
         starts = np.flatnonzero(changes)
         stops = np.r_[starts[1:], len(whole)]
-        # Periodic text has long stretches: cut, the first and last suffix still cover each.
-        long = np.flatnonzero(stops - starts > width)
-        more = [np.arange(starts[i] + width, stops[i], width) for i in long]
-        starts = np.sort(np.concatenate([starts, *more]))
-        stops = np.r_[starts[1:], len(whole)]
         starts, stops = starts[valid[starts]], stops[valid[starts]]
         second = rolling.mixed(whole[starts] * rolling.BASE + (whole[stops - 1] ^ (stops - starts).astype(np.uint64)))
         yield Stretches(int(offsets[a]), starts, stops, digits[starts], second, whole)

@@ -92,6 +92,14 @@ def test_strings_equal_a_plain_search(spark, small_chunks, depth):
     assert {r[0]: tuple(r[1:]) for r in got} == strings(rows, depth)
 
 
+def test_strings_repeated_only_within_their_own_text(spark):
+    words = ["x", "ab ", "Moon ", "several ", "one two three four five ", "a" * 50 + "é "]
+    sizes = [201, 230, 290, 367, 368, 420]
+    rows = [(i, (f"{i}{w}" * 400)[: sizes[i]]) for i, w in enumerate(words)]
+    got = string_digests(remove_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string"))).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == strings(rows, 200)
+
+
 def test_lengths_double_up_to_the_window():
     assert lengths(13) == [7, 13]
     assert lengths(50) == [7, 13, 25, 50]

@@ -7,7 +7,8 @@ its domain. A host's own pages are left out of the levels above it, so that no
 page counts twice. How strongly each level is shrunk is estimated from how much
 the rates of its groups differ beyond chance. A host is blocked when the lower
 bound of its posterior rate lies above a limit, so a few bad pages alone never
-block one. Everything is Spark expressions, grouped with partial aggregation.
+block one. A host without labelled pages has the rate of its domain, or where
+that has none either, of its suffix or the whole crawl. Everything is Spark expressions, grouped with partial aggregation.
 """
 
 from __future__ import annotations
@@ -58,7 +59,7 @@ def _levels(host: Column) -> list[Column]:
 
 def _strength(groups: DataFrame) -> float:
     """Prior strength of a level by moments: how many labelled pages the parent's rate is worth."""
-    totals = groups.agg(
+    totals = groups.where("n > 0").agg(
         F.sum("n").alias("n"),
         F.count("*").alias("groups"),
         (F.sum("bad") / F.sum("n")).alias("rate"),
@@ -71,41 +72,38 @@ def _strength(groups: DataFrame) -> float:
     return min(max(spread / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 1.645, others: DataFrame | None = None) -> DataFrame:
     """``host``, ``n``, ``bad``, ``rate`` and ``rate_low`` from ``outcomes`` (``host, bad``: 1 or 0).
 
     ``rate`` is the posterior mean of the rate of bad pages, ``rate_low`` lies
-    ``z`` posterior deviations below it. Outcomes that are null are left out;
-    without any outcome there is no row.
+    ``z`` posterior deviations below it; these include how unsure the rates of
+    the levels above are. Outcomes that are null are left out. Hosts have a row
+    if they have an outcome or stand in ``others`` (``host``).
     """
     levels = _levels(F.col("host"))
+    counted = outcomes.where("bad is not null").select("host", F.lit(1).alias("n"), "bad")
+    if others is not None:
+        counted = counted.union(others.select("host", F.lit(0), F.lit(0)))
     hosts = (
-        outcomes.where(F.col("bad").isNotNull() & F.col("host").isNotNull())
+        counted.where("host is not null")
         .groupBy("host")
-        .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
+        .agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         .select(*(c.alias(f"level_{i}") for i, c in enumerate(levels)), "host", "n", "bad")
     )
     totals = hosts.groupBy("level_0").agg(F.sum("n").alias("n_0"), F.sum("bad").alias("bad_0"))
-    strengths = []
+    strengths = [1.0]
     for i in (1, 2):
         groups = hosts.groupBy(f"level_{i - 1}", f"level_{i}").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
         strengths.append(_strength(groups))
         groups = groups.withColumnsRenamed({"n": f"n_{i}", "bad": f"bad_{i}"})
         totals = groups.join(totals, f"level_{i - 1}").drop(f"level_{i - 1}")
 
-    def of_others(i: int) -> tuple[Column, Column]:
-        return F.col(f"bad_{i}") - F.col("bad"), F.col(f"n_{i}") - F.col("n")
-
-    bad, n = of_others(0)
-    prior = (bad + 0.5) / (n + 1)
-    for i, s in enumerate(strengths, 1):
-        bad, n = of_others(i)
-        prior = (bad + s * prior) / (n + s)
-    s = _strength(hosts)
-    total = F.col("n") + s
-    judged = hosts.join(totals, "level_2").select("host", "n", "bad", ((F.col("bad") + s * prior) / total).alias("rate"))
-    rate = F.col("rate")
-    return judged.withColumn("rate_low", rate - z * F.sqrt(rate * (1 - rate) / (total + 1)))
+    judged = hosts.join(totals, "level_2").withColumns({"rate": F.lit(0.5), "variance": F.lit(0.0)})
+    of_others = [(F.col(f"bad_{i}") - F.col("bad"), F.col(f"n_{i}") - F.col("n")) for i in range(3)]
+    for s, (bad, n) in zip([*strengths, _strength(hosts)], [*of_others, (F.col("bad"), F.col("n"))]):
+        judged = judged.withColumns({"rate": (bad + s * F.col("rate")) / (n + s), "above": F.col("variance") * (s / (n + s)) ** 2})
+        judged = judged.withColumn("variance", F.col("rate") * (1 - F.col("rate")) / (n + s + 1) + F.col("above"))
+    return judged.select("host", "n", "bad", "rate", (F.col("rate") - z * F.sqrt("variance")).alias("rate_low"))
 
 
 def filter_urls(
@@ -118,13 +116,15 @@ def filter_urls(
 
     ``outcomes`` holds ``page_id`` and ``bad`` (1 or 0) of labelled pages. A
     fitting rule decides; else a host whose ``rate_low`` is above ``limit`` is
-    blocked and any other page allowed, also one without host or outcomes.
+    blocked and any other page allowed, also one without host. Hosts without
+    outcomes are judged by those of their domain, suffix or the whole crawl.
     Null urls have empty host and path; repeated rows stay; a page with several
     outcomes counts each. Other columns are ignored.
     """
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     labelled = parsed.join(outcomes.select("page_id", "bad"), "page_id").where("host <> ''")
-    blocked = host_reputation(labelled).where(F.col("rate_low") > limit).select("host", F.lit("block").alias("judged"))
+    reputation = host_reputation(labelled, others=parsed.where("host <> ''"))
+    blocked = reputation.where(F.col("rate_low") > limit).select("host", F.lit("block").alias("judged"))
     found = matching_rule(F.col("host"), F.col("path"), rules)
     return (
         parsed.join(blocked, "host", "left")

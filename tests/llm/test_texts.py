@@ -76,6 +76,16 @@ def test_host_reputation_needs_evidence(spark):
     assert alone["rate_low"] < 0.5
 
 
+def test_hosts_without_outcomes_follow_their_domain(spark):
+    labelled = {"a.bad.com": (40, 39), "b.bad.com": (40, 40), "a.good.com": (60, 1), "b.good.org": (60, 2), "a.rare.org": (1, 1)}
+    rows = [(h, int(i < bad)) for h, (n, bad) in labelled.items() for i in range(n)]
+    rows += [(h, None) for h in ("new.bad.com", "new.good.com", "new.rare.org", "unknown.net")]
+    df = spark.createDataFrame([(i, f"http://{h}/", bad) for i, (h, bad) in enumerate(rows)], "page_id int, url string, bad int")
+    verdicts = urls.filter_urls(df, df.where("bad is not null"), rules=())
+    assert {r["host"] for r in verdicts.where("verdict = 'block'").collect()} == {"a.bad.com", "b.bad.com", "new.bad.com"}
+    assert verdicts.count() == len(rows)
+
+
 def plain_rules(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
     runs = Counter(zip(words, words[1:], words[2:]))

@@ -131,7 +131,7 @@ def score_perplexity(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def language_limits(scores: DataFrame, trusted: DataFrame, steady_bytes: int) -> DataFrame:
-    """Per ``lang`` of trusted texts, their ``usual`` log perplexity and the ``limit`` above it.
+    """Per ``lang`` of trusted texts, null included, their ``usual`` log perplexity and the ``limit`` above it.
 
     The limit lies twice as far from the median as the 99th percentile does, so
     that trusted text itself hardly ever crosses it.
@@ -139,7 +139,8 @@ def language_limits(scores: DataFrame, trusted: DataFrame, steady_bytes: int) ->
     known = scores.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
     usual = known.groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("usual"))
     # One row per language; a language may hold most texts, so these are not dealt by it.
-    steady = known.join(F.broadcast(usual), "lang").withColumn("level", _steady_level(steady_bytes))
+    usual = F.broadcast(usual.withColumnRenamed("lang", "_lang"))
+    steady = known.join(usual, F.col("lang").eqNullSafe(F.col("_lang"))).withColumn("level", _steady_level(steady_bytes))
     tail = steady.groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx("level", 0.99, 10_000).alias("tail"))
     return tail.select("lang", "usual", (2 * F.col("tail") - F.col("usual")).alias("limit"))
 
@@ -155,23 +156,29 @@ def judge_quality(documents: DataFrame, labels: DataFrame, steady_bytes: int = 2
 
     Text is trusted when ``labels`` (``doc_id, quality``) gives it quality 1;
     all of it trains the model. ``limit`` is the perplexity that a text of this
-    length and language may have. Null and empty texts have no perplexity and
-    are not kept; texts in a language without trusted text have no limit and
-    are kept, as is everything when no text is trusted. Rows and columns stay;
-    input columns of these names are replaced.
+    length and language may have; a null language is one of its own, and one
+    without trusted text has the limit of all trusted text. Null and empty texts
+    have no perplexity and are not kept. When no text is trusted there is no
+    limit, and all others are kept. Rows and columns stay; input columns of
+    these names are replaced.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
     labelled = documents.join(trusted.hint("merge"), "doc_id", "left_semi")
     model = fit_language_model(labelled.select(F.col("text").cast("string")))
     scores = score_perplexity(documents.select("doc_id", "lang", "text"), model)
     scores = stored(scores.select("doc_id", "lang", F.octet_length("text").alias("n_bytes"), "perplexity"), "perplexity")
-    # One row per language that has trusted text: far below any broadcast limit.
-    limits = F.broadcast(stored(language_limits(scores, trusted, steady_bytes), "limits").withColumnRenamed("lang", "_lang"))
-    n = F.octet_length("text")
-    allowed = (F.col("_limit") * (n + steady_bytes) - steady_bytes * F.col("usual")) / n
+    # One row per language that has trusted text, and one for all: far below any broadcast limit.
+    limits, overall = (
+        F.broadcast(stored(language_limits(s, trusted, steady_bytes), "limits").select(F.col("lang").alias("_lang"), F.struct("usual", "limit").alias(name)))
+        for name, s in (("_own", scores), ("_all", scores.withColumn("lang", F.lit(None).cast("string"))))
+    )
+    n, bound = F.nullif(F.octet_length("text"), F.lit(0)), F.coalesce("_own", "_all")
+    allowed = (bound["limit"] * (n + steady_bytes) - steady_bytes * bound["usual"]) / n
     rest = [c for c in documents.columns if c not in ("perplexity", "limit", "kept")]
-    judged = score_perplexity(documents.select(*rest), model).join(
-        limits.withColumnRenamed("limit", "_limit"), F.col("lang") == F.col("_lang"), "left"
+    judged = (
+        score_perplexity(documents.select(*rest), model)
+        .join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
+        .join(overall.drop("_lang"), F.lit(True), "left")
     )
     return judged.select(
         *rest,

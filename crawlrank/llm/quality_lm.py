@@ -1,11 +1,13 @@
-"""Text quality by perplexity under a Kneser-Ney language model of trusted text.
+"""Text quality by perplexity under Kneser-Ney language models of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of byte trigrams. Its
-counts come from all trusted text and are joined, sharded by context, with the
-counts of their contexts and continuations. Byte trigrams number at most 2**24,
-so the finished model fits in every task, and a text is scored where it lies.
+One model is of words: it grows with the trusted text, and the words and word pairs
+of the documents are joined with it (``word_lm``). The other is of spelling, an
+interpolated modified Kneser-Ney model of byte trigrams. Its counts come from all
+trusted text and are joined, sharded by context, with the counts of their contexts
+and continuations. Byte trigrams number at most 2**24, so this model fits in every
+task, and a text is scored where it lies.
 
-A text is rejected when its perplexity exceeds a limit of its language, set
+A text is rejected when either perplexity exceeds a limit of its language, set
 from quantiles of the trusted texts in that language.
 """
 
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlrank.llm.storage import stored
+from crawlrank.llm.word_lm import fit_word_model, score_words, text_key
 
 #: Stands before each text, so that its first byte has a context.
 LEAD = b"\n\n"
@@ -130,13 +133,13 @@ def score_perplexity(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.withColumn("perplexity", perplexity(F.col("text").cast("string")))
 
 
-def language_limits(scores: DataFrame, trusted: DataFrame, steady_bytes: int) -> DataFrame:
+def language_limits(scores: DataFrame, steady_bytes: int) -> DataFrame:
     """Per ``lang`` of trusted texts, null included, their ``usual`` log perplexity and the ``limit`` above it.
 
     The limit lies twice as far from the median as the 99th percentile does, so
     that trusted text itself hardly ever crosses it.
     """
-    known = scores.join(trusted, "doc_id", "left_semi").where("perplexity is not null")
+    known = scores.where("trusted and perplexity is not null")
     usual = known.groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("usual"))
     # One row per language; a language may hold most texts, so these are not dealt by it.
     usual = F.broadcast(usual.withColumnRenamed("lang", "_lang"))
@@ -151,38 +154,57 @@ def _steady_level(steady_bytes: int) -> Column:
     return (n * F.log("perplexity") + steady_bytes * F.col("usual")) / (n + steady_bytes)
 
 
+def _with_limit(judged: DataFrame, scores: DataFrame, steady_bytes: int, name: str) -> DataFrame:
+    """``judged`` with the log perplexity ``name`` that each text may have by ``scores``; null if no text is trusted."""
+    # One row per language that has trusted text, and one for all: far below any broadcast limit.
+    own, overall = (
+        F.broadcast(stored(language_limits(s, steady_bytes), "limits").select(F.col("lang").alias("_lang"), F.struct("usual", "limit").alias(of)))
+        for of, s in (("_own", scores), ("_all", scores.withColumn("lang", F.lit(None).cast("string"))))
+    )
+    n, bound = F.nullif(F.octet_length("text"), F.lit(0)), F.coalesce("_own", "_all")
+    allowed = (bound["limit"] * (n + steady_bytes) - steady_bytes * bound["usual"]) / n
+    found = judged.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(overall.drop("_lang"), F.lit(True), "left")
+    return found.withColumn(name, allowed).drop("_lang", "_own", "_all")
+
+
 def judge_quality(documents: DataFrame, labels: DataFrame, steady_bytes: int = 200) -> DataFrame:
-    """``documents`` with ``perplexity``, ``limit`` (both per byte) and ``kept``.
+    """``documents`` with ``perplexity``, ``limit`` (per byte), ``word_perplexity``, ``word_limit`` (per word) and ``kept``.
 
     Text is trusted when ``labels`` (``doc_id, quality``) gives it quality 1;
-    all of it trains the model. ``limit`` is the perplexity that a text of this
-    length and language may have; a null language is one of its own, and one
-    without trusted text has the limit of all trusted text. Null and empty texts
-    have no perplexity and are not kept. When no text is trusted there is no
-    limit, and all others are kept. Rows and columns stay; input columns of
-    these names are replaced.
+    all of it trains the models. The limits are what a text of this length and
+    language may have; a null language is one of its own, and one without
+    trusted text has the limits of all trusted text. Null and empty texts have
+    no perplexity and are not kept. When no text is trusted there is no limit,
+    and all others are kept. Rows and columns stay; input columns of these names
+    are replaced.
     """
     trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    labelled = documents.join(trusted.hint("merge"), "doc_id", "left_semi")
-    model = fit_language_model(labelled.select(F.col("text").cast("string")))
-    scores = score_perplexity(documents.select("doc_id", "lang", "text"), model)
-    scores = stored(scores.select("doc_id", "lang", F.octet_length("text").alias("n_bytes"), "perplexity"), "perplexity")
-    # One row per language that has trusted text, and one for all: far below any broadcast limit.
-    limits, overall = (
-        F.broadcast(stored(language_limits(s, trusted, steady_bytes), "limits").select(F.col("lang").alias("_lang"), F.struct("usual", "limit").alias(name)))
-        for name, s in (("_own", scores), ("_all", scores.withColumn("lang", F.lit(None).cast("string"))))
+    labelled = documents.join(trusted.hint("merge"), "doc_id", "left_semi").select(F.col("text").cast("string"))
+    words, total = fit_word_model(labelled)
+    by_word = score_words(documents, words, total).withColumnRenamed("key", "_key")
+    spelled = score_perplexity(documents.select("doc_id", "lang", "text"), fit_language_model(labelled)).select(
+        "doc_id", "lang", text_key().alias("_key"), F.octet_length("text").alias("n_bytes"), "perplexity"
     )
-    n, bound = F.nullif(F.octet_length("text"), F.lit(0)), F.coalesce("_own", "_all")
-    allowed = (bound["limit"] * (n + steady_bytes) - steady_bytes * bound["usual"]) / n
-    rest = [c for c in documents.columns if c not in ("perplexity", "limit", "kept")]
-    judged = (
-        score_perplexity(documents.select(*rest), model)
-        .join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left")
-        .join(overall.drop("_lang"), F.lit(True), "left")
+    marked = spelled.join(trusted.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
+    word_perplexity = F.when(F.col("trusted"), F.col("perplexity_unseen")).otherwise(F.col("word_perplexity"))
+    scores = stored(
+        marked.join(by_word.withColumnRenamed("perplexity", "word_perplexity"), "_key", "left").select(
+            "_key", "lang", "n_bytes", "trusted", "perplexity", word_perplexity.alias("word_perplexity")
+        ),
+        "perplexity",
     )
+    made = ("perplexity", "limit", "word_perplexity", "word_limit", "kept")
+    rest = [c for c in documents.columns if c not in made]
+    found = scores.select("_key", "perplexity", "word_perplexity").dropDuplicates(["_key"])
+    judged = documents.select(*rest, text_key().alias("_key")).join(found.hint("merge"), "_key", "left")
+    judged = _with_limit(judged, scores, steady_bytes, "_limit")
+    judged = _with_limit(judged, scores.withColumn("perplexity", F.col("word_perplexity")), steady_bytes, "_word_limit")
+    within = lambda name, limit: F.coalesce(F.log(name) <= F.col(limit), F.lit(True))
     return judged.select(
         *rest,
         "perplexity",
-        F.exp(allowed).alias("limit"),
-        (F.col("perplexity").isNotNull() & F.coalesce(F.log("perplexity") <= allowed, F.lit(True))).alias("kept"),
+        F.exp("_limit").alias("limit"),
+        "word_perplexity",
+        F.exp("_word_limit").alias("word_limit"),
+        (F.col("perplexity").isNotNull() & within("perplexity", "_limit") & within("word_perplexity", "_word_limit")).alias("kept"),
     )

@@ -1,0 +1,135 @@
+"""Perplexity of texts under a Kneser-Ney language model of words.
+
+The model is an interpolated Kneser-Ney model of word pairs, counted over all
+texts it is fitted to. It is a table that grows with these texts, and the pairs and words of
+the documents are joined with it. For that, the log probability of a text is
+written as a sum over its distinct words and pairs: each starts as if unseen,
+and every word or pair that the model holds adds its gain.
+
+A text that the model was fitted to is also scored as if it had not been counted;
+else its own rare words would make it look better than any other good text.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crawlrank.llm import rolling
+from crawlrank.llm.storage import stored
+
+#: Taken off each count, and left for what was not seen.
+DISCOUNT = 0.75
+
+#: Stands before the first word of each text and after its last.
+MARK = np.uint64(0)
+
+
+def _pairs(texts: pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, word before and word of each place in the texts, some rows at a time."""
+    data, offsets = rolling.text_bytes(texts)
+    for a, b in rolling.blocks(offsets):
+        hashes, _, rows = rolling.words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+        line = np.full(len(hashes) + b - a + 1, MARK)
+        line[np.arange(len(hashes)) + rows + 1] = hashes
+        yield a + np.repeat(np.arange(b - a), np.bincount(rows, minlength=b - a) + 1), line[:-1], line[1:]
+
+
+def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return rolling.mixed(before * rolling.BASE + word + np.uint64(1))
+
+
+def _distinct(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each distinct row of the columns, and how often it occurs."""
+    order = np.lexsort(columns)
+    new = np.r_[True, np.zeros(len(order) - 1, bool)]
+    for c in columns:
+        new[1:] |= c[order[1:]] != c[order[:-1]]
+    first = np.flatnonzero(new)
+    return order[first], np.diff(np.r_[first, len(order)])
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """``before, word, gram, n``: the word pairs of all rows of ``texts`` (``text``), as hashes."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, before, word in _pairs(pa.chunked_array([batch["text"]])):
+                at, n = _distinct(before, word)
+                columns = [before[at], word[at], _pair_key(before[at], word[at])]
+                yield pa.record_batch([*(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], ["before", "word", "gram", "n"])
+
+    counted = texts.select("text").mapInArrow(count, "before bigint, word bigint, gram bigint, n bigint")
+    return counted.groupBy("before", "word", "gram").agg(F.sum("n").alias("n"))
+
+
+def text_grams(texts: DataFrame) -> DataFrame:
+    """``key, gram, n, places``: distinct words and word pairs of each of ``texts`` (``key, text``).
+
+    ``places`` is the number of words and the end, given once for each text.
+    """
+
+    def grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"].to_numpy()
+            for row, before, word in _pairs(pa.chunked_array([batch["text"]])):
+                both, rows = np.r_[word, _pair_key(before, word)], np.r_[row, row]
+                at, n = _distinct(both, rows)
+                places = np.where(both[at] == MARK, np.bincount(row)[rows[at]], 0)
+                columns = [keys[rows[at]], both[at].view(np.int64), n.astype(np.int32), places.astype(np.int32)]
+                yield pa.record_batch([pa.array(c) for c in columns], ["key", "gram", "n", "places"])
+
+    return texts.select("key", "text").mapInArrow(grams, "key bigint, gram bigint, n int, places int")
+
+
+def fit_word_model(trusted: DataFrame) -> tuple[DataFrame, int]:
+    """The model of all rows of ``trusted`` (``text``), and its number of distinct pairs.
+
+    Per ``gram`` (a word or a pair) it holds how often it was ``seen``, its
+    ``count`` and ``weight``, and ``left``, the log of the share that a word leaves to words not seen after it.
+    A word counts once for each word it follows.
+    """
+    pairs = stored(pair_counts(trusted), "pairs")
+    total = pairs.count()
+    before = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("followers"), F.sum("n").alias("n"))
+    after = pairs.groupBy("word").agg(F.count("*").alias("count"))
+    words = stored(before.join(after, "word"), "words")
+    left = F.log(DISCOUNT * F.col("followers") / F.col("n"))
+    ones = words.select(F.col("word").alias("gram"), F.col("n").alias("seen"), "count", F.lit(1 / DISCOUNT).alias("weight"), left.alias("left"))
+    weight = total / (DISCOUNT * F.col("followers") * F.col("count"))
+    twos = (
+        pairs.join(words.select(F.col("word").alias("before"), "followers"), "before")
+        .join(words.select("word", "count"), "word")
+        .select("gram", F.col("n").alias("seen"), F.col("n").alias("count"), weight.alias("weight"), F.lit(0.0).alias("left"))
+    )
+    return ones.union(twos), total
+
+
+def text_key() -> Column:
+    """Tells documents apart; equal rows have equal texts and share their score."""
+    return F.xxhash64("doc_id", "text")
+
+
+def score_words(documents: DataFrame, model: DataFrame, total: int) -> DataFrame:
+    """``key, perplexity, perplexity_unseen`` (per word) of the whole texts of ``documents`` (``doc_id, text``).
+
+    ``perplexity_unseen`` leaves the text's own words out of the counts, for texts
+    that the model was fitted to.
+    """
+
+    def gain(own: Column | int) -> Column:
+        count = F.col("count") * (1 - own / F.col("seen"))
+        seen = F.log1p(F.greatest(count - DISCOUNT, F.lit(0.0)) * F.col("weight"))
+        return F.sum(F.when(count > 0, F.col("n") * (seen + F.col("left"))).otherwise(0.0))
+
+    grams = text_grams(documents.where("text <> ''").select(text_key().alias("key"), F.col("text").cast("string")))
+    sums = grams.join(model, "gram", "left").groupBy("key").agg(
+        F.sum("places").alias("places"), gain(F.lit(0)).alias("gain"), gain(F.col("n")).alias("gain_unseen")
+    )
+    unseen = float(np.log(max(total, 1) / DISCOUNT))
+    level = lambda name: F.exp(unseen - F.col(name) / F.col("places"))
+    return sums.select("key", level("gain").alias("perplexity"), level("gain_unseen").alias("perplexity_unseen"))

@@ -3,6 +3,7 @@
 import random
 
 from crawlrank.llm.quality_lm import judge_quality
+from crawlrank.llm.word_lm import fit_word_model, score_words, text_key
 
 
 def made_texts(rng, n):
@@ -18,10 +19,25 @@ def test_every_language_has_a_limit(spark):
     rows = [(i, ["en", None][i % 2], t) for i, t in enumerate(good)]
     rows += [(100, None, junk), (101, "xx", junk), (102, "en", junk), (103, "xx", made_texts(rng, 1)[0]), (104, None, None), (105, "xx", "")]
     documents = spark.createDataFrame(rows, "doc_id bigint, lang string, text string")
-    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id bigint, quality int")
+    labels = spark.createDataFrame([(i, 1) for i in range(40)], "doc_id bigint, quality int")
     got = {r["doc_id"]: r for r in judge_quality(documents, labels).collect()}
     assert len(got) == len(rows)
     assert {i for i, r in got.items() if not r["kept"]} == {100, 101, 102, 104, 105}
     assert all(got[i]["limit"] > 0 for i in (100, 101, 102, 103))
     untrusted = judge_quality(documents, labels.limit(0)).where("kept").count()
     assert untrusted == len(rows) - 2
+
+
+def test_words_count_beyond_their_spelling(spark):
+    rng = random.Random(6)
+    good = made_texts(rng, 60)
+    # Made-up text that is spelled like the others, but of other words.
+    glued = ["".join(a + b for a, b in zip(t.split()[::2], t.split()[1::2])) for t in made_texts(rng, 1)]
+    strange = " ".join(glued[0][i : i + 5] for i in range(0, len(glued[0]), 5))
+    documents = spark.createDataFrame([(i, t) for i, t in enumerate([*good, strange])], "doc_id bigint, text string")
+    model, total = fit_word_model(documents.where("doc_id < 50"))
+    scores = score_words(documents, model, total).join(documents.withColumn("key", text_key()), "key").collect()
+    levels = {r["doc_id"]: r for r in scores}
+    trained = sorted(levels[i]["perplexity_unseen"] for i in range(50))
+    assert all(0.8 * trained[0] < levels[i]["perplexity"] < 1.25 * trained[-1] for i in range(50, 60))
+    assert levels[60]["perplexity"] > 5 * trained[-1]

@@ -2,17 +2,33 @@
 
 Each function takes ``(spark, base)`` and covers whole tables: ``documents``
 (``doc_id, text, lang, source``), ``labels`` (``doc_id, quality, toxic``),
-``benchmark`` (``item_id, text``) and ``pages`` (``page_id, url``).
+``benchmark`` (``item_id, text``), ``pages`` (``page_id, url``) and ``embeddings``
+(``vec_id, embedding, label``).
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrank.llm import bpe, decontamination, jaccard, quality_lm, quality_rules, substring_dedup, suffix_dedup, toxicity, urls
+from crawlrank.llm import (
+    bpe,
+    collocations,
+    decontamination,
+    jaccard,
+    quality_lm,
+    quality_rules,
+    secrets,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    urls,
+    vector_codes,
+)
+from crawlrank.llm.storage import stored
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -86,3 +102,25 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
     bad = F.greatest(1 - F.col("quality"), F.col("toxic"))
     outcomes = table(spark, base, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
     return urls.filter_urls(table(spark, base, "pages").select("page_id", "url"), outcomes)
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document, with how many of them are live or copied from somewhere.
+
+    A document's source owns it, and each document is a repository of its own.
+    """
+    return secrets.secret_digests(secrets.scan_secrets(table(spark, base, "documents").select("doc_id", "source", "text")))
+
+
+def compressed_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """A short code for each embedding, its error, that of all vectors with its label, and a digest of the codebooks."""
+    vectors = table(spark, base, "embeddings").select("vec_id", "label", F.col("embedding").alias("vector"))
+    codebooks = vector_codes.fit_codebooks(vectors.withColumnRenamed("vec_id", "id"))
+    coded = vector_codes.with_group_error(stored(vector_codes.encode_vectors(vectors, codebooks), "vector-codes"), "label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def top_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(table(spark, base, "documents").select("lang", "text"))

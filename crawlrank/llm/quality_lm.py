@@ -1,62 +1,70 @@
-"""Text quality by perplexity under Kneser-Ney language models of trusted text.
+"""Text quality by perplexity under a Kneser-Ney language model of trusted text.
 
-One model is of words: it grows with the trusted text, and the words and word pairs
-of the documents are joined with it (``word_lm``). The other is of spelling, an
-interpolated modified Kneser-Ney model of byte trigrams. Its counts come from all
-trusted text and are joined, sharded by context, with the counts of their contexts
-and continuations. Byte trigrams number at most 2**24, so this model fits in every
-task, and a text is scored where it lies.
+The model is an interpolated modified Kneser-Ney model of strings of five bytes. Its
+counts grow with the text. They are joined, sharded by context and by ending,
+into the probability of each distinct string that any document holds; texts
+themselves never meet these joins. A text is then scored where it lies, by looking
+up its strings, one block of bounded size at a time.
 
-A text is rejected when either perplexity exceeds a limit of its language, set
-from quantiles of the trusted texts in that language.
+A text is rejected when its perplexity exceeds a limit of its language, set from
+quantiles of trusted texts in that language. A quarter of the trusted texts sets
+these limits and is left out of the model, which knows its own texts too well.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlrank.llm import rolling
 from crawlrank.llm.storage import stored
-from crawlrank.llm.word_lm import fit_word_model, score_words, text_key
 
-#: Stands before each text, so that its first byte has a context.
-LEAD = b"\n\n"
+#: Bytes in a counted string. The first bytes of a text follow as many line feeds.
+ORDER = 5
 
-#: Bytes of text whose trigrams are counted at once.
-COUNTED = 1 << 21
+#: Strings that a task holds at once, with their probabilities: about 64 MB.
+BLOCK = 1 << 22
 
+#: One trusted text in so many sets the limits instead of training the model.
+HELD_OUT = 4
 
-def _trigrams(text: str | None) -> np.ndarray:
-    """The trigram number of each byte of a text with the two before it."""
-    b = np.frombuffer(LEAD + (text or "").encode("utf-8", "replace"), np.uint8).astype(np.int32)
-    return (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
+#: Bytes of text whose strings are counted at once.
+COUNTED = 1 << 22
 
 
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """``gram, n`` over all rows of ``texts`` (``text``)."""
+def _grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of the texts, the number of the string of ``ORDER`` bytes that it ends."""
+    lead = ORDER - 1
+    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    at = np.arange(len(data)) + lead * (row + 1)
+    padded = np.full(len(data) + lead * (len(offsets) - 1), ord("\n"), np.uint8)
+    padded[at] = data
+    grams = np.zeros(len(data), np.int64)
+    for back in range(lead, -1, -1):
+        grams = (grams << 8) | padded[at - back]
+    return grams
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            waiting, size = [], 0
-            for text in batch["text"]:
-                grams = _trigrams(text)
-                waiting.append(grams)
-                size += len(grams)
-                if size > COUNTED:
-                    yield counted(waiting)
-                    waiting, size = [], 0
-            yield counted(waiting)
 
-    def counted(waiting: list[np.ndarray]) -> pd.DataFrame:
-        grams, n = np.unique(np.concatenate([*waiting, np.empty(0, np.int32)]), return_counts=True)
-        return pd.DataFrame({"gram": grams.astype(np.int32), "n": n})
+def gram_counts(texts: DataFrame) -> DataFrame:
+    """``gram, n``: every string of all ``texts`` (``text, trusted``), and how often it occurs in trusted ones."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = rolling.text_bytes(pa.chunked_array([batch["text"]]))
+            trusted = batch["trusted"].to_numpy(zero_copy_only=False).astype(np.int64)
+            for a, b in rolling.blocks(offsets, COUNTED):
+                found = offsets[a : b + 1] - offsets[a]
+                weight = np.repeat(trusted[a:b], np.diff(found))
+                grams, group = np.unique(_grams(data[offsets[a] : offsets[b]], found), return_inverse=True)
+                n = np.bincount(group, weight, len(grams)).astype(np.int64)
+                yield pa.record_batch([pa.array(grams), pa.array(n)], ["gram", "n"])
 
-    return texts.select("text").mapInPandas(count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.select("text", "trusted").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _discount(counts: DataFrame) -> Column:
@@ -65,85 +73,87 @@ def _discount(counts: DataFrame) -> Column:
     n1, n2, n3, n4 = (max(x, 1) for x in r)
     y = n1 / (n1 + 2 * n2)
     d = [min(max(k - (k + 1) * y * b / a, 0.1), k - 0.05) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    return F.when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
-
-
-def _order(counts: DataFrame, context: Column) -> tuple[DataFrame, DataFrame]:
-    """Discounted probabilities of ``counts`` (``gram, n``) and the mass that each context leaves over."""
-    counts = counts.withColumn("context", context).withColumn("off", _discount(counts))
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("left"))
-    seen = counts.join(totals, "context").select("gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("p"))
-    return seen, totals.select("context", (F.col("left") / F.col("total")).alias("p"))
-
-
-class LanguageModel:
-    """Log probabilities of all byte trigrams, put together from the seen ones when first needed."""
-
-    def __init__(self, seen3, left3, seen2, left2, seen1):
-        self.parts = (seen3, left3, seen2, left2, seen1)
-
-    def __reduce__(self):
-        return LanguageModel, self.parts
-
-    @cached_property
-    def table(self) -> np.ndarray:
-        def dense(part: pd.DataFrame, size: int, rest: float) -> np.ndarray:
-            out = np.full(size, rest, np.float32)
-            out[part.iloc[:, 0].to_numpy()] = part.iloc[:, 1]
-            return out
-
-        seen3, left3, seen2, left2, seen1 = self.parts
-        one = dense(seen1, 256, 0.0)
-        one = 0.99 * one / max(one.sum(), 1e-9) + 0.01 / 256
-        two = dense(seen2, 1 << 16, 0.0).reshape(256, 256) + dense(left2, 256, 1.0)[:, None] * one
-        table = dense(seen3, 1 << 24, 0.0).reshape(256, 256, 256)
-        table += dense(left3, 1 << 16, 1.0).reshape(256, 256, 1) * two
-        return np.log(table, out=table).reshape(-1)
-
-    def perplexity(self, text: str | None) -> float | None:
-        """Per byte; none for null and empty texts."""
-        return float(np.exp(-self.table[_trigrams(text)].mean(dtype=np.float64))) if text else None
-
-
-def _continuations(counts: DataFrame, bits: int) -> DataFrame:
-    """In how many contexts one byte longer the last ``bits`` of each gram occur."""
-    shorter = F.col("gram").bitwiseAND(F.lit((1 << bits) - 1))
-    return counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("n"))
-
-
-def fit_language_model(trusted: DataFrame) -> LanguageModel:
-    """The model of all rows of ``trusted`` (``text``)."""
-    three = stored(trigram_counts(trusted), "trigrams")
-    two = _continuations(three, 16)
-    one = _continuations(two, 8)
-    seen3, left3 = _order(three, F.shiftright("gram", 8))
-    seen2, left2 = _order(two, F.shiftright("gram", 8))
-    return LanguageModel(*(part.toPandas() for part in (seen3, left3, seen2, left2, one)))
-
-
-def score_perplexity(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``documents`` with ``perplexity`` of each whole ``text``; an input column of that name is replaced."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("double")
-    def perplexity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shared.value.perplexity(t) for t in texts], dtype=float)
-
-    return documents.withColumn("perplexity", perplexity(F.col("text").cast("string")))
+    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, d[0]).when(F.col("n") == 2, d[1]).otherwise(d[2])
+
+
+def gram_probabilities(counts: DataFrame) -> DataFrame:
+    """``gram, p`` of every row of ``counts`` (``gram, n``), seen in trusted text or not: how likely its last byte follows the others."""
+    levels = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        ending = F.col("gram").bitwiseAND(F.lit((1 << 8 * order) - 1))
+        # A shorter string counts once for each byte that it follows.
+        levels.append(stored(levels[-1].groupBy(ending.alias("gram")).agg(F.count_if(F.col("n") > 0).alias("n")), "grams"))
+    single = levels.pop()
+    total = max(single.agg(F.sum("n")).first()[0] or 0, 1)
+    lower = single.select("gram", (0.99 * F.col("n") / total + 0.01 / 256).alias("p"))
+    for order, level in zip(range(2, ORDER + 1), reversed(levels)):
+        level = level.select("gram", "n", _discount(level).alias("off"), F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (order - 1)) - 1)).alias("ending"))
+        context = level.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("left"))
+        joined = level.join(context, "context").join(lower.select(F.col("gram").alias("ending"), F.col("p").alias("shorter")), "ending")
+        rest = F.when(F.col("total") > 0, F.col("left") / F.col("total")).otherwise(1.0) * F.col("shorter")
+        own = F.when(F.col("total") > 0, (F.col("n") - F.col("off")) / F.col("total")).otherwise(0.0)
+        lower = joined.select("gram", (own + rest).alias("p"))
+    return lower
+
+
+def text_key() -> Column:
+    """Tells documents apart; equal rows have equal texts and share their score."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _block_scores(texts: DataFrame, grams: np.ndarray, levels: np.ndarray) -> DataFrame:
+    """``key, n_bytes, level``: log probabilities of each text, added up over the given ``grams``."""
+    shared = texts.sparkSession.sparkContext.broadcast((grams, levels))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams, levels = shared.value
+        for batch in batches:
+            data, offsets = rolling.text_bytes(pa.chunked_array([batch["text"]]))
+            sums = np.zeros(batch.num_rows)
+            for a, b in rolling.blocks(offsets):
+                found = offsets[a : b + 1] - offsets[a]
+                wanted, group = np.unique(_grams(data[offsets[a] : offsets[b]], found), return_inverse=True)
+                at = np.minimum(np.searchsorted(grams, wanted), len(grams) - 1)
+                known = np.where(grams[at] == wanted, levels[at], 0.0)[group]
+                sums[a:b] = np.bincount(np.repeat(np.arange(b - a), np.diff(found)), known, b - a)
+            yield pa.record_batch([batch["key"], pa.array(np.diff(offsets)), pa.array(sums)], ["key", "n_bytes", "level"])
+
+    scored = texts.mapInArrow(score, "key bigint, n_bytes bigint, level double")
+    found = stored(scored, "scores")
+    shared.unpersist()
+    return found
+
+
+def score_perplexity(documents: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """``key, n_bytes, perplexity`` (per byte) of all ``documents`` (``doc_id, text``) with text.
+
+    ``probabilities`` has every string of the texts. Blocks of it are taken in turn,
+    so that memory is bounded; equal rows give one row.
+    """
+    texts = documents.where("text <> ''").select(text_key().alias("key"), F.col("text").cast("string"))
+    table = stored(probabilities.select("gram", F.log("p").cast("float").alias("p")), "probabilities")
+    n = table.count() // BLOCK + 1
+    parts = []
+    for i in range(n):
+        block = table.where(F.pmod(F.xxhash64("gram"), F.lit(n)) == i).toPandas().sort_values("gram")
+        if len(block):
+            parts.append(_block_scores(texts, block["gram"].to_numpy(), block["p"].to_numpy()).withColumn("block", F.lit(i)))
+    if not parts:
+        return texts.sparkSession.createDataFrame([], "key bigint, n_bytes bigint, perplexity double")
+    once = reduce(DataFrame.union, parts).groupBy("key", "block").agg(*(F.first(c).alias(c) for c in ("n_bytes", "level")))
+    return once.groupBy("key").agg(F.first("n_bytes").alias("n_bytes"), F.exp(-F.sum("level") / F.first("n_bytes")).alias("perplexity"))
 
 
 def language_limits(scores: DataFrame, steady_bytes: int) -> DataFrame:
-    """Per ``lang`` of trusted texts, null included, their ``usual`` log perplexity and the ``limit`` above it.
+    """Per ``lang`` of ``scores`` (``lang, n_bytes, perplexity``), null included, the ``usual`` log perplexity and the ``limit`` above it.
 
     The limit lies twice as far from the median as the 99th percentile does, so
     that trusted text itself hardly ever crosses it.
     """
-    known = scores.where("trusted and perplexity is not null")
-    usual = known.groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("usual"))
+    usual = scores.groupBy("lang").agg(F.percentile_approx(F.log("perplexity"), 0.5, 10_000).alias("usual"))
     # One row per language; a language may hold most texts, so these are not dealt by it.
     usual = F.broadcast(usual.withColumnRenamed("lang", "_lang"))
-    steady = known.join(usual, F.col("lang").eqNullSafe(F.col("_lang"))).withColumn("level", _steady_level(steady_bytes))
+    steady = scores.join(usual, F.col("lang").eqNullSafe(F.col("_lang"))).withColumn("level", _steady_level(steady_bytes))
     tail = steady.groupBy("lang").agg(F.first("usual").alias("usual"), F.percentile_approx("level", 0.99, 10_000).alias("tail"))
     return tail.select("lang", "usual", (2 * F.col("tail") - F.col("usual")).alias("limit"))
 
@@ -154,57 +164,34 @@ def _steady_level(steady_bytes: int) -> Column:
     return (n * F.log("perplexity") + steady_bytes * F.col("usual")) / (n + steady_bytes)
 
 
-def _with_limit(judged: DataFrame, scores: DataFrame, steady_bytes: int, name: str) -> DataFrame:
-    """``judged`` with the log perplexity ``name`` that each text may have by ``scores``; null if no text is trusted."""
-    # One row per language that has trusted text, and one for all: far below any broadcast limit.
-    own, overall = (
-        F.broadcast(stored(language_limits(s, steady_bytes), "limits").select(F.col("lang").alias("_lang"), F.struct("usual", "limit").alias(of)))
-        for of, s in (("_own", scores), ("_all", scores.withColumn("lang", F.lit(None).cast("string"))))
-    )
-    n, bound = F.nullif(F.octet_length("text"), F.lit(0)), F.coalesce("_own", "_all")
-    allowed = (bound["limit"] * (n + steady_bytes) - steady_bytes * bound["usual"]) / n
-    found = judged.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").join(overall.drop("_lang"), F.lit(True), "left")
-    return found.withColumn(name, allowed).drop("_lang", "_own", "_all")
-
-
 def judge_quality(documents: DataFrame, labels: DataFrame, steady_bytes: int = 200) -> DataFrame:
-    """``documents`` with ``perplexity``, ``limit`` (per byte), ``word_perplexity``, ``word_limit`` (per word) and ``kept``.
-
-    Text is trusted when ``labels`` (``doc_id, quality``) gives it quality 1;
-    all of it trains the models. The limits are what a text of this length and
-    language may have; a null language is one of its own, and one without
-    trusted text has the limits of all trusted text. Null and empty texts have
-    no perplexity and are not kept. When no text is trusted there is no limit,
-    and all others are kept. Rows and columns stay; input columns of these names
-    are replaced.
+    """``documents`` with ``perplexity`` and its ``limit`` (both per byte), and ``kept``.
+
+    Text is trusted when ``labels`` (``doc_id, quality``) gives it quality 1. The
+    limit is what a text of this length and language may have; a null language is
+    one of its own, and one without trusted text has the limit of all trusted text.
+    Null and empty texts have no perplexity and are not kept. When no text is
+    trusted there is no limit, and all others are kept. Rows and other columns
+    stay, whatever their names; input columns of these names are replaced.
     """
-    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    labelled = documents.join(trusted.hint("merge"), "doc_id", "left_semi").select(F.col("text").cast("string"))
-    words, total = fit_word_model(labelled)
-    by_word = score_words(documents, words, total).withColumnRenamed("key", "_key")
-    spelled = score_perplexity(documents.select("doc_id", "lang", "text"), fit_language_model(labelled)).select(
-        "doc_id", "lang", text_key().alias("_key"), F.octet_length("text").alias("n_bytes"), "perplexity"
-    )
-    marked = spelled.join(trusted.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left")
-    word_perplexity = F.when(F.col("trusted"), F.col("perplexity_unseen")).otherwise(F.col("word_perplexity"))
-    scores = stored(
-        marked.join(by_word.withColumnRenamed("perplexity", "word_perplexity"), "_key", "left").select(
-            "_key", "lang", "n_bytes", "trusted", "perplexity", word_perplexity.alias("word_perplexity")
-        ),
-        "perplexity",
-    )
-    made = ("perplexity", "limit", "word_perplexity", "word_limit", "kept")
-    rest = [c for c in documents.columns if c not in made]
-    found = scores.select("_key", "perplexity", "word_perplexity").dropDuplicates(["_key"])
-    judged = documents.select(*rest, text_key().alias("_key")).join(found.hint("merge"), "_key", "left")
-    judged = _with_limit(judged, scores, steady_bytes, "_limit")
-    judged = _with_limit(judged, scores.withColumn("perplexity", F.col("word_perplexity")), steady_bytes, "_word_limit")
-    within = lambda name, limit: F.coalesce(F.log(name) <= F.col(limit), F.lit(True))
-    return judged.select(
-        *rest,
-        "perplexity",
-        F.exp("_limit").alias("limit"),
-        "word_perplexity",
-        F.exp("_word_limit").alias("word_limit"),
-        (F.col("perplexity").isNotNull() & within("perplexity", "_limit") & within("word_perplexity", "_word_limit")).alias("kept"),
+    made = ("perplexity", "limit", "kept")
+    rest = F.struct(*(F.col(f"`{c}`") for c in documents.columns if c not in made))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
+    trusted = labels.where("quality = 1 and doc_id is not null").select("doc_id", held_out.alias("held_out")).distinct()
+    # Text always moves to meet the trusted ids, which may be too many to send to every task.
+    marked = documents.select("doc_id", F.col("text").cast("string")).join(trusted.hint("merge"), "doc_id", "left")
+    counts = stored(gram_counts(marked.select("text", F.coalesce(~F.col("held_out"), F.lit(False)).alias("trusted"))), "gram-counts")
+    scores = stored(score_perplexity(documents.select("doc_id", "text"), gram_probabilities(counts)), "perplexity")
+    known = documents.select("doc_id", F.col("lang").cast("string"), text_key().alias("key")).join(trusted.where("held_out").hint("merge"), "doc_id")
+    known = stored(known.join(scores.hint("merge"), "key").select("lang", "n_bytes", "perplexity"), "trusted-perplexity")
+    # One row per language that has trusted text, and one for all: far below any broadcast limit.
+    own, overall = (
+        F.broadcast(stored(language_limits(k, steady_bytes), "limits").select(F.col("lang").alias("_lang"), F.struct("usual", "limit").alias(of)))
+        for of, k in (("own", known), ("overall", known.withColumn("lang", F.lit(None).cast("string"))))
     )
+    judged = documents.select(rest.alias("rest"), F.col("lang").cast("string").alias("lang"), text_key().alias("key")).join(scores.hint("merge"), "key", "left")
+    judged = judged.join(own, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang").join(overall.drop("_lang"), F.lit(True), "left")
+    n, bound = F.col("n_bytes"), F.coalesce("own", "overall")
+    limit = (bound["limit"] * (n + steady_bytes) - steady_bytes * bound["usual"]) / n
+    within = F.coalesce(F.log("perplexity") <= limit, F.lit(True))
+    return judged.select("rest.*", "perplexity", F.exp(limit).alias("limit"), (F.col("perplexity").isNotNull() & within).alias("kept"))

@@ -34,11 +34,11 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(data), np.concatenate(ends)
 
 
-def blocks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Runs of rows, each of about BLOCK bytes or a single longer text."""
+def blocks(offsets: np.ndarray, size: int = BLOCK) -> Iterator[tuple[int, int]]:
+    """Runs of rows, each of about ``size`` bytes or a single longer text."""
     start = 0
     while start < len(offsets) - 1:
-        stop = int(np.searchsorted(offsets, offsets[start] + BLOCK, "right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
         yield start, (stop := max(stop, start + 1))
         start = stop
 

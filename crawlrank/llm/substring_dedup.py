@@ -44,7 +44,8 @@ class Block(NamedTuple):
     def keys(self, window: int, length: int) -> np.ndarray:
         """What represents each full window at a shorter length."""
         runs = rolling.least(rolling.grams(self.hashes, length), window - length + 1)
-        return runs[self.windows] ^ np.uint64(length)
+        # The least of many hashes is a small number; mixed again, keys spread evenly over the buckets.
+        return rolling.mixed(runs[self.windows] ^ np.uint64(length))
 
 
 def _blocks(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Block]:

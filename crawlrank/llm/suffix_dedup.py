@@ -63,7 +63,8 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, depth: int) -> Iterator[St
         stops = np.r_[starts[1:], len(whole)]
         starts, stops = starts[valid[starts]], stops[valid[starts]]
         second = rolling.mixed(whole[starts] * rolling.BASE + (whole[stops - 1] ^ (stops - starts).astype(np.uint64)))
-        yield Stretches(int(offsets[a]), starts, stops, digits[starts], second, whole)
+        # The least of many hashes is a small number; mixed again, keys spread evenly over the buckets.
+        yield Stretches(int(offsets[a]), starts, stops, rolling.mixed(digits[starts]), second, whole)
 
 
 def _zeros(keys: np.ndarray) -> Keys:

@@ -4,8 +4,10 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from crawlrank.llm import substring_dedup, suffix_dedup
 from crawlrank.llm.substring_dedup import lengths, passage_digests, remove_repeated_passages
 from crawlrank.llm.suffix_dedup import remove_repeated_strings, string_digests
 
@@ -114,3 +116,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {k: (r["n_words"], r["n_removed"]) for k, r in cut.items()} == {"a": (40, 40), "b": (40, 0), "c": (40, 0), "d": (0, 0)}
     assert remove_repeated_passages(df.limit(0)).count() == 0
     assert remove_repeated_strings(df.limit(0)).count() == 0
+
+
+def test_keys_spread_evenly_over_buckets():
+    rng = random.Random(9)
+    text = " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(40_000)).encode()
+    data, offsets = np.frombuffer(text, np.uint8), np.array([0, len(text)])
+    strings = np.concatenate([s.first for s in suffix_dedup._stretches(data, offsets, 200)])
+    passages = np.concatenate([b.keys(13, 7) for b in substring_dedup._blocks(data, offsets, 13)])
+    for keys in (np.unique(strings), np.unique(passages)):
+        buckets = np.bincount((keys >> np.uint64(60)).astype(int), minlength=16)
+        assert buckets.max() < 2 * buckets.mean()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]"
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages with stop words below, and these frequent function words.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a an and are as at be by for from has have in is it of on or that the this to was were which with "
     "auch auf aus bei das dem den der des die ein eine er es ist mit nicht sich sie und von zu "
@@ -92,14 +93,17 @@ def judge_texts(documents: DataFrame, limits=LIMITS) -> DataFrame:
     ``n_symbols`` counts the characters ``#*$%&|<>``; ``n_dup_lines`` the lines
     with a word that equal an earlier line; ``n_repeat_words`` the words in
     repeated runs of three. Null and empty texts have no words and are not
-    kept. Repeated rows stay; columns other than ``doc_id`` and ``text`` are
-    ignored.
+    kept. Limits on stop words hold for texts in ``STOP_WORD_LANGUAGES`` by their
+    ``lang``, if there is such a column. Repeated rows stay; other columns are ignored.
     """
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    has_stop_words = F.coalesce(lang.cast("string").isin(*STOP_WORD_LANGUAGES), F.lit(False))
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    parts = documents.select("doc_id", text.alias("text"), split_words(text).alias("words"), lines.alias("lines"))
+    parts = documents.select("doc_id", has_stop_words.alias("has_stop_words"), text.alias("text"), split_words(text).alias("words"), lines.alias("lines"))
     counts = parts.select(
         "doc_id",
+        "has_stop_words",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("bigint").alias("n_symbols"),
@@ -108,7 +112,7 @@ def judge_texts(documents: DataFrame, limits=LIMITS) -> DataFrame:
         F.size("lines").cast("bigint").alias("n_lines"),
         F.size(F.filter("words", lambda w: F.lower(w).isin(*STOP_WORDS))).cast("bigint").alias("n_stop_words"),
     )
-    passed = [_within(*limit) for limit in limits]
+    passed = [_within(*limit) | ~F.col("has_stop_words") if limit[0] == "n_stop_words" else _within(*limit) for limit in limits]
     base, rest = passed[:N_BASE], passed[N_BASE:]
     judged = counts.withColumn("base_failed", ~reduce(and_, base, F.lit(True)))
-    return judged.withColumn("kept", reduce(and_, rest, ~F.col("base_failed")))
+    return judged.withColumn("kept", reduce(and_, rest, ~F.col("base_failed"))).drop("has_stop_words")

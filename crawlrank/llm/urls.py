@@ -53,8 +53,20 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def _levels(host: Column) -> list[Column]:
-    return [F.lit(""), F.substring_index(host, ".", -1), F.substring_index(host, ".", -2), host]
+#: Suffixes of two labels under which anyone can register a domain.
+SHARED_SUFFIXES = (
+    "ac.jp ac.nz ac.uk co.id co.il co.in co.jp co.ke co.kr co.nz co.th co.uk co.za com.ar com.au com.br com.cn "
+    "com.co com.eg com.hk com.mx com.my com.ng com.pe com.ph com.pk com.pl com.sa com.sg com.tr com.tw com.ua com.vn "
+    "edu.au edu.cn gov.au gov.br gov.cn gov.uk ne.jp net.au net.br net.cn net.nz net.uk or.jp or.kr org.au org.br "
+    "org.cn org.nz org.uk org.za"
+).split()
+
+
+def _levels(host: Column, suffixes: Sequence[str]) -> list[Column]:
+    """All hosts, the suffix, the registered domain and the host."""
+    last = lambda n: F.substring_index(host, ".", -n)
+    shared = last(2).isin(list(suffixes))
+    return [F.lit(""), F.when(shared, last(2)).otherwise(last(1)), F.when(shared, last(3)).otherwise(last(2)), host]
 
 
 def _strength(groups: DataFrame) -> float:
@@ -72,15 +84,18 @@ def _strength(groups: DataFrame) -> float:
     return min(max(spread / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645, others: DataFrame | None = None) -> DataFrame:
+def host_reputation(
+    outcomes: DataFrame, z: float = 1.645, others: DataFrame | None = None, suffixes: Sequence[str] = SHARED_SUFFIXES
+) -> DataFrame:
     """``host``, ``n``, ``bad``, ``rate`` and ``rate_low`` from ``outcomes`` (``host, bad``: 1 or 0).
 
     ``rate`` is the posterior mean of the rate of bad pages, ``rate_low`` lies
     ``z`` posterior deviations below it; these include how unsure the rates of
     the levels above are. Outcomes that are null are left out. Hosts have a row
-    if they have an outcome or stand in ``others`` (``host``).
+    if they have an outcome or stand in ``others`` (``host``). Domains are
+    registered below one label, or two for ``suffixes``.
     """
-    levels = _levels(F.col("host"))
+    levels = _levels(F.col("host"), suffixes)
     counted = outcomes.where("bad is not null").select("host", F.lit(1).alias("n"), "bad")
     if others is not None:
         counted = counted.union(others.select("host", F.lit(0), F.lit(0)))

@@ -86,6 +86,15 @@ def test_hosts_without_outcomes_follow_their_domain(spark):
     assert verdicts.count() == len(rows)
 
 
+def test_domains_below_a_shared_suffix_are_strangers(spark):
+    labelled = [(f"spam{i}.co.uk", 1) for i in range(8) for _ in range(20)] + [("a.fine.co.uk", 0)] * 20
+    rows = [*labelled, ("bbc.co.uk", None), ("new.spam1.co.uk", None)]
+    df = spark.createDataFrame([(i, f"http://{h}/", bad) for i, (h, bad) in enumerate(rows)], "page_id int, url string, bad int")
+    reputation = urls.host_reputation(df.where("bad is not null").select(urls.url_host(df.url).alias("host"), "bad"), others=df.select(urls.url_host(df.url).alias("host")))
+    rates = {r["host"]: r["rate_low"] for r in reputation.collect()}
+    assert rates["bbc.co.uk"] < 0.5 < rates["new.spam1.co.uk"]
+
+
 def plain_rules(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", text or "") if w]
     runs = Counter(zip(words, words[1:], words[2:]))
@@ -95,6 +104,12 @@ def plain_rules(text):
     return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(again), failed
 
 
+def test_stop_words_are_asked_of_known_languages_only(spark):
+    text = " ".join(f"słowo{i} zdanie{i}" for i in range(60))
+    df = spark.createDataFrame([(1, "pl", text), (2, "en", text), (3, None, text)], "doc_id int, lang string, text string")
+    assert {r["doc_id"] for r in quality_rules.judge_texts(df).where("kept").collect()} == {1, 3}
+
+
 def test_quality_rules_equal_plain_counts(spark):
     rng = random.Random(1)
     texts = ["".join(rng.choice(["the", "of", "ça", "a#", "|", "b", "𝒳y"]) + rng.choice(" \n\t") for _ in range(n)) for n in (0, 1, 3, 9, 60, 400)]

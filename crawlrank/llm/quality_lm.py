@@ -27,8 +27,8 @@ from crawlrank.llm.storage import stored
 #: Bytes in a counted string. The first bytes of a text follow as many line feeds.
 ORDER = 5
 
-#: Strings that a task holds at once, with their probabilities: about 64 MB.
-BLOCK = 1 << 22
+#: Strings that a task and the driver hold at once, with their probabilities: about 24 MB.
+BLOCK = 1 << 21
 
 #: One trusted text in so many sets the limits instead of training the model.
 HELD_OUT = 4
@@ -135,8 +135,8 @@ def score_perplexity(documents: DataFrame, probabilities: DataFrame) -> DataFram
     n = table.count() // BLOCK + 1
     parts = []
     for i in range(n):
-        block = table.where(F.pmod(F.xxhash64("gram"), F.lit(n)) == i).toPandas().sort_values("gram")
-        if len(block):
+        block = table.where(F.pmod(F.xxhash64("gram"), F.lit(n)) == i).toArrow().sort_by("gram")
+        if block.num_rows:
             parts.append(_block_scores(texts, block["gram"].to_numpy(), block["p"].to_numpy()).withColumn("block", F.lit(i)))
     if not parts:
         return texts.sparkSession.createDataFrame([], "key bigint, n_bytes bigint, perplexity double")

@@ -61,7 +61,8 @@ def link_files(objects: DataFrame) -> DataFrame:
     # Contents are fetched only for current versions; repeated rows of one fold into one.
     heads = current_versions(links).select(*version)
     held = links.where(~F.col("deleted")).select(*version, "content").join(heads, version)
-    return held.groupBy("shard", "key").agg(F.max("content").alias("content"))
+    # Grouped by all join columns, rows stay where the join put them.
+    return held.groupBy(*version).agg(F.max("content").alias("content")).select("shard", "key", "content")
 
 
 # --------------------------------------------------------------------------
@@ -82,15 +83,15 @@ def _file_parts(files: DataFrame) -> DataFrame:
     )
 
 
-def extract_edges(files: DataFrame) -> DataFrame:
-    """``shard, key, line, src, dst``: one row per target line of each usable link file.
+def extract_edges(files: DataFrame, *keep: str) -> DataFrame:
+    """``shard, key, line, src, dst`` and the columns to ``keep``: one row per target line of each usable link file.
 
     ``line`` is the 1-based line number of the target (the header is line 1).
     Repeats, self-links and relative links are kept.
     """
     parts = _file_parts(files).where(F.col("usable"))
     exploded = parts.select(
-        "shard", "key", F.col("header").alias("src"), F.posexplode("lines").alias("pos", "raw")
+        "shard", "key", *keep, F.col("header").alias("src"), F.posexplode("lines").alias("pos", "raw")
     )
     return (
         exploded.where(F.col("pos") > 0)
@@ -100,13 +101,14 @@ def extract_edges(files: DataFrame) -> DataFrame:
             (F.col("pos") + 1).cast("int").alias("line"),
             "src",
             strip_controls(F.col("raw")).alias("dst"),
+            *keep,
         )
         .where(F.col("dst") != "")
     )
 
 
-def link_file_report(files: DataFrame) -> DataFrame:
-    """Per link file: ``shard, key, src, usable, empty, n_targets, n_self_links``.
+def link_file_report(files: DataFrame, *keep: str) -> DataFrame:
+    """Per link file: ``shard, key, src, usable, empty, n_targets, n_self_links`` and the columns to ``keep``.
 
     Counted inside each row with array functions; nothing is exploded.
     """
@@ -125,6 +127,7 @@ def link_file_report(files: DataFrame) -> DataFrame:
         .otherwise(0)
         .cast("long")
         .alias("n_self_links"),
+        *keep,
     )
 
 

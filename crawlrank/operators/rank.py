@@ -73,13 +73,15 @@ class RankGraph:
     ``weights``: ``src, salt, dst, mult`` (node ids), bucketed and sorted on
     ``(src, salt)``. ``seeds``: ``node, n_salt, out_degree``, one row per
     source. ``names``: ``id, name`` for every node. ``table``: the catalog
-    name of the bucketed weight table, if one was made.
+    name of the bucketed weight table, if one was made. ``join`` is how ranks
+    meet the weights: in memory, or sorted where a bucket has too many nodes.
     """
 
     weights: DataFrame
     seeds: DataFrame
     table: str | None = None
     names: DataFrame | None = None
+    join: str = "shuffle_hash"
 
     def initial_ranks(self) -> DataFrame:
         """Every source at rank 1.0 (``node, rank, n_salt, out_degree``)."""
@@ -111,15 +113,25 @@ def partitions_for(pairs: DataFrame, names: DataFrame, partitions: int | None) -
     inputs are materialised already): one bucket per
     ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` of pairs and per
     ``NODES_PER_BUCKET`` nodes, whichever gives more, and at least one per task
-    slot so a small graph still uses every core.
+    slot so a small graph still uses every core. There are never more than a
+    table may have; beyond that, buckets grow.
     """
-    if partitions:
-        return int(partitions)
     spark = pairs.sparkSession
+    if partitions:
+        return min(int(partitions), _most_buckets(spark))
     target_bytes = _bytes(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
     by_size = -(-pairs.count() * WEIGHT_ROW_BYTES // target_bytes)
     by_nodes = -(-names.count() // NODES_PER_BUCKET)
-    return max(by_size, by_nodes, spark.sparkContext.defaultParallelism)
+    return min(max(by_size, by_nodes, spark.sparkContext.defaultParallelism), _most_buckets(spark))
+
+
+def _most_buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets", "100000"))
+
+
+def join_method(spark: SparkSession, buckets: int) -> str:
+    """Ranks are hashed in memory per bucket, but sorted and spilled once buckets can only grow in size."""
+    return "shuffle_hash" if buckets < _most_buckets(spark) else "merge"
 
 
 def _bytes(size: str) -> int:
@@ -183,6 +195,13 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
     """
     if split < 1:
         raise ValueError("split must be at least 1")
+    pairs, names = id_pairs(edges)
+    weights, seeds = salted_weights(pairs, split)
+    return weights, seeds, pairs, names
+
+
+def id_pairs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``src, dst, mult`` of node ids without self-loops, persisted, and the ``id, name`` dictionary."""
     checkpoint_root(edges.sparkSession)
     kept = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     named = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
@@ -194,17 +213,22 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
         pairs = (named.join(src_ids, "src").join(dst_ids, "dst")
                  .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "mult")
                  .persist(StorageLevel.MEMORY_AND_DISK))
-        # Checkpointing the seeds materialises the id pairs, after which the
-        # named pairs are no longer needed.
-        seeds = pairs.groupBy("src").agg(
-            F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
-        ).select(
-            F.col("src").alias("node"),
-            F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int").alias("n_salt"),
-            "out_degree",
-        ).checkpoint(eager=True)
+        # Once the id pairs are there, the named pairs are no longer needed.
+        pairs.count()
     finally:
         named.unpersist()
+    return pairs, names
+
+
+def salted_weights(pairs: DataFrame, split: int = DEFAULT_SPLIT) -> tuple[DataFrame, DataFrame]:
+    """``weights`` and ``seeds`` (see ``edge_weights``) of id pairs."""
+    seeds = pairs.groupBy("src").agg(
+        F.sum("mult").alias("out_degree"), F.count(F.lit(1)).alias("n_targets")
+    ).select(
+        F.col("src").alias("node"),
+        F.greatest(F.lit(1), F.ceil(F.col("n_targets") / F.lit(split))).cast("int").alias("n_salt"),
+        "out_degree",
+    ).checkpoint(eager=True)
     heavy = seeds.where(F.col("n_salt") > 1).select(
         F.col("node").alias("src"), F.col("n_salt").alias("heavy_salt"))
     if heavy.isEmpty():
@@ -218,7 +242,7 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
         "dst",
         F.col("mult").cast("long").alias("mult"),
     )
-    return weights, seeds, pairs, names
+    return weights, seeds
 
 
 def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int | None = None) -> RankGraph:
@@ -230,11 +254,11 @@ def build_graph(edges: DataFrame, *, split: int = DEFAULT_SPLIT, partitions: int
     spark = edges.sparkSession
     weights, seeds, pairs, names = edge_weights(edges, split)
     try:
-        table, name = weight_table(spark, scratch_path(spark, "rank-weights"),
-                                   partitions_for(pairs, names, partitions), weights)
+        buckets = partitions_for(pairs, names, partitions)
+        table, name = weight_table(spark, scratch_path(spark, "rank-weights"), buckets, weights)
     finally:
         pairs.unpersist()
-    return RankGraph(table, seeds, name, names)
+    return RankGraph(table, seeds, name, names, join_method(spark, buckets))
 
 
 def active_sources(ranks: DataFrame, value: F.Column, name: str) -> DataFrame:
@@ -257,7 +281,7 @@ def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = DEFAULT_ALPHA,
     """
     alpha = check_alpha(alpha)
     active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share")
-    votes = graph.weights.join(active.hint("shuffle_hash"), ["src", "salt"]).select(
+    votes = graph.weights.join(active.hint(graph.join), ["src", "salt"]).select(
         F.col("dst").alias("node"),
         (F.col("share") * F.col("mult")).alias("vote"),
         F.lit(None).cast("int").alias("n_salt"),
@@ -344,6 +368,66 @@ def damped_rank(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS, alpha: f
     return graph.decode(ranks)
 
 
+def seeded_rank(edges: DataFrame, established: DataFrame, iterations: int = DEFAULT_ITERATIONS,
+                alpha: float = DEFAULT_ALPHA, *, split: int = DEFAULT_SPLIT,
+                partitions: int | None = None) -> DataFrame:
+    """``node, established, rank``: the damped rank where only ``established`` nodes bring in rank of their own.
+
+    These start at 1 and receive ``1 - alpha`` in each iteration; all others
+    start at 0 and have only what established pages pass on to them.
+    """
+    alpha = check_alpha(alpha)
+    graph = build_graph(edges, split=split, partitions=partitions)
+    try:
+        known = established.select(F.col("node").alias("name"), F.lit(1.0).alias("own")).distinct()
+        nodes = (graph.names.join(known, "name", "left")
+                 .select(F.col("id").alias("node"), F.coalesce("own", F.lit(0.0)).alias("own"))
+                 .join(graph.seeds, "node", "left")
+                 .checkpoint(eager=True))
+        ranks = nodes.withColumn("rank", F.col("own"))
+        rest = nodes.withColumn("vote", F.lit(0.0))
+        for _ in range(iterations):
+            active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share").hint(graph.join)
+            votes = graph.weights.join(active, ["src", "salt"]).select(
+                F.col("dst").alias("node"), (F.col("share") * F.col("mult")).alias("vote"))
+            ranks = votes.unionByName(rest, allowMissingColumns=True).groupBy("node").agg(
+                (F.sum("vote") * alpha + F.max("own") * (1.0 - alpha)).alias("rank"),
+                *(F.max(c).alias(c) for c in ("own", "n_salt", "out_degree")),
+            ).checkpoint(eager=True)
+    finally:
+        graph.release()
+    found = ranks.join(graph.names, ranks["node"] == graph.names["id"])
+    return found.select(F.col("name").alias("node"), (F.col("own") > 0).alias("established"), "rank")
+
+
+def rank_flow(edges: DataFrame, group: Callable[[F.Column], F.Column], iterations: int = DEFAULT_ITERATIONS,
+              alpha: float = DEFAULT_ALPHA, *, split: int = DEFAULT_SPLIT) -> DataFrame:
+    """``from_group, to_group, n_links, rank_passed, share``: the rank that groups of nodes pass on in the last iteration.
+
+    ``group`` gives a node name's group. ``share`` is a part of all rank that
+    ``to_group`` is passed, its own links included.
+    """
+    alpha = check_alpha(alpha)
+    graph = build_graph(edges, split=split)
+    try:
+        ranks, _ = iterate(graph, iterations - 1, alpha)
+        active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share").hint(graph.join)
+        groups = graph.names.select("id", group(F.col("name")).alias("group")).checkpoint(eager=True)
+        of = lambda end, name: groups.select(F.col("id").alias(end), F.col("group").alias(name))
+        passed = graph.weights.join(active, ["src", "salt"]).select(
+            "src", "dst", "mult", (F.col("share") * F.col("mult") * alpha).alias("passed"))
+        # Links are folded by group as soon as one end has its own.
+        from_groups = passed.join(of("src", "from_group"), "src").groupBy("from_group", "dst").agg(
+            F.sum("mult").alias("n_links"), F.sum("passed").alias("passed"))
+        flow = from_groups.join(of("dst", "to_group"), "dst").groupBy("from_group", "to_group").agg(
+            F.sum("n_links").alias("n_links"), F.sum("passed").alias("rank_passed")).checkpoint(eager=True)
+    finally:
+        graph.release()
+    totals = flow.groupBy("to_group").agg(F.sum("rank_passed").alias("total"))
+    return flow.join(totals, "to_group").select(
+        "from_group", "to_group", "n_links", "rank_passed", (F.col("rank_passed") / F.col("total")).alias("share"))
+
+
 def rank_change() -> F.Column:
     """How far a node's rank moved, in a vector made with ``compare``."""
     return F.abs(F.col("rank") - F.col("previous"))
@@ -510,7 +594,7 @@ def resumable_rank(edges: DataFrame, state: str, iterations: int = DEFAULT_ITERA
         return RankGraph(None, None, None, names).decode(final), target
     buckets = spark.read.parquet(f"{built}/layout").first()[0]
     weights, name = weight_table(spark, f"{built}/weights", buckets)
-    graph = RankGraph(weights, spark.read.parquet(f"{built}/seeds"), name, names)
+    graph = RankGraph(weights, spark.read.parquet(f"{built}/seeds"), name, names, join_method(spark, buckets))
     start = spark.read.parquet(f"{built}/ranks/iteration={done}")
     last = target if max_new_iterations is None else min(target, done + max(int(max_new_iterations), 0))
 

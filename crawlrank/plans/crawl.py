@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlrank.operators import crawl as C
+from crawlrank.operators import history
 from crawlrank.operators import hosts as H
+from crawlrank.operators.resolve import resolve_links
 from crawlrank.plans.hosts import host_sql
 from crawlrank.session import scratch_path
 from crawlrank.sources import tables, textio
@@ -315,3 +317,73 @@ SELECT c.shard,
          AS other_bytes
 FROM crawl_shards c LEFT JOIN ({CURRENT_OBJECTS_ALL_SQL}) o ON c.shard = o.shard GROUP BY c.shard
 """
+
+
+# --------------------------------------------------------------------------
+# Resolved links and the past of the crawl
+
+
+def resolved_page_links(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, line, src, dst``: links of the current crawl as absolute, normalised URLs."""
+    return resolve_links(crawl_edges(spark, base)).select("shard", "key", "line", "src", "dst")
+
+
+def link_history(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, src, dst, valid_from, valid_to``: from when until when each link file held each link."""
+    return history.link_history(objects(spark, base))
+
+
+# Targets of any version's content (``x``), as extraction takes them; null without a usable header.
+TARGETS_SQL = """CASE WHEN regexp_matches(string_split_regex(content, '\r\n|\r|\n')[1], '[^\x00-\x20]') THEN
+  list_filter(list_transform(string_split_regex(content, '\r\n|\r|\n')[2:],
+    lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')), lambda x: x <> '') END"""
+LINK_VERSIONS_SQL = f"""
+SELECT *, string_split_regex(content, '\r\n|\r|\n')[1] AS header, {TARGETS_SQL} AS targets
+FROM (SELECT DISTINCT * FROM crawl_objects WHERE starts_with(key, 'links/'))
+"""
+LINK_HISTORY_SQL = f"""
+WITH v AS (
+  SELECT *, lead(last_modified) OVER w AS until, row_number() OVER w AS i
+  FROM (SELECT * FROM ({LINK_VERSIONS_SQL})
+        QUALIFY row_number() OVER (PARTITION BY shard, key, last_modified ORDER BY version_id DESC) = 1)
+  WINDOW w AS (PARTITION BY shard, key ORDER BY last_modified)),
+held AS (SELECT DISTINCT shard, key, i, last_modified, until, header AS src, unnest(targets) AS dst FROM v WHERE NOT deleted),
+runs AS (SELECT *, i - row_number() OVER (PARTITION BY shard, key, src, dst ORDER BY i) AS run FROM held)
+SELECT shard, key, src, dst, min(last_modified) AS valid_from,
+       CASE WHEN count(until) = count(*) THEN max(until) END AS valid_to
+FROM runs GROUP BY shard, key, src, dst, run
+"""
+
+
+def link_file_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Per link file, how many versions it has and how its number of targets changed across them."""
+    return history.link_file_versions(objects(spark, base))
+
+
+LINK_FILE_VERSIONS_SQL = f"""
+WITH v AS (SELECT *, coalesce(len(targets), 0) AS n FROM ({LINK_VERSIONS_SQL})),
+stored AS (SELECT *, lag(n) OVER (PARTITION BY shard, key ORDER BY last_modified, version_id) AS before FROM v WHERE NOT deleted)
+SELECT shard, key,
+       (SELECT arg_max(v.deleted, (v.last_modified, v.version_id)) FROM v WHERE v.shard = s.shard AND v.key = s.key) AS removed,
+       count(*) AS n_versions,
+       arg_min(n, (last_modified, version_id)) AS first_targets, arg_max(n, (last_modified, version_id)) AS last_targets,
+       count(*) FILTER (WHERE n > before) AS n_rises, count(*) FILTER (WHERE n < before) AS n_falls
+FROM stored s GROUP BY shard, key
+"""
+
+
+def links_to_removed_pages(spark: SparkSession, base: str) -> DataFrame:
+    """``shard, key, line, src, dst, removed_at``: links of current pages to pages removed from the store."""
+    return history.links_to_removed_pages(objects(spark, base))
+
+
+LINKS_TO_REMOVED_PAGES_SQL = f"""
+WITH v AS ({LINK_VERSIONS_SQL}),
+last AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY shard, key ORDER BY last_modified DESC, version_id DESC) = 1),
+held AS (SELECT * FROM v WHERE NOT deleted
+         QUALIFY row_number() OVER (PARTITION BY shard, key ORDER BY last_modified DESC, version_id DESC) = 1),
+gone AS (SELECT h.header AS url, max(l.last_modified) AS removed_at FROM last l JOIN held h USING (shard, key)
+         WHERE l.deleted AND regexp_matches(h.header, '[^\x00-\x20]')
+           AND h.header NOT IN (SELECT header FROM last WHERE NOT deleted AND header IS NOT NULL) GROUP BY 1)
+SELECT e.shard, e.key, e.line, e.src, e.dst, removed_at FROM ({EXTRACT_EDGES_SQL}) e JOIN gone ON e.dst = url
+"""

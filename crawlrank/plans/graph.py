@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlrank.operators import edges as E
 from crawlrank.operators import sketches
+from crawlrank.operators.bowtie import bow_tie
 from crawlrank.session import scratch_path
 from crawlrank.sources import tables
 from crawlrank.sources.quarantine import quarantine
@@ -182,3 +183,8 @@ def approx_top_linked_targets(spark: SparkSession, base: str) -> DataFrame:
     """Nodes with at least 0.1% of all page links, by a mergeable heavy-hitter sketch."""
     targets = loop_free_edges(spark, base).select(F.col("dst").alias("node"))
     return sketches.heavy_targets(targets, min_share=0.0005, k=4000)
+
+
+def page_bow_tie(spark: SparkSession, base: str) -> DataFrame:
+    """``node, region``: whether each page lies in the core of the web graph, leads there, is reached from it or neither."""
+    return bow_tie(loop_free_edges(spark, base))

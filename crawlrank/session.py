@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,6 +35,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/crawlrank/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written to a fresh shared folder and read again.
+
+    Unlike a checkpointed DataFrame, the result has a known size. In long loops of
+    joins the planner's estimates would otherwise multiply without end.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark._jsc.hadoopConfiguration()), found

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -227,3 +229,15 @@ def test_a_foreign_output_folder_is_not_touched(spark, scratch):
     write_text(f"{scratch}/out", ["mine"])
     with pytest.raises(FileExistsError):
         ranks.resumable_page_rank_job(spark, edges, f"{scratch}/state", f"{scratch}/out", 1)
+
+
+def test_listing_names_files_that_it_cannot_see(spark, scratch):
+    root = Path(scratch) / "shard a"
+    (root / "links").mkdir(parents=True)
+    for name in ("links/1", "links/2", "_SUCCESS"):
+        (root / name).write_text("http://a.example/")
+    assert {r.key for r in list_objects(spark, [str(root)]).collect()} == {"links/1", "links/2"}
+    for name, text in (("links/_b", "x"), (".c", "x")):
+        (root / name).write_text(text)
+        with pytest.raises(ValueError, match=name.rsplit("/", 1)[-1]):
+            list_objects(spark, [str(root)])

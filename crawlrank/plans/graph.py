@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrank.operators import edges as E
-from crawlrank.operators import sketches
+from crawlrank.operators import closeness, cores, related, sketches
 from crawlrank.operators.bowtie import bow_tie
+from crawlrank.operators.numbering import numbered_graph
 from crawlrank.session import scratch_path
 from crawlrank.sources import tables
 from crawlrank.sources.quarantine import quarantine
@@ -188,3 +189,31 @@ def approx_top_linked_targets(spark: SparkSession, base: str) -> DataFrame:
 def page_bow_tie(spark: SparkSession, base: str) -> DataFrame:
     """``node, region``: whether each page lies in the core of the web graph, leads there, is reached from it or neither."""
     return bow_tie(loop_free_edges(spark, base))
+
+
+def harmonic_centrality(spark: SparkSession, base: str) -> DataFrame:
+    """``node, harmonic``: how close each page is to all pages that lead to it, estimated to a few percent."""
+    return closeness.harmonic_centrality(loop_free_edges(spark, base))
+
+
+def related_pages(spark: SparkSession, base: str) -> DataFrame:
+    """``page, related, n_common, similarity``: for every page the ten pages that share the most linking pages with it."""
+    return related.related_pages(loop_free_edges(spark, base))
+
+
+def page_core_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """``node, n_neighbours, core_number``: how deep each page lies in the densely interlinked parts of the graph."""
+    return cores.core_numbers(loop_free_edges(spark, base))
+
+
+def numbered_graph_export(spark: SparkSession, base: str) -> DataFrame:
+    """``src_id, dst_id, n_links``: the links between numbered pages, written beside the list of pages and read back."""
+    return numbered_graph(loop_free_edges(spark, base), scratch_path(spark, "graph-export"))[1]
+
+
+NUMBERED_GRAPH_EXPORT_SQL = f"""
+WITH e AS ({LOOP_FREE_EDGES_SQL}),
+nodes AS (SELECT name, row_number() OVER (ORDER BY name) - 1 AS id FROM (SELECT src AS name FROM e UNION SELECT dst FROM e))
+SELECT s.id AS src_id, d.id AS dst_id, count(*) AS n_links
+FROM e JOIN nodes s ON s.name = e.src JOIN nodes d ON d.name = e.dst GROUP BY ALL
+"""

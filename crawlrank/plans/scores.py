@@ -10,12 +10,14 @@ from crawlrank.operators import crawl as C
 from crawlrank.operators import hubs
 from crawlrank.operators import rank as R
 from crawlrank.operators.published import latest_published
+from crawlrank.operators.rank_updates import first_ranks, update_ranks
 from crawlrank.operators.resolve import page_urls
 from crawlrank.plans.crawl import objects, resolved_page_links
 from crawlrank.plans.graph import LENIENT_EDGES_SQL, LOOP_FREE_EDGES_SQL, loop_free_edges, page_edges
 from crawlrank.plans.hosts import host_sql
 from crawlrank.plans.published import PARSE_RANK_LINES_SQL
 from crawlrank.plans.ranks import rank_sql
+from crawlrank.session import stored
 from crawlrank.sources import tables
 
 
@@ -85,3 +87,13 @@ def document_ranks(spark: SparkSession, base: str) -> DataFrame:
     documents = C.current_objects(listing.where(F.col("key").startswith(C.DOCS_PREFIX))).select("shard", "key", name(C.DOCS_PREFIX))
     found = documents.join(page_urls(headers), ["shard", "page"], "left")
     return found.join(ranks.withColumnRenamed("node", "url"), "url", "left").select("shard", "key", "url", "rank")
+
+
+def rank_after_changes(spark: SparkSession, base: str, since: str = "2026-04-24T00:00:00Z") -> DataFrame:
+    """``node, old_rank, rank``: page ranks of the crawl as it was known at ``since``, and brought up to date from there."""
+    listing = objects(spark, base)
+    edges = lambda rows: stored(C.extract_edges(C.link_files(rows)).select("src", "dst"), "edges")
+    old, new = edges(listing.where(F.col("ingested_at") < F.lit(since).cast("timestamp"))), edges(listing)
+    before = first_ranks(old)
+    after = update_ranks(before, old, new)
+    return before.withColumnRenamed("rank", "old_rank").join(after, "node", "full").select("node", "old_rank", "rank")

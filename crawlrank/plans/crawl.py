@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crawlrank.operators import crawl as C
 from crawlrank.operators import history
 from crawlrank.operators import hosts as H
+from crawlrank.operators.clicks import click_depths
 from crawlrank.operators.resolve import resolve_links
 from crawlrank.plans.hosts import host_sql
 from crawlrank.session import scratch_path
@@ -387,3 +388,8 @@ gone AS (SELECT h.header AS url, max(l.last_modified) AS removed_at FROM last l
            AND h.header NOT IN (SELECT header FROM last WHERE NOT deleted AND header IS NOT NULL) GROUP BY 1)
 SELECT e.shard, e.key, e.line, e.src, e.dst, removed_at FROM ({EXTRACT_EDGES_SQL}) e JOIN gone ON e.dst = url
 """
+
+
+def site_click_depths(spark: SparkSession, base: str) -> DataFrame:
+    """``host, url, depth``: how many clicks each page is from its site's home page; null if it can't be reached."""
+    return click_depths(resolved_page_links(spark, base))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlrank.functions import is_blank
+from crawlrank.functions import host_of, is_blank
 from crawlrank.operators import crawl
 
 OBJECT = ["shard", "key"]
@@ -110,3 +110,22 @@ def links_to_removed_pages(objects: DataFrame) -> DataFrame:
     """``shard, key, line, src, dst, removed_at``: links of current pages to pages that the store has removed since."""
     gone = removed_pages(objects).withColumnRenamed("url", "dst")
     return crawl.extract_edges(crawl.link_files(objects)).join(gone, "dst").select(*OBJECT, "line", "src", "dst", "removed_at")
+
+
+def referring_host_changes(history: DataFrame) -> DataFrame:
+    """``host, day, n_gained, n_lost, n_referrers``: days on which other hosts began or stopped to link to a host.
+
+    ``history`` holds periods of links (``src, dst, valid_from, valid_to``). A host
+    refers to another on a UTC day if a link between them holds as the day ends.
+    Links count by host pair and day before anything is put in order.
+    """
+    day = lambda time: crawl.utc_day(F.col(time))
+    links = history.select(host_of(F.col("dst")).alias("host"), host_of(F.col("src")).alias("referrer"), day("valid_from").alias("since"), day("valid_to").alias("until"))
+    links = links.where("host <> '' and referrer <> '' and host <> referrer and (until is null or since < until)")
+    mark = lambda date, change: F.struct(F.col(date).alias("day"), F.lit(change).alias("change"))
+    marks = links.select("host", "referrer", F.inline(F.array(mark("since", 1), mark("until", -1)))).where("day is not null")
+    changes = marks.groupBy("host", "referrer", "day").agg(F.sum("change").alias("change")).where("change <> 0")
+    held = changes.withColumn("held", F.sum("change").over(Window.partitionBy("host", "referrer").orderBy("day")))
+    days = held.groupBy("host", "day").agg(F.count_if(F.col("held") == F.col("change")).alias("n_gained"), F.count_if(F.col("held") == 0).alias("n_lost"))
+    total = F.sum(F.col("n_gained") - F.col("n_lost")).over(Window.partitionBy("host").orderBy("day"))
+    return days.where("n_gained + n_lost > 0").withColumn("n_referrers", total)

@@ -393,3 +393,29 @@ SELECT e.shard, e.key, e.line, e.src, e.dst, removed_at FROM ({EXTRACT_EDGES_SQL
 def site_click_depths(spark: SparkSession, base: str) -> DataFrame:
     """``host, url, depth``: how many clicks each page is from its site's home page; null if it can't be reached."""
     return click_depths(resolved_page_links(spark, base))
+
+
+def referring_host_changes(spark: SparkSession, base: str) -> DataFrame:
+    """``host, day, n_gained, n_lost, n_referrers``: how many other sites began or stopped to link to each site, by day."""
+    return history.referring_host_changes(link_history(spark, base))
+
+
+REFERRING_HOST_CHANGES_SQL = f"""
+WITH links AS (
+  SELECT {host_sql('dst')} AS host, {host_sql('src')} AS referrer, CAST(valid_from AS DATE) AS since, CAST(valid_to AS DATE) AS until
+  FROM ({LINK_HISTORY_SQL})),
+horizon AS (SELECT max(greatest(since, until)) AS last FROM links),
+held AS (
+  SELECT DISTINCT host, referrer, CAST(unnest(range(since, coalesce(until, last + 2), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM links, horizon WHERE host <> '' AND referrer <> '' AND host <> referrer),
+turns AS (
+  SELECT host, day, 1 AS gained, 0 AS lost FROM held h
+  WHERE NOT EXISTS (FROM held b WHERE b.host = h.host AND b.referrer = h.referrer AND b.day = h.day - 1)
+  UNION ALL
+  SELECT host, day + 1, 0, 1 FROM held h
+  WHERE NOT EXISTS (FROM held b WHERE b.host = h.host AND b.referrer = h.referrer AND b.day = h.day + 1)),
+days AS (SELECT host, day, sum(gained) AS n_gained, sum(lost) AS n_lost FROM turns, horizon WHERE day <= last GROUP BY ALL)
+SELECT host, day, CAST(n_gained AS BIGINT) AS n_gained, CAST(n_lost AS BIGINT) AS n_lost,
+       CAST((SELECT count(*) FROM held WHERE held.host = days.host AND held.day = days.day) AS BIGINT) AS n_referrers
+FROM days
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crawlrank.functions import host_of
 from crawlrank.operators import crawl as C
-from crawlrank.operators import hubs
+from crawlrank.operators import fetching, hubs
 from crawlrank.operators import rank as R
 from crawlrank.operators.published import latest_published
 from crawlrank.operators.rank_updates import first_ranks, update_ranks
@@ -89,6 +89,14 @@ def document_ranks(spark: SparkSession, base: str) -> DataFrame:
     return found.join(ranks.withColumnRenamed("node", "url"), "url", "left").select("shard", "key", "url", "rank")
 
 
+def crawl_fetch_plan(spark: SparkSession, base: str) -> DataFrame:
+    """``url, rank, allowed``: known pages not fetched yet, how much they matter, and whether robots files allow them."""
+    listing = objects(spark, base)
+    ranks = R.damped_rank(resolved_page_links(spark, base).select("src", "dst"))
+    fetched = page_urls(C.link_file_headers(C.link_files(listing)).select("src"))
+    return fetching.fetch_plan(ranks, fetched, fetching.robots_files(listing))
+
+
 def rank_after_changes(spark: SparkSession, base: str, since: str = "2026-04-24T00:00:00Z") -> DataFrame:
     """``node, old_rank, rank``: page ranks of the crawl as it was known at ``since``, and brought up to date from there."""
     listing = objects(spark, base)

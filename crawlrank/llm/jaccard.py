@@ -244,7 +244,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
     """
     join = Join(n, percent)
     number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
-    texts, buckets = in_chunks(documents, id=number, text=F.col("text").cast("binary"))
+    kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_shingles", "component_id")]
+    # Packed into one column, input columns of any name stay apart from those made here.
+    texts, buckets = in_chunks(documents.select("doc_id", "text", F.struct(*kept).alias("row")), id=number, text=F.col("text").cast("binary"))
     answers = None
     for fragment in range(len(FRAGMENTS)):
         short = _short(fragment)
@@ -254,6 +256,5 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 75) -> Data
     found = stored(conclude(texts, answers, join.finish, made), "sets")
     sets = found.where("groups is not null").select(F.col("twin").alias("id"), F.col("n_shingles").alias("n"), "groups", "parts")
     components = connected_components(similar_links(sets, join))
-    rest = [c for c in documents.columns if c not in ("text", "n_shingles", "component_id")]
     joined = found.join(components, F.col("twin") == F.col("node"), "left")
-    return joined.select(*rest, "n_shingles", F.coalesce("component", "twin").alias("component_id"))
+    return joined.select("row.*", "n_shingles", F.coalesce("component", "twin").alias("component_id"))

@@ -62,6 +62,14 @@ def test_odd_rows(spark):
     assert jaccard.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_columns_of_any_name_stay(spark):
+    names = ["node", "component", "twin", "row", "chunk", "id", "groups", "a.b"]
+    df = spark.createDataFrame([(i, "a b c d e f g", *range(8)) for i in (3, 5)], ["doc_id", "text", *names])
+    got = jaccard.near_duplicates(df)
+    assert got.columns == ["doc_id", *names, "n_shingles", "component_id"]
+    assert sorted(tuple(r) for r in got.collect()) == [(i, *range(8), 3, 3) for i in (3, 5)]
+
+
 def test_connected_components(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(200)] + [(i, i + 1) for i in range(400, 440)] + [(500, i) for i in range(501, 540)]

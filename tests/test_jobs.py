@@ -99,6 +99,17 @@ def test_store_exports_read_whole_files(spark, scratch):
     assert files.where(F.col("key") == "links/endings").first().content == "u\r\n\t v \r\rw"
 
 
+@pytest.mark.parametrize("export", [jobs.merged_edge_export])
+def test_exports_read_each_link_file_once(spark, scratch, export):
+    os.makedirs(f"{scratch}/store/links")
+    for text in ("u\nv\nw x\n", "changed\nlater\n"):
+        with open(f"{scratch}/store/links/a", "w") as f:
+            f.write(text)
+        if text.startswith("u"):
+            edges = export(spark, [f"{scratch}/store"], f"{scratch}/edges").select("src", "dst")
+    assert sorted(map(tuple, edges.collect())) == [("u", "v"), ("u", "w x")]
+
+
 def two_phase_listing(spark):
     """Made-up listing rows: versions, a delete marker and a late older version."""
     t = [dt.datetime(2026, 3, 20), dt.datetime(2026, 3, 25), dt.datetime(2026, 4, 2), dt.datetime(2026, 4, 5)]

@@ -99,7 +99,7 @@ def test_store_exports_read_whole_files(spark, scratch):
     assert files.where(F.col("key") == "links/endings").first().content == "u\r\n\t v \r\rw"
 
 
-@pytest.mark.parametrize("export", [jobs.merged_edge_export])
+@pytest.mark.parametrize("export", [jobs.merged_edge_export, jobs.sharded_edge_export])
 def test_exports_read_each_link_file_once(spark, scratch, export):
     os.makedirs(f"{scratch}/store/links")
     for text in ("u\nv\nw x\n", "changed\nlater\n"):

@@ -13,9 +13,10 @@ disappears. The iteration count is fixed; zero or fewer gives ``r0``.
 
 Plan, built once and reused by every iteration:
 
-0. Node names (URLs, often hundreds of bytes) are replaced by 64-bit ids from
-   an exact dictionary, materialised once; the loop moves only ids and
-   doubles, and names are joined back to the final vector.
+0. Node names (URLs, often hundreds of bytes) are replaced by 64-bit hashes
+   before anything is shuffled; should two names ever share one, all get numbers
+   from an exact dictionary instead. The loop moves only ids and doubles, and
+   names are joined back to the final vector.
 1. Parallel edges are folded into ``(src, dst, multiplicity)``; a source's
    ``rank / out(src)`` travels with the rank vector.
 2. A source with more than ``split`` distinct targets is cut into
@@ -165,16 +166,23 @@ def weight_table(spark: SparkSession, path: str, buckets: int,
     return spark.table(name), name
 
 
-def node_names(pairs: DataFrame) -> DataFrame:
-    """``id, name``: an exact dictionary of every node named by ``(src, dst)`` pairs.
+def name_hash(name: str) -> F.Column:
+    return F.xxhash64(name)
 
-    Ids come from ``monotonically_increasing_id`` over the distinct names and
-    are fixed by a reliable checkpoint before anything uses them.
+
+def node_names(pairs: DataFrame) -> tuple[DataFrame, bool]:
+    """``id, name`` of every node named by ``(src, dst)`` pairs, checkpointed, and whether the ids are the names' hashes.
+
+    If any two names have the same hash, ids come from ``monotonically_increasing_id``
+    over the distinct names instead, so no two nodes ever share one.
     """
     names = (pairs.select(F.col("src").alias("name"))
              .unionByName(pairs.select(F.col("dst").alias("name")))
              .distinct())
-    return names.select(F.monotonically_increasing_id().alias("id"), "name").checkpoint(eager=True)
+    hashed = names.select(name_hash("name").alias("id"), "name").checkpoint(eager=True)
+    if hashed.groupBy("id").count().where("count > 1").isEmpty():
+        return hashed, True
+    return hashed.select(F.monotonically_increasing_id().alias("id"), "name").checkpoint(eager=True), False
 
 
 def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
@@ -203,20 +211,21 @@ def edge_weights(edges: DataFrame, split: int = DEFAULT_SPLIT
 def id_pairs(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct pairs ``src, dst, mult`` of node ids without self-loops, persisted, and the ``id, name`` dictionary."""
     checkpoint_root(edges.sparkSession)
-    kept = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    named = kept.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    kept = edges.select("src", "dst").where(F.col("src") != F.col("dst")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        names = node_names(named)
-        src_ids = names.select(F.col("name").alias("src"), F.col("id").alias("src_id"))
-        dst_ids = names.select(F.col("name").alias("dst"), F.col("id").alias("dst_id"))
-        pairs = (named.join(src_ids, "src").join(dst_ids, "dst")
-                 .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "mult")
-                 .persist(StorageLevel.MEMORY_AND_DISK))
-        # Once the id pairs are there, the named pairs are no longer needed.
+        names, hashed = node_names(kept)
+        if hashed:
+            ends = kept.select(name_hash("src").alias("src"), name_hash("dst").alias("dst"))
+        else:
+            src_ids = names.select(F.col("name").alias("src"), F.col("id").alias("src_id"))
+            dst_ids = names.select(F.col("name").alias("dst"), F.col("id").alias("dst_id"))
+            ends = (kept.join(src_ids, "src").join(dst_ids, "dst")
+                    .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
+        pairs = ends.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(StorageLevel.MEMORY_AND_DISK)
+        # Once the id pairs are there, the named edges are no longer needed.
         pairs.count()
     finally:
-        named.unpersist()
+        kept.unpersist()
     return pairs, names
 
 

@@ -6,6 +6,8 @@ import random
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from crawlrank.operators import rank as R
 
 
@@ -71,6 +73,17 @@ def test_order_partitions_self_loops_and_doubling_change_nothing(spark):
     assert ranks_of(spark, pairs, split=1) == pytest.approx(base, rel=1e-12)
 
 
+def test_ranks_stay_exact_when_names_share_a_hash(spark, monkeypatch):
+    pairs = random_edges(6)
+    df = spark.createDataFrame(pairs, "src string, dst string")
+    _, hashed = R.node_names(df)
+    want = ranks_of(spark, pairs)
+    monkeypatch.setattr(R, "name_hash", lambda name: F.length(name).cast("bigint"))
+    _, clashing = R.node_names(df)
+    assert hashed and not clashing
+    assert ranks_of(spark, pairs) == pytest.approx(want, rel=1e-12)
+
+
 def test_iteration_plan_has_no_python_and_does_not_grow(spark):
     pairs = random_edges(3)
     df = spark.createDataFrame(pairs, "src string, dst string")

@@ -409,6 +409,17 @@ def seeded_rank(edges: DataFrame, established: DataFrame, iterations: int = DEFA
     return found.select(F.col("name").alias("node"), (F.col("own") > 0).alias("established"), "rank")
 
 
+def passed_on(graph: RankGraph, ranks: DataFrame, groups: DataFrame, alpha: float) -> DataFrame:
+    """``from_group, dst, mult, passed``: the rank that each linked pair passes on, by the source's group (``id, group``).
+
+    Sources bring their group along with their rank, so the links are not shuffled to meet it.
+    """
+    of = groups.select(F.col("id").alias("src"), F.col("group").alias("from_group"))
+    active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share").join(of, "src")
+    return graph.weights.join(active.hint(graph.join), ["src", "salt"]).select(
+        "from_group", "dst", "mult", (F.col("share") * F.col("mult") * alpha).alias("passed"))
+
+
 def rank_flow(edges: DataFrame, group: Callable[[F.Column], F.Column], iterations: int = DEFAULT_ITERATIONS,
               alpha: float = DEFAULT_ALPHA, *, split: int = DEFAULT_SPLIT) -> DataFrame:
     """``from_group, to_group, n_links, rank_passed, share``: the rank that groups of nodes pass on in the last iteration.
@@ -420,15 +431,11 @@ def rank_flow(edges: DataFrame, group: Callable[[F.Column], F.Column], iteration
     graph = build_graph(edges, split=split)
     try:
         ranks, _ = iterate(graph, iterations - 1, alpha)
-        active = active_sources(ranks, F.col("rank") / F.col("out_degree"), "share").hint(graph.join)
         groups = graph.names.select("id", group(F.col("name")).alias("group")).checkpoint(eager=True)
-        of = lambda end, name: groups.select(F.col("id").alias(end), F.col("group").alias(name))
-        passed = graph.weights.join(active, ["src", "salt"]).select(
-            "src", "dst", "mult", (F.col("share") * F.col("mult") * alpha).alias("passed"))
-        # Links are folded by group as soon as one end has its own.
-        from_groups = passed.join(of("src", "from_group"), "src").groupBy("from_group", "dst").agg(
+        from_groups = passed_on(graph, ranks, groups, alpha).groupBy("from_group", "dst").agg(
             F.sum("mult").alias("n_links"), F.sum("passed").alias("passed"))
-        flow = from_groups.join(of("dst", "to_group"), "dst").groupBy("from_group", "to_group").agg(
+        to_groups = groups.select(F.col("id").alias("dst"), F.col("group").alias("to_group"))
+        flow = from_groups.join(to_groups, "dst").groupBy("from_group", "to_group").agg(
             F.sum("n_links").alias("n_links"), F.sum("passed").alias("rank_passed")).checkpoint(eager=True)
     finally:
         graph.release()

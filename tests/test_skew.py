@@ -108,3 +108,22 @@ def test_out_of_order_versions_do_not_depend_on_the_plan(spark, reuse):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", was)
         ids.unpersist()
+
+
+def test_links_are_not_shuffled_to_meet_their_groups(spark):
+    edges = spark.createDataFrame([("a1", "b1"), ("a2", "b1"), ("b1", "a1"), ("b1", "c1")], "src string, dst string")
+    graph = R.build_graph(edges)
+    groups = graph.names.select("id", F.substring("name", 1, 1).alias("group"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        passed = R.passed_on(graph, graph.initial_ranks(), groups, 0.5)
+        plan = passed._jdf.queryExecution().executedPlan().toString()
+        shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+        found = sorted((r["from_group"], r["mult"], r["passed"]) for r in passed.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        graph.release()
+    # Ranks and groups meet by source, then both go to the links.
+    assert len(shuffled) == 3, plan
+    assert found == [("a", 1, 0.5), ("a", 1, 0.5), ("b", 1, 0.25), ("b", 1, 0.25)]
